@@ -15,26 +15,28 @@ from pyspark.sql import functions as F
 
 from mobiscope.config import UTC_OFFSET_HOURS
 
+# White space removed around a raw time: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+# Exact layout of a raw local time: four-digit year, two-digit other fields.
 LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def strip_spaces(text: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.trim(text, F.lit(WHITESPACE))
 
 
 def parse_local_time(text: Column) -> Column:
-    """Local time as ``timestamp_ntz``, or NULL when ``text`` is not a valid local time."""
-    s = strip_spaces(text)
+    """Local time as ``timestamp_ntz``, or NULL when ``text`` is not a valid local time.
 
-    def part(pos: int, length: int) -> Column:
-        return F.substring(s, pos, length).cast("int")
-
-    hour, minute, second = part(12, 2), part(15, 2), part(18, 2)
-    # make_timestamp accepts second 60 as the next minute, so bound the clock fields here.
-    in_range = (hour <= 23) & (minute <= 59) & (second <= 59)
-    stamp = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), hour, minute, second)
-    return F.when(F.regexp_like(s, F.lit(LOCAL_TIME_PATTERN)) & in_range, stamp)
+    The pattern fixes the layout (so fractions, a ``T``, unpadded fields or
+    extra text are rejected); the cast then rejects impossible values such as
+    February 30, hour 24 or second 60, and never consults the session zone.
+    """
+    s = strip_spaces(text)
+    return F.when(F.regexp_like(s, F.lit(LOCAL_TIME_PATTERN)), s.try_cast("timestamp_ntz"))
 
 
 def hour_start(ts: Column) -> Column:
