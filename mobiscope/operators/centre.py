@@ -24,8 +24,6 @@ def hour_sums(typed: DataFrame) -> DataFrame:
     prof = second_profile(typed)
     weight = F.when(F.col("last_loc"), F.col("gap")).otherwise(F.lit(0))
     return prof.groupBy(*HOUR_KEYS).agg(
-        F.first("local_date").alias("local_date"),
-        F.first("hour").alias("hour"),
         F.sum("n").alias("ping_count"),
         F.sum("n_loc").alias("n_loc"),
         F.sum(weight).cast("long").alias("W"),
@@ -61,8 +59,8 @@ def mean_center(typed: DataFrame, on_zero_weight: str = "mean") -> DataFrame:
         sums = sums.where(positive)
     return sums.select(
         "subscriber_id",
-        "local_date",
-        "hour",
+        F.to_date("hour_start").alias("local_date"),
+        F.hour("hour_start").alias("hour"),
         "hour_start",
         x.alias("x"),
         y.alias("y"),

@@ -34,21 +34,23 @@ def second_profile(typed: DataFrame) -> DataFrame:
     ``ping_id``) and ``gap`` (its dwell).
     """
     located = F.col("x").isNotNull() & F.col("y").isNotNull()
+    # Every aggregate keeps a fixed-width buffer, so Spark can use hash
+    # aggregation with a map-side partial step; max_by picks the coordinates
+    # of the second's highest ping_id (its copies are identical).
     per_second = typed.groupBy(*HOUR_KEYS, "sec").agg(
-        F.first("local_date").alias("local_date"),
-        F.first("hour").alias("hour"),
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(located, 1)).alias("n_loc"),
         F.sum(F.when(located, F.col("x"))).alias("sx"),
         F.sum(F.when(located, F.col("y"))).alias("sy"),
         F.sum(F.when(located, F.col("x") * F.col("x"))).alias("sxx"),
         F.sum(F.when(located, F.col("y") * F.col("y"))).alias("syy"),
-        F.max(F.struct("ping_id", located.alias("loc"), "x", "y")).alias("last"),
+        F.max_by("x", "ping_id").alias("last_x"),
+        F.max_by("y", "ping_id").alias("last_y"),
     )
     return per_second.select(
         *HOUR_KEYS,
-        "local_date",
-        "hour",
+        F.to_date("hour_start").alias("local_date"),
+        F.hour("hour_start").alias("hour"),
         "sec",
         "n",
         "n_loc",
@@ -56,9 +58,9 @@ def second_profile(typed: DataFrame) -> DataFrame:
         "sy",
         "sxx",
         "syy",
-        F.col("last.loc").alias("last_loc"),
-        F.col("last.x").alias("last_x"),
-        F.col("last.y").alias("last_y"),
+        (F.col("last_x").isNotNull() & F.col("last_y").isNotNull()).alias("last_loc"),
+        "last_x",
+        "last_y",
         _gap_to_next_second().alias("gap"),
     )
 
@@ -66,24 +68,27 @@ def second_profile(typed: DataFrame) -> DataFrame:
 def ping_dwell(typed: DataFrame) -> DataFrame:
     """Each valid row with its ``dwell`` in whole seconds.
 
-    Copies of a ping are interchangeable, so each row gets a row id, the last
-    row of each occupied second is chosen by ``(ping_id, row id)``, and the gap
-    is joined back on that id. The join key includes the unique row id, so a
-    hot subscriber or a heavily repeated ping spreads evenly over partitions.
+    ``typed`` must carry ``row_key``, a stable identity of each stored row
+    (see :func:`mobiscope.sources.tables.read_table`). Copies of a ping are
+    interchangeable, so one row with the highest ``ping_id`` of each occupied
+    second carries the gap and the gap is joined back on its row key. The
+    join key includes the row key, so a hot subscriber or a heavily repeated
+    ping still spreads evenly over partitions.
     """
-    rows = typed.withColumn("_row", F.monotonically_increasing_id())
+    if "row_key" not in typed.columns:
+        raise ValueError("ping_dwell needs a row_key column; read pings with row_key=True")
     w = Window.partitionBy(*HOUR_KEYS).orderBy("sec")
     carriers = (
-        rows.groupBy(*HOUR_KEYS, "sec")
-        .agg(F.max(F.struct("ping_id", "_row")).alias("last"))
+        typed.groupBy(*HOUR_KEYS, "sec")
+        .agg(F.max_by("row_key", "ping_id").alias("row_key"))
         .select(
             *HOUR_KEYS,
-            F.col("last._row").alias("_row"),
+            "row_key",
             F.coalesce(F.lead("sec").over(w) - F.col("sec"), F.lit(0)).cast("long").alias("_gap"),
         )
     )
     return (
-        rows.join(carriers, [*HOUR_KEYS, "_row"], "left")
+        typed.join(carriers, [*HOUR_KEYS, "row_key"], "left")
         .withColumn("dwell", F.coalesce(F.col("_gap"), F.lit(0)).cast("long"))
-        .drop("_row", "_gap")
+        .drop("_gap")
     )

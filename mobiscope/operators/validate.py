@@ -39,10 +39,12 @@ def typed_pings(raw: DataFrame) -> DataFrame:
     """Every valid raw row, repeats included, with its local time parts.
 
     Columns: ``ping_id, subscriber_id, event_time, local_date, hour,
-    hour_start, sec (second of the hour), x, y, received_at``.
+    hour_start, sec (second of the hour), x, y, received_at``, plus
+    ``row_key`` when the raw rows carry one.
     """
     parsed = with_parsed_time(raw).where(F.col("reason").isNull())
     t = F.col("event_time")
+    extra = ["row_key"] if "row_key" in raw.columns else []
     return parsed.select(
         "ping_id",
         "subscriber_id",
@@ -54,6 +56,7 @@ def typed_pings(raw: DataFrame) -> DataFrame:
         "x",
         "y",
         "received_at",
+        *extra,
     )
 
 

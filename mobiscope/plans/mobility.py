@@ -172,8 +172,17 @@ def run_subscriber_mobility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_attractiveness_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attractiveness index from the input tables.
+
+    The index normalises presence over all rows, so its input is read twice;
+    the aggregated mobility rows (far fewer than pings) are checkpointed to
+    the shared checkpoint folder first, so the ping work runs once and the
+    range is taken over stored rows.
+    """
+    tables.shared_dir(spark)
     demand = tables.read_table(spark, tables_dir, "demand_grid")
-    return attractiveness_index(run_subscriber_mobility(spark, tables_dir), demand)
+    mobility = run_subscriber_mobility(spark, tables_dir).checkpoint()
+    return attractiveness_index(mobility, demand)
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
