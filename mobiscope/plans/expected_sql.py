@@ -30,15 +30,15 @@ valid AS (
   WHERE subscriber_id IS NOT NULL AND event_time IS NOT NULL
 )"""
 
-DWELL_CTE = VALID_CTE + r""",
+def location_cte(source: str = "valid") -> str:
+    """CTEs ``dwelled``, ``hour_sums`` and ``location`` over the valid-ping relation ``source``."""
+    return f""",
 dwelled AS (
   SELECT *,
     COALESCE(datediff('second', event_time,
       lead(event_time) OVER (PARTITION BY subscriber_id, hour_start ORDER BY event_time, ping_id)), 0) AS dwell
-  FROM valid
-)"""
-
-LOCATION_CTE = DWELL_CTE + r""",
+  FROM {source}
+),
 hour_sums AS (
   SELECT subscriber_id, hour_start, min(local_date) AS local_date, min(hour) AS hour,
     count(*) AS ping_count,
@@ -59,6 +59,11 @@ location AS (
   FROM hour_sums
 )"""
 
+
+# Location CTEs over all valid pings (the dwell CTE is its first part).
+LOCATION_CTE = VALID_CTE + location_cte("valid")
+DWELL_CTE = LOCATION_CTE
+
 # Zone edges and boxes; a NULL geometry gives no row.
 ZONE_EDGES_CTE = r"""
 zone_edges AS (
@@ -677,3 +682,260 @@ BY_QUERY = {
     "subscriber_daily_path_length": SUBSCRIBER_DAILY_PATH_LENGTH,
     "subscriber_sessions": SUBSCRIBER_SESSIONS,
 }
+
+
+# ---------------------------------------------------------------- more queries
+
+FLAGGED_CTE = (
+    BLANK_CTE
+    + r""",
+flagged AS (
+  SELECT grid_id, count(*) AS flag_rows FROM blank
+  WHERE operator = 'OP_HOME' AND blank_spot_status IS NOT NULL GROUP BY grid_id
+)"""
+)
+
+BLANK_SPOT_EXPOSURE = (
+    "WITH "
+    + MOBILITY_CTE
+    + ","
+    + FLAGGED_CTE
+    + r"""
+SELECT f.grid_id, CAST(COALESCE((SELECT sum(device_hours) FROM mobility m WHERE m.grid_id = f.grid_id), 0) AS BIGINT)
+    AS device_hours, CAST(f.flag_rows AS BIGINT) AS flag_rows
+FROM flagged f"""
+)
+
+BLANK_SPOT_PRIORITY = (
+    "WITH "
+    + INDEX_CTE
+    + ","
+    + FLAGGED_CTE
+    + r""",
+scores AS (SELECT grid_id, avg(attractiveness) AS mean_score FROM attractiveness_index GROUP BY grid_id),
+cells AS (
+  SELECT DISTINCT d.admin_1, f.grid_id, s.mean_score
+  FROM flagged f JOIN scores s ON f.grid_id = s.grid_id JOIN demand_grid d ON d.grid_id = f.grid_id
+  WHERE s.mean_score IS NOT NULL
+),
+ranked AS (
+  SELECT admin_1, grid_id, mean_score,
+    CAST(rank() OVER (PARTITION BY admin_1 ORDER BY mean_score DESC) AS INTEGER) AS rank FROM cells
+)
+SELECT * FROM ranked WHERE rank <= 20"""
+)
+
+
+def _favourite_zone_sql(hours: str, zone: str, count: str, total: str) -> str:
+    return (
+        "WITH "
+        + MOBILITY_CTE
+        + f""",
+sel AS (SELECT * FROM location WHERE x IS NOT NULL AND y IS NOT NULL AND hour IN ({hours})),
+per_zone AS (
+  SELECT m.subscriber_id, m.grid_id, count(*) AS n FROM matches m WHERE m.hour IN ({hours})
+  GROUP BY m.subscriber_id, m.grid_id
+),
+best AS (
+  SELECT subscriber_id, grid_id, n, row_number() OVER (PARTITION BY subscriber_id ORDER BY n DESC, grid_id) AS rn
+  FROM per_zone
+)
+SELECT b.subscriber_id, b.grid_id AS {zone}, CAST(b.n AS BIGINT) AS {count},
+  CAST((SELECT count(*) FROM sel s WHERE s.subscriber_id = b.subscriber_id) AS BIGINT) AS {total}
+FROM best b WHERE rn = 1"""
+    )
+
+
+SUBSCRIBER_HOME_ZONE = _favourite_zone_sql("0, 1, 2, 3, 4, 5, 21, 22, 23", "home_grid_id", "home_hours", "night_hours")
+SUBSCRIBER_WORK_ZONE = _favourite_zone_sql("8, 9, 10, 11, 12, 13, 14, 15, 16, 17", "work_grid_id", "work_hours", "day_hours")
+
+HOME_WORK_FLOWS = (
+    "WITH home AS ("
+    + SUBSCRIBER_HOME_ZONE.replace("WITH ", "WITH ", 1)
+    + "), work AS ("
+    + SUBSCRIBER_WORK_ZONE
+    + r""")
+SELECT h.home_grid_id, w.work_grid_id, CAST(count(*) AS BIGINT) AS subscribers
+FROM home h JOIN work w ON h.subscriber_id = w.subscriber_id
+GROUP BY h.home_grid_id, w.work_grid_id"""
+)
+
+SUBSCRIBER_DAILY_GYRATION = (
+    "WITH "
+    + LOCATION_CTE
+    + r""",
+l AS (SELECT * FROM location WHERE x IS NOT NULL AND y IS NOT NULL),
+c AS (SELECT subscriber_id, local_date, count(*) AS n, avg(x) AS cx, avg(y) AS cy FROM l GROUP BY subscriber_id, local_date)
+SELECT c.subscriber_id, c.local_date, CAST(c.n AS BIGINT) AS n_hours, c.cx, c.cy,
+  sqrt(avg((l.x - c.cx) * (l.x - c.cx) + (l.y - c.cy) * (l.y - c.cy))) AS radius
+FROM c JOIN l ON c.subscriber_id = l.subscriber_id AND c.local_date = l.local_date
+GROUP BY c.subscriber_id, c.local_date, c.n, c.cx, c.cy"""
+)
+
+ZONE_TRANSITIONS = (
+    "WITH "
+    + MOBILITY_CTE
+    + r""",
+z AS (SELECT subscriber_id, hour_start, min(grid_id) AS grid_id FROM matches GROUP BY subscriber_id, hour_start)
+SELECT a.grid_id AS from_grid_id, b.grid_id AS to_grid_id, CAST(count(*) AS BIGINT) AS moves,
+  CAST(count(DISTINCT a.subscriber_id) AS BIGINT) AS subscribers
+FROM z a JOIN z b ON a.subscriber_id = b.subscriber_id AND b.hour_start = a.hour_start + INTERVAL 1 HOUR
+WHERE a.grid_id <> b.grid_id
+GROUP BY a.grid_id, b.grid_id"""
+)
+
+ZONE_ROLLING_PRESENCE = (
+    "WITH "
+    + VALID_CTE
+    + ","
+    + ZONE_EDGES_CTE
+    + f""",
+m AS (
+  SELECT v.subscriber_id, v.hour_start, z.grid_id
+  FROM valid v JOIN zone_edges z ON v.x BETWEEN z.xmin AND z.xmax AND v.y BETWEEN z.ymin AND z.ymax
+  WHERE {contains_sql('v.x', 'v.y')}
+),
+w AS (SELECT m.*, m.hour_start - to_hours(k) AS window_start FROM m CROSS JOIN range(0, 3) t(k))
+SELECT grid_id, window_start, CAST(count(DISTINCT subscriber_id) AS BIGINT) AS subscribers,
+  CAST(count(*) AS BIGINT) AS ping_rows
+FROM w GROUP BY grid_id, window_start"""
+)
+
+SUBSCRIBER_HOUR_KEY = (
+    "WITH "
+    + VALID_CTE
+    + r""",
+h AS (SELECT DISTINCT subscriber_id, hour_start FROM valid)
+SELECT subscriber_id, hour_start, subscriber_id || '_' || strftime(hour_start, '%Y-%m-%d %H:%M:%S') AS location_key,
+  subscriber_id AS key_subscriber, hour_start AS key_hour
+FROM h"""
+)
+
+SUBSCRIBER_HOUR_DISPERSION = (
+    "WITH "
+    + LOCATION_CTE
+    + r"""
+SELECT l.subscriber_id, l.hour_start, l.x, l.y,
+  CASE WHEN h.n_loc = 0 THEN NULL
+       WHEN h.w > 0 THEN sqrt(sum(d.dwell * ((d.x - l.x) * (d.x - l.x) + (d.y - l.y) * (d.y - l.y))) / h.w)
+       ELSE sqrt(sum((d.x - l.x) * (d.x - l.x) + (d.y - l.y) * (d.y - l.y)) / h.n_loc) END AS standard_distance
+FROM location l
+JOIN hour_sums h ON h.subscriber_id = l.subscriber_id AND h.hour_start = l.hour_start
+LEFT JOIN dwelled d ON d.subscriber_id = l.subscriber_id AND d.hour_start = l.hour_start
+  AND d.x IS NOT NULL AND d.y IS NOT NULL
+GROUP BY l.subscriber_id, l.hour_start, l.x, l.y, h.n_loc, h.w"""
+)
+
+NEAREST_ZONE_FOR_OUTSIDE = (
+    "WITH "
+    + LOCATION_CTE
+    + ","
+    + ZONE_EDGES_CTE
+    + f""",
+outside AS (
+  SELECT l.subscriber_id, l.hour_start, l.x, l.y FROM location l
+  WHERE l.x IS NOT NULL AND l.y IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM zone_edges z
+    WHERE l.x BETWEEN z.xmin AND z.xmax AND l.y BETWEEN z.ymin AND z.ymax AND {contains_sql('l.x', 'l.y')})
+),
+dist AS (
+  SELECT o.subscriber_id, o.hour_start, z.grid_id,
+    list_min(list_transform(z.edges, lambda e: sqrt(
+      pow(o.x - (e.ax + greatest(0.0, least(1.0, CASE WHEN (e.bx - e.ax) * (e.bx - e.ax) + (e.by - e.ay) * (e.by - e.ay) > 0
+        THEN ((o.x - e.ax) * (e.bx - e.ax) + (o.y - e.ay) * (e.by - e.ay))
+             / ((e.bx - e.ax) * (e.bx - e.ax) + (e.by - e.ay) * (e.by - e.ay)) ELSE 0.0 END)) * (e.bx - e.ax)), 2)
+    + pow(o.y - (e.ay + greatest(0.0, least(1.0, CASE WHEN (e.bx - e.ax) * (e.bx - e.ax) + (e.by - e.ay) * (e.by - e.ay) > 0
+        THEN ((o.x - e.ax) * (e.bx - e.ax) + (o.y - e.ay) * (e.by - e.ay))
+             / ((e.bx - e.ax) * (e.bx - e.ax) + (e.by - e.ay) * (e.by - e.ay)) ELSE 0.0 END)) * (e.by - e.ay)), 2)))) AS d
+  FROM outside o CROSS JOIN zone_edges z
+),
+best AS (
+  SELECT subscriber_id, hour_start, grid_id, d,
+    row_number() OVER (PARTITION BY subscriber_id, hour_start ORDER BY d, grid_id) AS rn
+  FROM dist WHERE d <= 2000
+)
+SELECT o.subscriber_id, o.hour_start, b.grid_id, b.d AS distance
+FROM outside o LEFT JOIN best b ON o.subscriber_id = b.subscriber_id AND o.hour_start = b.hour_start AND b.rn = 1"""
+)
+
+COVERAGE_GAP_FILL = r"""
+WITH boxes AS (
+  SELECT *, list_min(list_transform(flatten(geometry), lambda p: p.x)) AS xmin,
+    list_max(list_transform(flatten(geometry), lambda p: p.x)) AS xmax,
+    list_min(list_transform(flatten(geometry), lambda p: p.y)) AS ymin,
+    list_max(list_transform(flatten(geometry), lambda p: p.y)) AS ymax
+  FROM signal_mean
+),
+measured AS (
+  SELECT grid_id, mean_dbm, (xmin + xmax) / 2 AS mx, (ymin + ymax) / 2 AS my FROM boxes
+  WHERE mean_dbm IS NOT NULL AND NOT isnan(mean_dbm) AND geometry IS NOT NULL
+),
+targets AS (
+  SELECT grid_id,
+    (min(list_min(list_transform(flatten(geometry), lambda p: p.x))) + max(list_max(list_transform(flatten(geometry), lambda p: p.x)))) / 2 AS tx,
+    (min(list_min(list_transform(flatten(geometry), lambda p: p.y))) + max(list_max(list_transform(flatten(geometry), lambda p: p.y)))) / 2 AS ty
+  FROM demand_grid WHERE grid_id NOT IN (SELECT grid_id FROM measured) GROUP BY grid_id
+),
+pairs AS (
+  SELECT t.grid_id, m.mean_dbm, (m.mx - t.tx) * (m.mx - t.tx) + (m.my - t.ty) * (m.my - t.ty) AS d2
+  FROM targets t JOIN measured m ON (m.mx - t.tx) * (m.mx - t.tx) + (m.my - t.ty) * (m.my - t.ty) <= 1500.0 * 1500.0
+)
+SELECT t.grid_id, CAST(count(p.grid_id) AS BIGINT) AS neighbours,
+  sum(p.mean_dbm / p.d2) / sum(1.0 / p.d2) AS estimate
+FROM targets t LEFT JOIN pairs p ON t.grid_id = p.grid_id
+GROUP BY t.grid_id"""
+
+SUBSCRIBER_LOCATION_DAILY_RERUN = (
+    "WITH "
+    + LOCATION_CTE
+    + "\nSELECT * FROM location WHERE local_date = (SELECT max(local_date) FROM valid)"
+)
+
+ON_TIME_CTE = r""",
+on_time AS (
+  SELECT * FROM valid
+  WHERE epoch(received_at) <= epoch(hour_start) - 7 * 3600 + 3600 + 2 * 3600
+)"""
+
+SUBSCRIBER_LOCATION_STREAM = "WITH " + VALID_CTE + ON_TIME_CTE + location_cte("on_time") + "\nSELECT * FROM location"
+
+LATE_PING_STREAM_AUDIT = (
+    "WITH "
+    + VALID_CTE
+    + r"""
+SELECT hour_start, CAST(count(*) AS BIGINT) AS late_rows,
+  max(epoch(received_at) - (epoch(hour_start) - 7 * 3600 + 3600)) AS max_delay
+FROM valid WHERE epoch(received_at) > epoch(hour_start) - 7 * 3600 + 3600 + 2 * 3600
+GROUP BY hour_start"""
+)
+
+ZONE_PRESENCE_STREAM = ZONE_HOURLY_DISTINCT_SUBSCRIBERS.replace(
+    "FROM valid v JOIN zone_edges z",
+    "FROM valid v JOIN zone_edges z",
+).replace(
+    "WHERE subscriber_id IS NOT NULL AND event_time IS NOT NULL\n)",
+    "WHERE subscriber_id IS NOT NULL AND event_time IS NOT NULL\n"
+    "  AND epoch(received_at) <= epoch(date_trunc('hour', event_time)) - 7 * 3600 + 3600 + 2 * 3600\n)",
+)
+
+BY_QUERY.update(
+    {
+        "blank_spot_exposure": BLANK_SPOT_EXPOSURE,
+        "blank_spot_priority": BLANK_SPOT_PRIORITY,
+        "subscriber_home_zone": SUBSCRIBER_HOME_ZONE,
+        "subscriber_work_zone": SUBSCRIBER_WORK_ZONE,
+        "home_work_flows": HOME_WORK_FLOWS,
+        "subscriber_daily_gyration": SUBSCRIBER_DAILY_GYRATION,
+        "zone_transitions": ZONE_TRANSITIONS,
+        "zone_rolling_presence": ZONE_ROLLING_PRESENCE,
+        "subscriber_hour_key": SUBSCRIBER_HOUR_KEY,
+        "subscriber_hour_dispersion": SUBSCRIBER_HOUR_DISPERSION,
+        "nearest_zone_for_outside": NEAREST_ZONE_FOR_OUTSIDE,
+        "coverage_gap_fill": COVERAGE_GAP_FILL,
+        "subscriber_location_daily_rerun": SUBSCRIBER_LOCATION_DAILY_RERUN,
+        "subscriber_location_stream": SUBSCRIBER_LOCATION_STREAM,
+        "late_ping_stream_audit": LATE_PING_STREAM_AUDIT,
+        "zone_presence_stream": ZONE_PRESENCE_STREAM,
+        "ping_ingest_stream": PING_INGEST,
+    }
+)
