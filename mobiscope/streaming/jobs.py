@@ -35,11 +35,19 @@ from mobiscope.sources import tables
 
 
 def read_ping_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The ping table as a stream with its declared schema."""
-    reader = spark.readStream.schema(schemas.PINGS).option("pathGlobFilter", "pings.parquet")
+    """The ping table as a stream with its declared schema.
+
+    ``pings.parquet`` may be one file or a folder of files; new files landing
+    in the folder are picked up as they arrive (oldest first), at most
+    ``max_files_per_trigger`` per micro-batch.
+    """
+    reader = spark.readStream.schema(schemas.PINGS).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    path = tables.table_path(tables_dir, "pings")
+    if tables.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", "pings.parquet").parquet(tables_dir)
 
 
 def _close_seconds(hour_start: F.Column) -> F.Column:
@@ -65,7 +73,9 @@ def _run(query_builder, checkpoint: str) -> None:
 # ---------------------------------------------------------------- ingest
 
 
-def ping_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def ping_ingest_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep the validated, de-duplicated typed ping table current from the ping stream.
 
     Each batch: rejected rows go to the quarantine (partition of the batch);
@@ -94,7 +104,8 @@ def ping_ingest_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
             fresh = fresh.join(seen, ["ping_id", "local_date"], "left_anti")
         _write_partitions(fresh.withColumn("batch", F.lit(batch_id)), typed_path, ["local_date", "batch"])
 
-    _run(read_ping_stream(spark, tables_dir).writeStream.foreachBatch(process), f"{out_dir}/_checkpoint")
+    stream = read_ping_stream(spark, tables_dir, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(process), f"{out_dir}/_checkpoint")
     if not tables.exists(spark, typed_path):
         return spark.createDataFrame([], schemas.TYPED_PINGS)
     return spark.read.parquet(typed_path).select(*ingest_plan.TYPED_COLUMNS)
@@ -109,8 +120,15 @@ def _hourly_stream(
     name: str,
     compute: Callable[[DataFrame], DataFrame],
     out_dir: str | None,
+    max_files_per_trigger: int | None = None,
+    input_complete: bool = True,
 ) -> DataFrame:
-    """Run the staged closed-hour emitter; ``compute`` maps on-time typed rows to output rows with ``hour_start``."""
+    """Run the staged closed-hour emitter; ``compute`` maps on-time typed rows to output rows with ``hour_start``.
+
+    With ``input_complete`` the hours still open when the available input is
+    exhausted are closed too (a bounded feed has ended); otherwise they wait
+    for later input, as in a continuously running deployment.
+    """
     out_dir = out_dir or tables.output_dir(spark, name, tables_dir)
     staged_path = f"{out_dir}/staged"
     progress_path = f"{out_dir}/progress"
@@ -145,27 +163,42 @@ def _hourly_stream(
             closing = closing & (close >= F.lit(before))
         emit(closing, batch_id)
 
-    _run(read_ping_stream(spark, tables_dir).writeStream.foreachBatch(process), f"{out_dir}/_checkpoint")
+    stream = read_ping_stream(spark, tables_dir, max_files_per_trigger)
+    _run(stream.writeStream.foreachBatch(process), f"{out_dir}/_checkpoint")
     if not tables.exists(spark, staged_path):
         return None
     # End of input: close the hours whose limit the stream never passed.
     last = spark.read.parquet(progress_path).agg(F.max("arrived")).first()[0]
-    if last is not None:
+    if input_complete and last is not None:
         emit(_close_seconds(F.col("hour_start")) >= F.lit(last), None)
     if not tables.exists(spark, result_path):
         return None
     return spark.read.parquet(result_path).drop("hour_key")
 
 
-def subscriber_location_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def subscriber_location_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    input_complete: bool = True,
+) -> DataFrame:
     """Hourly subscriber locations from on-time pings, each subscriber-hour emitted once after it closes."""
-    result = _hourly_stream(spark, tables_dir, "location_stream", mob.subscriber_location, out_dir)
+    result = _hourly_stream(
+        spark, tables_dir, "location_stream", mob.subscriber_location, out_dir, max_files_per_trigger, input_complete
+    )
     if result is None:
         return spark.createDataFrame([], schemas.SUBSCRIBER_LOCATION)
     return result.select(*mob.LOCATION_COLUMNS)
 
 
-def zone_presence_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def zone_presence_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    input_complete: bool = True,
+) -> DataFrame:
     """Distinct subscribers and ping rows per zone and local hour from on-time pings, emitted once per closed hour."""
     zones = tables.read_table(spark, tables_dir, "zones").select("grid_id", "geometry")
 
@@ -179,13 +212,17 @@ def zone_presence_stream(spark: SparkSession, tables_dir: str, out_dir: str | No
             )
         )
 
-    result = _hourly_stream(spark, tables_dir, "zone_presence_stream", compute, out_dir)
+    result = _hourly_stream(
+        spark, tables_dir, "zone_presence_stream", compute, out_dir, max_files_per_trigger, input_complete
+    )
     if result is None:
         return spark.createDataFrame([], "grid_id bigint, hour_start timestamp_ntz, subscribers bigint, ping_rows bigint")
     return result.select("grid_id", "hour_start", "subscribers", "ping_rows")
 
 
-def late_ping_stream_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def late_ping_stream_audit(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Per local hour, valid pings arriving after the on-time limit and the worst delay past the hour's end.
 
     A stateful streaming aggregation (state kept in the checkpoint); each
@@ -193,7 +230,7 @@ def late_ping_stream_audit(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out_dir = out_dir or tables.output_dir(spark, "late_audit", tables_dir)
     result_path = f"{out_dir}/result"
-    typed = validate.typed_pings(read_ping_stream(spark, tables_dir))
+    typed = validate.typed_pings(read_ping_stream(spark, tables_dir, max_files_per_trigger))
     hour_end = timeparse.utc_epoch_seconds(F.col("hour_start"), UTC_OFFSET_HOURS) + 3600
     delay = timeparse.instant_seconds(F.col("received_at")) - hour_end
     late = typed.where(~on_time(typed)).groupBy("hour_start").agg(
