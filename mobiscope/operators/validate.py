@@ -42,7 +42,9 @@ def typed_pings(raw: DataFrame) -> DataFrame:
     hour_start, sec (second of the hour), x, y, received_at``, plus
     ``row_key`` when the raw rows carry one.
     """
-    parsed = with_parsed_time(raw).where(F.col("reason").isNull())
+    # The null checks are plain predicates so the scan can apply them.
+    present = raw.where(F.col("subscriber_id").isNotNull() & F.col("date_time").isNotNull())
+    parsed = with_parsed_time(present).where(F.col("event_time").isNotNull())
     t = F.col("event_time")
     extra = ["row_key"] if "row_key" in raw.columns else []
     return parsed.select(

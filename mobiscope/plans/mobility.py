@@ -186,27 +186,41 @@ def run_attractiveness_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count at each stage of the mobility job, six rows, zeros included."""
+    """Row count at each stage of the mobility job, six rows, zeros included.
+
+    Raw and valid pings are counted in one pass over the ping table; the
+    hourly locations are checkpointed once, so the later stages (which work
+    on far fewer rows) do not repeat the ping work for each count.
+    """
+    tables.shared_dir(spark)
     raw = tables.read_table(spark, tables_dir, "pings")
-    typed = validate.typed_pings(raw)
-    locations = subscriber_location(typed)
+    parsed = validate.with_parsed_time(raw)
+    feed = parsed.agg(
+        F.count(F.lit(1)).cast("long").alias("raw_pings"),
+        F.count(F.when(F.col("reason").isNull(), 1)).cast("long").alias("valid_pings"),
+    )
+    locations = subscriber_location(validate.typed_pings(raw)).checkpoint()
     matches = zone_matches(locations, tables.read_table(spark, tables_dir, "zones"))
-    mobility = subscriber_mobility(matches)
+    mobility = subscriber_mobility(matches).checkpoint()
     index = attractiveness_index(mobility, tables.read_table(spark, tables_dir, "demand_grid"))
-    stages = [
-        ("raw_pings", raw),
-        ("valid_pings", typed),
+    counts = feed.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("raw_pings").alias("stage"), F.col("raw_pings").alias("row_count")),
+                F.struct(F.lit("valid_pings").alias("stage"), F.col("valid_pings").alias("row_count")),
+            )
+        ).alias("s")
+    ).select("s.stage", "s.row_count")
+    for name, df in (
         ("subscriber_hours", locations),
         ("zone_matches", matches),
         ("mobility_rows", mobility),
         ("index_rows", index),
-    ]
-    counts = None
-    for name, df in stages:
+    ):
         one = df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
             F.lit(name).alias("stage"), "row_count"
         )
-        counts = one if counts is None else counts.unionByName(one)
+        counts = counts.unionByName(one)
     return counts
 
 
