@@ -74,24 +74,20 @@ def ping_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ping ids delivered more than once, with copy count and whether all copies are equal.
 
-    Copies are equal when each column has one distinct value among them,
-    NULL counting as a value of its own.
+    Copies are equal when they form one distinct row over all columns (NULL
+    equal to NULL). A single distinct aggregate over the row struct keeps the
+    plan to two aggregation steps, both combined map-side, so a ping repeated
+    very many times is collapsed before any shuffle.
     """
     raw = tables.read_table(spark, tables_dir, "pings")
     others = [c for c in raw.columns if c != "ping_id"]
-    # Distinct count of each column with NULL as its own value: count the
-    # distinct non-null values and add one if any row is NULL.
-    same = [
-        (F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))) <= 1 for c in others
-    ]
-    all_same = same[0]
-    for s in same[1:]:
-        all_same = all_same & s
     return (
         raw.groupBy("ping_id")
-        .agg(F.count(F.lit(1)).alias("copies"), all_same.alias("identical"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("copies"),
+            (F.count_distinct(F.struct(*others)) == 1).alias("identical"),
+        )
         .where(F.col("copies") > 1)
-        .select("ping_id", F.col("copies").cast("long"), "identical")
     )
 
 
@@ -134,16 +130,29 @@ def heavy_subscribers(spark: SparkSession, tables_dir: str, top: int = 20) -> Da
 
 
 def subscriber_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per subscriber: rows, distinct pings, active hours and dates, first and last seen, unlocated rows."""
+    """Per subscriber: rows, distinct pings, active hours and dates, first and last seen, unlocated rows.
+
+    Rows are first reduced per subscriber-hour (copies of a ping share their
+    hour, so distinct pings add up across hours); the second step then counts
+    hours and dates over at most one row per subscriber-hour.
+    """
     typed = validate.typed_pings(tables.read_table(spark, tables_dir, "pings"))
-    return typed.groupBy("subscriber_id").agg(
-        F.count(F.lit(1)).cast("long").alias("ping_rows"),
-        F.count_distinct("ping_id").cast("long").alias("distinct_pings"),
-        F.count_distinct("hour_start").cast("long").alias("active_hours"),
-        F.count_distinct("local_date").cast("long").alias("active_dates"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        F.count(F.when(F.col("x").isNull() | F.col("y").isNull(), 1)).cast("long").alias("unlocated_rows"),
+    unlocated = F.col("x").isNull() | F.col("y").isNull()
+    hourly = typed.groupBy("subscriber_id", "hour_start").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("ping_id").alias("pings"),
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count(F.when(unlocated, 1)).alias("unlocated"),
+    )
+    return hourly.groupBy("subscriber_id").agg(
+        F.sum("rows").cast("long").alias("ping_rows"),
+        F.sum("pings").cast("long").alias("distinct_pings"),
+        F.count(F.lit(1)).cast("long").alias("active_hours"),
+        F.count_distinct(F.to_date("hour_start")).cast("long").alias("active_dates"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        F.sum("unlocated").cast("long").alias("unlocated_rows"),
     )
 
 

@@ -134,6 +134,9 @@ def _hourly_stream(
     progress_path = f"{out_dir}/progress"
     result_path = f"{out_dir}/result"
     hour_key = (timeparse.local_seconds(F.col("hour_start")) / 3600).cast("long")
+    # Seconds at which an hour's rows become late, written on the partition
+    # column so that reading the closing hours prunes staged partitions.
+    key_close = F.col("hour_key") * 3600 - UTC_OFFSET_HOURS * 3600 + 3600 + ON_TIME_ALLOWANCE_HOURS * 3600
 
     def emit(hour_filter: F.Column, up_to_batch: int | None) -> None:
         staged = spark.read.parquet(staged_path)
@@ -157,10 +160,9 @@ def _hourly_stream(
         before = progress.where(F.col("batch") < batch_id).agg(F.max("arrived")).first()[0]
         if now is None or not tables.exists(spark, staged_path):
             return
-        close = _close_seconds(F.col("hour_start"))
-        closing = close < F.lit(now)
+        closing = key_close < F.lit(now)
         if before is not None:
-            closing = closing & (close >= F.lit(before))
+            closing = closing & (key_close >= F.lit(before))
         emit(closing, batch_id)
 
     stream = read_ping_stream(spark, tables_dir, max_files_per_trigger)
@@ -170,7 +172,7 @@ def _hourly_stream(
     # End of input: close the hours whose limit the stream never passed.
     last = spark.read.parquet(progress_path).agg(F.max("arrived")).first()[0]
     if input_complete and last is not None:
-        emit(_close_seconds(F.col("hour_start")) >= F.lit(last), None)
+        emit(key_close >= F.lit(last), None)
     if not tables.exists(spark, result_path):
         return None
     return spark.read.parquet(result_path).drop("hour_key")
