@@ -64,6 +64,7 @@ JOBS = {
     "zone_hour_of_day_profile": presence.zone_hour_of_day_profile,
     "subscriber_zone_visits": presence.subscriber_zone_visits,
     "attractiveness_preview": presence.attractiveness_preview,
+    "attractiveness_weekly": presence.attractiveness_weekly,
     "dwell_time": activity.dwell_time,
     "mean_center_drop_zero": activity.mean_center_drop_zero,
     "ping_zone_join": activity.ping_zone_join,

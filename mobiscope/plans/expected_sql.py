@@ -918,8 +918,23 @@ ZONE_PRESENCE_STREAM = ZONE_HOURLY_DISTINCT_SUBSCRIBERS.replace(
     "  AND epoch(received_at) <= epoch(date_trunc('hour', event_time)) - 7 * 3600 + 3600 + 2 * 3600\n)",
 )
 
+ATTRACTIVENESS_WEEKLY = (
+    "WITH "
+    + INDEX_CTE
+    + r""",
+w AS (
+  SELECT grid_id, hour_class, CAST(count(DISTINCT local_date) AS BIGINT) AS dates,
+    CAST(sum(device_hours) AS BIGINT) AS device_hours, avg(attractiveness) AS mean_score, max(attractiveness) AS max_score
+  FROM attractiveness_index GROUP BY grid_id, hour_class
+)
+SELECT *, CASE WHEN mean_score < 0.25 THEN 'Low' WHEN mean_score < 0.5 THEN 'Moderate'
+               WHEN mean_score < 0.75 THEN 'High' WHEN mean_score IS NOT NULL THEN 'Very High' END AS weekly_class
+FROM w"""
+)
+
 BY_QUERY.update(
     {
+        "attractiveness_weekly": ATTRACTIVENESS_WEEKLY,
         "blank_spot_exposure": BLANK_SPOT_EXPOSURE,
         "blank_spot_priority": BLANK_SPOT_PRIORITY,
         "subscriber_home_zone": SUBSCRIBER_HOME_ZONE,

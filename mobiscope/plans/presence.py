@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mobiscope.config import BANDS
 from mobiscope.functions import bands as bandfn
+from mobiscope.functions import scoring
 from mobiscope.operators.ranking import top_k_per_group
 from mobiscope.operators.spatial_join import nearest_polygon, points_in_polygons
 from mobiscope.plans import mobility as mob
@@ -188,3 +189,20 @@ def attractiveness_preview(spark: SparkSession, tables_dir: str, rows: int = 20)
     """The first ``rows`` index rows by cell, date and band, without geometry (a quick look at a run)."""
     idx = mob.run_attractiveness_index(spark, tables_dir).drop("geometry")
     return idx.orderBy("grid_id", "local_date", "hour_class").limit(rows)
+
+
+def attractiveness_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly attractiveness per cell and band: the map layer planners read.
+
+    Over the index rows of each ``(grid_id, hour_class)``: dates with a row,
+    total presence, mean and best score, and the class of the mean score
+    (same breaks as the daily class).
+    """
+    idx = mob.run_attractiveness_index(spark, tables_dir)
+    weekly = idx.groupBy("grid_id", "hour_class").agg(
+        F.count_distinct("local_date").cast("long").alias("dates"),
+        F.sum("device_hours").cast("long").alias("device_hours"),
+        F.avg("attractiveness").alias("mean_score"),
+        F.max("attractiveness").alias("max_score"),
+    )
+    return weekly.withColumn("weekly_class", scoring.classify_breaks(F.col("mean_score")))

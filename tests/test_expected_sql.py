@@ -56,6 +56,7 @@ QUERIES = {
     "zone_band_dwell_seconds": activity.zone_band_dwell_seconds,
     "subscriber_daily_path_length": subscribers.subscriber_daily_path_length,
     "subscriber_sessions": activity.subscriber_sessions,
+    "attractiveness_weekly": presence.attractiveness_weekly,
     "blank_spot_exposure": signal.blank_spot_exposure,
     "blank_spot_priority": signal.blank_spot_priority,
     "subscriber_home_zone": subscribers.subscriber_home_zone,
