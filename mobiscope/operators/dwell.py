@@ -70,20 +70,23 @@ def ping_dwell(typed: DataFrame) -> DataFrame:
 
     ``typed`` must carry ``row_key``, a stable identity of each stored row
     (see :func:`mobiscope.sources.tables.read_table`). Copies of a ping are
-    interchangeable, so one row with the highest ``ping_id`` of each occupied
-    second carries the gap and the gap is joined back on its row key. The
+    interchangeable, so the row with the highest ``(ping_id, row_key)`` of each
+    occupied second carries the gap and the gap is joined back on its row key. The
     join key includes the row key, so a hot subscriber or a heavily repeated
     ping still spreads evenly over partitions.
     """
     if "row_key" not in typed.columns:
         raise ValueError("ping_dwell needs a row_key column; read pings with row_key=True")
     w = Window.partitionBy(*HOUR_KEYS).orderBy("sec")
+    # The carrier is the row with the highest (ping_id, row_key): a choice that
+    # does not depend on the order rows arrive in, so a stage recomputed after
+    # a lost executor picks the same row the join already used.
     carriers = (
         typed.groupBy(*HOUR_KEYS, "sec")
-        .agg(F.max_by("row_key", "ping_id").alias("row_key"))
+        .agg(F.max(F.struct("ping_id", "row_key")).alias("last"))
         .select(
             *HOUR_KEYS,
-            "row_key",
+            F.col("last.row_key").alias("row_key"),
             F.coalesce(F.lead("sec").over(w) - F.col("sec"), F.lit(0)).cast("long").alias("_gap"),
         )
     )
