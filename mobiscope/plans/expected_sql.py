@@ -1,4 +1,4 @@
-"""Reference SQL for checking the queries, written for DuckDB over the input tables.
+"""Expected results of the queries as plain SQL, written for DuckDB over the input tables.
 
 Each constant states, in plain SQL over the views ``pings``, ``zones``,
 ``demand_grid``, ``signal_mean`` and ``signal_weighted``, what one query
@@ -632,7 +632,7 @@ SELECT subscriber_id, min(event_time) AS session_start, max(event_time) AS sessi
 FROM s GROUP BY subscriber_id, sid"""
 )
 
-# Query name -> reference SQL.
+# Query name -> SQL of its expected result.
 BY_QUERY = {
     "ping_quarantine": PING_QUARANTINE,
     "ping_ingest": PING_INGEST,

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly what the SQL states, on clean and on odd data."""
+"""Every query with expected-result SQL returns exactly what the SQL states, on clean and on odd data."""
 
 from __future__ import annotations
 
@@ -79,7 +79,7 @@ QUERIES = {
 
 @pytest.mark.parametrize("name", sorted(expected_sql.BY_QUERY))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     import os
 
     tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python brute force or exact round trips."""
+"""Queries without expected-result SQL, checked against plain-Python brute force or exact round trips."""
 
 from __future__ import annotations
 
