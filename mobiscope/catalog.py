@@ -25,13 +25,13 @@ JOBS = {
     "subscriber_activity_summary": ingest.subscriber_activity_summary,
     "hourly_ping_volume": ingest.hourly_ping_volume,
     "ping_sorted_export": ingest.ping_sorted_export,
-    "subscriber_location": mobility.run_subscriber_location,
+    "subscriber_location": mobility.publish_subscriber_location,
     "subscriber_mobility": mobility.run_subscriber_mobility,
     "attractiveness_index": mobility.run_attractiveness_index,
     "mobility_attractiveness_job": mobility.run_mobility_job,
     "subscriber_location_daily_rerun": mobility.run_subscriber_location_for_date,
     "stage_row_counts": mobility.stage_row_counts,
-    "signal_coverage": coverage.run_signal_coverage,
+    "signal_coverage": coverage.publish_signal_coverage,
     "blank_spot_status": coverage.run_blank_spot_status,
     "coverage_blank_spot_job": coverage.run_coverage_job,
     "blank_spot_admin_summary": signal.blank_spot_admin_summary,

@@ -161,6 +161,32 @@ def run_subscriber_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subscriber_location(typed_pings(spark, tables_dir))
 
 
+def publish_subscriber_location(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute hourly locations and publish them, partitioned by local date.
+
+    Invalid rows are dropped and counted while the table is written (raw,
+    valid and invalid counts go to ``location_counts.json`` beside it). The
+    table is the one the mobility job publishes, so either may refresh it.
+    Returns the published rows.
+    """
+    out_dir = out_dir or tables.output_dir(spark, "mobility", tables_dir)
+    raw = tables.read_table(spark, tables_dir, "pings")
+    obs = Observation("location_input")
+    raw = raw.observe(obs, F.count(F.lit(1)).alias("raw_pings"))
+    typed = validate.typed_pings(raw)
+    valid_obs = Observation("location_valid")
+    typed = typed.observe(valid_obs, F.count(F.lit(1)).alias("valid_pings"))
+    path = f"{out_dir}/subscriber_location"
+    tables.write_layer(subscriber_location(typed), path, partition_by=["local_date"])
+    raw_count = int(obs.get["raw_pings"])
+    valid_count = int(valid_obs.get["valid_pings"])
+    counts = {"raw_pings": raw_count, "valid_pings": valid_count, "invalid_pings": raw_count - valid_count}
+    spark.createDataFrame([(json.dumps(counts, sort_keys=True),)], "value string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(f"{out_dir}/location_counts.json")
+    return tables.read_layer(spark, path, schemas.SUBSCRIBER_LOCATION).select(*LOCATION_COLUMNS)
+
+
 def located_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly locations matched to zones, from the tables in ``tables_dir``."""
     locations = run_subscriber_location(spark, tables_dir)

@@ -9,6 +9,9 @@ checkpoint, which records which batches committed) the replay replaces its
 own output instead of adding to it. Progress lives in the checkpoint folder,
 so a stopped query restarts where it left off, losing and repeating nothing.
 
+Each batch also records its largest arrival time and how many late rows it
+ignored (``progress``; see :func:`late_rows_counted`).
+
 Hourly outputs follow a fixed lateness rule: a valid ping is on time when it
 arrives at most two hours after the end of its local clock hour (local time
 is UTC + 7). An hour is closed once the stream's arrival time has passed that
@@ -153,7 +156,10 @@ def _hourly_stream(
             staged_path,
             ["hour_key", "batch"],
         )
-        arrived = typed.agg(F.max(timeparse.instant_seconds(F.col("received_at"))).alias("arrived"))
+        arrived = typed.agg(
+            F.max(timeparse.instant_seconds(F.col("received_at"))).alias("arrived"),
+            F.count(F.when(~on_time(typed), 1)).alias("late_rows"),
+        )
         _write_partitions(arrived.withColumn("batch", F.lit(batch_id)), progress_path, ["batch"])
         progress = spark.read.parquet(progress_path)
         now = progress.where(F.col("batch") <= batch_id).agg(F.max("arrived")).first()[0]
@@ -178,6 +184,15 @@ def _hourly_stream(
     return spark.read.parquet(result_path).drop("hour_key")
 
 
+def late_rows_counted(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None) -> int:
+    """Late rows the hourly stream ``name`` has ignored so far (summed over its batches)."""
+    out_dir = out_dir or tables.output_dir(spark, name, tables_dir)
+    progress = f"{out_dir}/progress"
+    if not tables.exists(spark, progress):
+        return 0
+    return int(spark.read.parquet(progress).agg(F.sum("late_rows")).first()[0] or 0)
+
+
 def subscriber_location_stream(
     spark: SparkSession,
     tables_dir: str,

@@ -11,11 +11,11 @@ from tests.compare import assert_same
 QUERIES = {
     "ping_quarantine": ingest.run_ping_quarantine,
     "ping_ingest": ingest.run_ping_ingest,
-    "subscriber_location": mobility.run_subscriber_location,
+    "subscriber_location": mobility.publish_subscriber_location,
     "subscriber_mobility": mobility.run_subscriber_mobility,
     "attractiveness_index": mobility.run_attractiveness_index,
     "mobility_attractiveness_job": mobility.run_mobility_job,
-    "signal_coverage": coverage.run_signal_coverage,
+    "signal_coverage": coverage.publish_signal_coverage,
     "blank_spot_status": coverage.run_blank_spot_status,
     "coverage_blank_spot_job": coverage.run_coverage_job,
     "dwell_time": activity.dwell_time,

@@ -12,7 +12,7 @@ import pytest
 
 from mobiscope.plans import coverage, expected_sql, ingest, mobility, signal
 from mobiscope.streaming import jobs
-from tests.compare import assert_same, normalise
+from tests.compare import assert_same, duckdb_rows, normalise
 
 OTHER_TABLES = ("zones", "demand_grid", "signal_mean", "signal_weighted")
 
@@ -116,3 +116,25 @@ def test_stream_in_many_batches_with_restart(spark, smallest, name, sql):
     assert_same(result, smallest, sql)
     # A further restart with no new input changes nothing.
     assert _rows(fn(spark, source, out, max_files_per_trigger=1)) == _rows(result)
+
+
+def test_location_stream_counts_late_rows(spark, smallest):
+    source = _split_by_arrival(smallest, 3)
+    out = tempfile.mkdtemp(prefix="stream-late-")
+    jobs.subscriber_location_stream(spark, source, out, max_files_per_trigger=1)
+    _, rows = duckdb_rows(
+        smallest,
+        "WITH " + expected_sql.VALID_CTE + " SELECT count(*) FROM valid "
+        "WHERE epoch(received_at) > epoch(hour_start) - 7 * 3600 + 3600 + 2 * 3600",
+    )
+    assert jobs.late_rows_counted(spark, source, "location_stream", out) == rows[0][0]
+
+
+def test_published_location_table_and_counts(spark, odd):
+    out = tempfile.mkdtemp(prefix="location-")
+    rows = mobility.publish_subscriber_location(spark, odd, out)
+    assert_same(rows, odd, expected_sql.SUBSCRIBER_LOCATION)
+    counts = spark.read.json(f"{out}/location_counts.json").first()
+    _, raw = duckdb_rows(odd, "SELECT count(*) FROM pings")
+    assert counts.raw_pings == raw[0][0] and counts.invalid_pings == counts.raw_pings - counts.valid_pings
+    assert any(p.startswith("local_date=") for p in os.listdir(f"{out}/subscriber_location"))
