@@ -62,8 +62,3 @@ def utc_epoch_seconds(local_ts: Column, offset_hours: int = UTC_OFFSET_HOURS) ->
 def instant_seconds(instant: Column) -> Column:
     """Epoch seconds, with fractions, of a ``timestamp`` instant."""
     return F.unix_micros(instant) / 1e6
-
-
-def local_to_utc(local_ts: Column, offset_hours: int = UTC_OFFSET_HOURS) -> Column:
-    """Shift a local wall time to UTC wall time, both as ``timestamp_ntz``."""
-    return F.timestamp_add("HOUR", F.lit(-offset_hours), local_ts)

@@ -92,7 +92,3 @@ def distinct_pings(typed: DataFrame) -> DataFrame:
         F.col("k.y").alias("y"),
         F.col("k.received_at").alias("received_at"),
     )
-
-
-def is_located(df: DataFrame | None = None) -> Column:
-    return F.col("x").isNotNull() & F.col("y").isNotNull()

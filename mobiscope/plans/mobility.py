@@ -35,16 +35,6 @@ from mobiscope.operators.spatial_join import points_in_polygons
 from mobiscope.sources import tables
 
 LOCATION_COLUMNS = [f.name for f in schemas.SUBSCRIBER_LOCATION.fields]
-MOBILITY_COLUMNS = [
-    "grid_id",
-    "local_date",
-    "hour_class",
-    "datetime_class",
-    "start_date_time_utc",
-    "end_date_time_utc",
-    "device_hours",
-    "relative_value",
-]
 INDEX_COLUMNS = [
     "admin_1",
     "admin_2",
@@ -81,11 +71,6 @@ def zone_matches(locations: DataFrame, zones: DataFrame, bin_size: float = DEFAU
     return points_in_polygons(locations, zones.select("grid_id", "geometry"), ["grid_id"], bin_size=bin_size)
 
 
-def with_band(df: DataFrame, hour: str = "hour") -> DataFrame:
-    """Add ``hour_class`` and ``datetime_class`` for a local hour column."""
-    band = bandfn.band_of_hour(F.col(hour))
-    return df.withColumn("hour_class", band["hour_class"]).withColumn("datetime_class", band["datetime_class"])
-
 
 def subscriber_mobility(matches: DataFrame) -> DataFrame:
     """Subscriber-hours per zone, local date and band, ranked within each zone-day.

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,10 +113,6 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/mobiscope/{job}/{token}"
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared folder (for one run's intermediate data)."""
-    return f"{shared_dir(spark)}/mobiscope/scratch/{purpose}-{uuid.uuid4().hex}"
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system."""
