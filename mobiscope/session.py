@@ -16,6 +16,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast a join side only below these sizes: the static threshold uses
+    # estimated sizes at planning, the adaptive one the measured size of a
+    # finished shuffle stage. Larger sides (a big polygon layer) shuffle.
+    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    # Remove checkpoint files once the DataFrames using them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Results must not depend on the session time zone; pin it anyway so
     # printed instants are stable.
     "spark.sql.session.timeZone": "UTC",

@@ -99,9 +99,12 @@ def ping_ingest_stream(
         )
         fresh = ingest_plan.ingest(batch)
         if tables.exists(spark, typed_path):
+            # A batch spans a few local dates (arrivals lag by hours, not
+            # weeks); naming them lets the lookup read only those partitions.
+            dates = [r[0] for r in fresh.select("local_date").distinct().collect()]
             seen = (
                 spark.read.parquet(typed_path)
-                .where(F.col("batch") < batch_id)
+                .where((F.col("batch") < batch_id) & F.col("local_date").isin(dates))
                 .select("ping_id", "local_date")
             )
             fresh = fresh.join(seen, ["ping_id", "local_date"], "left_anti")
