@@ -30,8 +30,8 @@ def second_profile(typed: DataFrame) -> DataFrame:
 
     Columns: ``subscriber_id, hour_start, local_date, hour, sec, n`` (rows),
     ``n_loc`` (rows with x and y), ``sx, sy, sxx, syy`` (coordinate and
-    squared-coordinate sums over located rows), ``last_loc, last_x, last_y`` (the second's last ping, by
-    ``ping_id``) and ``gap`` (its dwell).
+    squared-coordinate sums over located rows), ``last_loc, last_x, last_y``
+    (the second's last ping, by ``ping_id``) and ``gap`` (its dwell).
     """
     located = F.col("x").isNotNull() & F.col("y").isNotNull()
     # Every aggregate keeps a fixed-width buffer, so Spark can use hash
