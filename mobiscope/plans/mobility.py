@@ -19,6 +19,7 @@ scheduler or the command line calls.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -305,8 +306,12 @@ def run_subscriber_location_for_date(
         if latest is None:
             return spark.createDataFrame([], schemas.SUBSCRIBER_LOCATION)
         run_date = latest.isoformat()
+    run_date = dt.date.fromisoformat(str(run_date)).isoformat()
     day = F.lit(run_date).cast("date")
-    rows = subscriber_location(typed.where(F.col("local_date") == day))
+    # A valid time of the date contains the date's text, so rows of other
+    # dates are dropped before any parsing; the typed filter stays exact.
+    raw = tables.read_table(spark, tables_dir, "pings").where(F.col("date_time").contains(run_date))
+    rows = subscriber_location(validate.typed_pings(raw).where(F.col("local_date") == day))
     location_path = f"{out_dir}/subscriber_location"
     tables.write_layer(rows, location_path, partition_by=["local_date"], replace_partitions=True)
     written = tables.read_layer(spark, location_path, schemas.SUBSCRIBER_LOCATION)
