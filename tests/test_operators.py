@@ -337,3 +337,19 @@ def test_union_keeps_repeated_rows(spark):
     mean = spark.createDataFrame([(1, 1, "a", "b", "c", "d", "s", -80.0, "P1", "Excellent", None)], schemas.SIGNAL_MEAN)
     out = coverage.signal_coverage(weighted, mean).collect()
     assert len(out) == 2 and {r.operator for r in out} == {"OP_A", "OP_HOME"}
+
+
+def test_heavily_repeated_ping_and_hot_second(spark):
+    # Made-up feed: one ping delivered 3,000 times, 500 distinct pings in one second, then one more ping.
+    rows = [(1, "P", "2024-01-01 10:00:00", 10.0, 10.0)] * 3000
+    rows += [(100 + i, "P", "2024-01-01 10:00:05", float(i % 7), 1.0) for i in range(500)]
+    rows += [(9999, "P", "2024-01-01 10:00:45", 99.0, 99.0)]
+    t = typed(spark, rows)
+    dwell = ping_dwell(t)
+    assert dwell.count() == len(rows)
+    positive = sorted(r.dwell for r in dwell.where("dwell > 0").collect())
+    assert positive == [5, 40]
+    r = mean_center(t).first()
+    # Weights: 5 s on (10, 10); 40 s on the last ping of second 5 (ping 599: x = 499 % 7 = 2).
+    assert r.total_dwell == 45 and r.ping_count == 3501
+    assert math.isclose(r.x, (5 * 10 + 40 * 2) / 45) and math.isclose(r.y, (5 * 10 + 40 * 1) / 45)
