@@ -106,6 +106,32 @@ def bounding_box(geometry: Column) -> Column:
     )
 
 
+def is_rectangle(geometry: Column) -> Column:
+    """Whether a polygon is one closed, axis-aligned rectangle of positive area.
+
+    For such a polygon "inside or on an edge" is exactly the closed bounding
+    box, so the per-edge test can be skipped.
+    """
+    ring = F.try_element_at(geometry, F.lit(1))
+    box = bounding_box(geometry)
+    on_corner = F.forall(
+        ring,
+        lambda p: ((p["x"] == box["xmin"]) | (p["x"] == box["xmax"])) & ((p["y"] == box["ymin"]) | (p["y"] == box["ymax"])),
+    )
+    axis_parallel = F.forall(ring_edges(ring), lambda e: (e["ax"] == e["bx"]) | (e["ay"] == e["by"]))
+    closed = F.try_element_at(ring, F.lit(1)) == F.try_element_at(ring, F.lit(5))
+    return F.coalesce(
+        (F.size(geometry) == 1)
+        & (F.size(ring) == 5)
+        & closed
+        & on_corner
+        & axis_parallel
+        & (box["xmin"] < box["xmax"])
+        & (box["ymin"] < box["ymax"]),
+        F.lit(False),
+    )
+
+
 def perimeter(geometry: Column) -> Column:
     """Total length of all ring edges."""
     return F.aggregate(

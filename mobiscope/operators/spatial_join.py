@@ -39,7 +39,8 @@ def polygon_bins(
     """One row per polygon and bin touched by its bounding box grown by ``margin``.
 
     Polygons with a NULL geometry or no edges are left out. Columns: ``keys``,
-    ``_edges``, ``_bbox``, ``_bx``, ``_by``.
+    ``_edges``, ``_bbox``, ``_rect`` (an axis-aligned rectangle, so the box
+    test is exact), ``_bx``, ``_by``.
     """
     indexed = (
         polygons.where(F.col(geometry).isNotNull())
@@ -47,6 +48,7 @@ def polygon_bins(
             *keys,
             geo.polygon_edges(F.col(geometry)).alias("_edges"),
             geo.bounding_box(F.col(geometry)).alias("_bbox"),
+            geo.is_rectangle(F.col(geometry)).alias("_rect"),
         )
         .where(F.size("_edges") > 0)
     )
@@ -88,15 +90,17 @@ def points_in_polygons(
     )
     bins = polygon_bins(polygons, list(keys), geometry, bin_size)
     b = F.col("_bbox")
+    # Rectangles (most grid cells) are decided by the closed box alone; only
+    # other shapes run the per-edge test.
     cond = (
         (F.col("_pbx") == F.col("_bx"))
         & (F.col("_pby") == F.col("_by"))
         & px.between(b["xmin"], b["xmax"])
         & py.between(b["ymin"], b["ymax"])
-        & geo.contains_point(F.col("_edges"), px, py)
+        & (F.col("_rect") | geo.contains_point(F.col("_edges"), px, py))
     )
     joined = pts.join(bins, cond, how)
-    return joined.drop("_pbx", "_pby", "_bx", "_by", "_edges", "_bbox")
+    return joined.drop("_pbx", "_pby", "_bx", "_by", "_edges", "_bbox", "_rect")
 
 
 def nearest_polygon(
@@ -128,7 +132,7 @@ def nearest_polygon(
         b["ymin"] - max_distance, b["ymax"] + max_distance
     )
     best = (
-        located.join(bins, ["_bx", "_by"])
+        located.join(bins.drop("_rect"), ["_bx", "_by"])
         .where(near_box)
         .select(*point_keys, key, geo.boundary_distance(F.col("_edges"), px, py).alias("distance"))
         .where(F.col("distance") <= max_distance)

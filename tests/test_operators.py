@@ -353,3 +353,19 @@ def test_heavily_repeated_ping_and_hot_second(spark):
     # Weights: 5 s on (10, 10); 40 s on the last ping of second 5 (ping 599: x = 499 % 7 = 2).
     assert r.total_dwell == 45 and r.ping_count == 3501
     assert math.isclose(r.x, (5 * 10 + 40 * 2) / 45) and math.isclose(r.y, (5 * 10 + 40 * 1) / 45)
+
+
+def test_rectangle_detection(spark):
+    shapes = {
+        1: square(0.0, 0.0, 2.0, 1.0),
+        2: L_SHAPE,
+        3: square(0.0, 0.0, 4.0, 4.0) + square(1.0, 1.0, 2.0, 2.0),
+        4: [ring((0, 0), (1, 1), (2, 0), (1, -1), (0, 0))],
+        5: [ring((0, 0), (2, 0), (2, 0), (0, 0), (0, 0))],
+        6: [ring((0, 0), (1, 0), (2, 0), (2, 1), (0, 1), (0, 0))],
+        7: None,
+        8: [],
+    }
+    df = spark.createDataFrame(list(shapes.items()), schemas.ZONES)
+    got = {r.grid_id: r.rect for r in df.select("grid_id", geometry.is_rectangle(F.col("geometry")).alias("rect")).collect()}
+    assert got == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False, 7: False, 8: False}
