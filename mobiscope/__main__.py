@@ -2,6 +2,7 @@
 
     python -m mobiscope list
     python -m mobiscope run attractiveness_index --tables /data/week --out /data/out/index [--master local[8]]
+    python -m mobiscope publish --tables /data/week --out /data/published [--master local[8]]
 
 ``run`` writes the result as Parquet to ``--out`` (replacing it). Jobs that
 publish tables themselves (the ``*_job`` and streaming entries) write under
@@ -14,6 +15,7 @@ import argparse
 import sys
 
 from mobiscope.catalog import JOBS
+from mobiscope.plans.publish import publish_week
 from mobiscope.session import build_session
 
 
@@ -26,6 +28,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="folder to write the result to")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
+    pub = sub.add_parser("publish", help="publish typed pings, mobility tables and coverage tables")
+    pub.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    pub.add_argument("--out", required=True, help="folder to publish the tables under")
+    pub.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -34,6 +40,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
     spark = build_session(args.master)
+    if args.command == "publish":
+        for name, path in publish_week(spark, args.tables, args.out).items():
+            print(f"{name:22s} {path}")
+        return 0
     JOBS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
     return 0
 

@@ -144,6 +144,7 @@ def typed_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_subscriber_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly dwell-weighted subscriber positions from the ping table (not published)."""
     return subscriber_location(typed_pings(spark, tables_dir))
 
 
@@ -180,6 +181,7 @@ def located_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_subscriber_mobility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscriber-hours per zone, local date and band, with band labels, UTC bounds and within-day rank."""
     return subscriber_mobility(located_zone_matches(spark, tables_dir))
 
 
