@@ -283,3 +283,11 @@ def test_signal_quantiles_within_two_percent(spark, sf001):
         for q, col in ((0.1, "p10"), (0.5, "p50")):
             exact = _lower_rank(vals, q)
             assert abs(getattr(got[k], col) - exact) <= 0.02 * abs(exact)
+
+
+@pytest.mark.parametrize("fmt", ["json", "orc"])
+def test_layer_round_trip_other_formats(spark, odd, fmt):
+    out = tempfile.mkdtemp(prefix=f"layer-{fmt}-")
+    back = geometry_checks.layer_round_trip(spark, odd, out, fmt=fmt).collect()
+    original = _table(odd, "demand_grid")
+    assert normalise(back) == normalise([tuple(r.values()) for r in original])
