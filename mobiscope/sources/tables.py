@@ -102,6 +102,11 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+# Version of the layout of published tables and stream state; raised when a
+# change would make earlier state unreadable, so old state is never resumed.
+LAYOUT_VERSION = 2
+
+
 def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     """A stable folder under the shared folder for the tables ``job`` builds from ``tables_dir``.
 
@@ -110,7 +115,7 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     input replace their own.
     """
     token = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/mobiscope/{job}/{token}"
+    return f"{shared_dir(spark)}/mobiscope/v{LAYOUT_VERSION}/{job}/{token}"
 
 
 
