@@ -116,7 +116,8 @@ def is_rectangle(geometry: Column) -> Column:
     box = bounding_box(geometry)
     on_corner = F.forall(
         ring,
-        lambda p: ((p["x"] == box["xmin"]) | (p["x"] == box["xmax"])) & ((p["y"] == box["ymin"]) | (p["y"] == box["ymax"])),
+        lambda p: ((p["x"] == box["xmin"]) | (p["x"] == box["xmax"]))
+        & ((p["y"] == box["ymin"]) | (p["y"] == box["ymax"])),
     )
     axis_parallel = F.forall(ring_edges(ring), lambda e: (e["ax"] == e["bx"]) | (e["ay"] == e["by"]))
     closed = F.try_element_at(ring, F.lit(1)) == F.try_element_at(ring, F.lit(5))

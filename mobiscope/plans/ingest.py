@@ -66,7 +66,10 @@ def ping_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .select(
             "arrival_date",
-            *[F.col(c).cast("long").alias(c) for c in ("rows", "valid", "null_id", "null_time", "bad_time", "null_position", "repeats")],
+            *[
+                F.col(c).cast("long").alias(c)
+                for c in ("rows", "valid", "null_id", "null_time", "bad_time", "null_position", "repeats")
+            ],
         )
     )
 
@@ -157,7 +160,10 @@ def subscriber_activity_summary(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def hourly_ping_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per local hour: valid rows, distinct pings, distinct subscribers, rows arriving over an hour after the hour ends."""
+    """Per local hour: valid rows, distinct pings, distinct subscribers and rows arriving late.
+
+    A row is late when it arrives more than an hour after its local hour ends.
+    """
     typed = validate.typed_pings(tables.read_table(spark, tables_dir, "pings"))
     hour_end_utc = timeparse.utc_epoch_seconds(F.col("hour_start"), UTC_OFFSET_HOURS) + 3600
     late = timeparse.instant_seconds(F.col("received_at")) > hour_end_utc + 3600

@@ -349,7 +349,11 @@ def coverage_gap_fill(
             F.max("b.xmax").alias("xmax"),
             F.max("b.ymax").alias("ymax"),
         )
-        .select("grid_id", ((F.col("xmin") + F.col("xmax")) / 2).alias("tx"), ((F.col("ymin") + F.col("ymax")) / 2).alias("ty"))
+        .select(
+            "grid_id",
+            ((F.col("xmin") + F.col("xmax")) / 2).alias("tx"),
+            ((F.col("ymin") + F.col("ymax")) / 2).alias("ty"),
+        )
     )
 
     def to_bin(v):

@@ -97,7 +97,11 @@ def zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy("subscriber_id", "hour_start")
         .agg(F.min("grid_id").alias("grid_id"))
     )
-    a = zoned.select("subscriber_id", F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")).alias("next_hour"), F.col("grid_id").alias("from_grid_id"))
+    a = zoned.select(
+        "subscriber_id",
+        F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")).alias("next_hour"),
+        F.col("grid_id").alias("from_grid_id"),
+    )
     b = zoned.select("subscriber_id", F.col("hour_start").alias("next_hour"), F.col("grid_id").alias("to_grid_id"))
     return (
         a.join(b, ["subscriber_id", "next_hour"])

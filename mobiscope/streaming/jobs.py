@@ -236,7 +236,8 @@ def zone_presence_stream(
         spark, tables_dir, "zone_presence_stream", compute, out_dir, max_files_per_trigger, input_complete
     )
     if result is None:
-        return spark.createDataFrame([], "grid_id bigint, hour_start timestamp_ntz, subscribers bigint, ping_rows bigint")
+        schema = "grid_id bigint, hour_start timestamp_ntz, subscribers bigint, ping_rows bigint"
+        return spark.createDataFrame([], schema)
     return result.select("grid_id", "hour_start", "subscribers", "ping_rows")
 
 
