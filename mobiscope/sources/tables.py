@@ -84,9 +84,10 @@ def write_layer(
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the whole cluster, as named by ``spark.checkpoint.dir``.
 
-    Published tables and lineage cuts live under it. Only when the session
-    names no such folder (a local run or a test) is a fresh local one created
-    and registered, so ``DataFrame.checkpoint`` works as well.
+    Published tables and lineage cuts live under it. Only when a local-mode
+    session names no such folder (a laptop run or a test) is a fresh local one
+    created and registered, so ``DataFrame.checkpoint`` works as well; on a
+    cluster a missing setting is an error rather than a machine-local folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -96,6 +97,11 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder every executor can reach; "
+            "published tables and lineage cuts are written there"
+        )
     local = tempfile.mkdtemp(prefix="mobiscope-")
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
