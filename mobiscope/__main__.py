@@ -16,7 +16,8 @@ import sys
 
 from mobiscope.catalog import JOBS
 from mobiscope.plans.publish import publish_week
-from mobiscope.session import build_session
+from mobiscope.session import build_session, size_shuffles_for_input
+from mobiscope.sources.tables import table_path
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -40,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
     spark = build_session(args.master)
+    size_shuffles_for_input(spark, table_path(args.tables, "pings"))
     if args.command == "publish":
         for name, path in publish_week(spark, args.tables, args.out).items():
             print(f"{name:22s} {path}")
