@@ -75,3 +75,18 @@ def test_zone_matches_do_not_depend_on_bin_size(spark, odd, bin_size):
     zones = tables.read_table(spark, odd, "zones")
     base = normalise(points_in_polygons(pings, zones).collect())
     assert normalise(points_in_polygons(pings, zones, bin_size=bin_size).collect()) == base
+
+
+def test_shuffle_sizing_never_lowers_the_setting(spark, sf001):
+    import os
+
+    from mobiscope.session import size_shuffles_for_input
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        got = size_shuffles_for_input(spark, os.path.join(sf001, "pings.parquet"), bytes_per_partition=64 * 1024)
+        size = os.path.getsize(os.path.join(sf001, "pings.parquet"))
+        assert got == max(int(before), -(-size // (64 * 1024)))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(got)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
