@@ -90,3 +90,4 @@ def test_shuffle_sizing_never_lowers_the_setting(spark, sf001):
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(got)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
