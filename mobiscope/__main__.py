@@ -3,6 +3,8 @@
     python -m mobiscope list
     python -m mobiscope run attractiveness_index --tables /data/week --out /data/out/index [--master local[8]]
     python -m mobiscope publish --tables /data/week --out /data/published [--master local[8]]
+    python -m mobiscope run home_work_flows --tables /data/week --out /data/out/flows \
+        --locations /data/published/mobility/subscriber_location
 
 ``run`` writes the result as Parquet to ``--out`` (replacing it). Jobs that
 publish tables themselves (the ``*_job`` and streaming entries) write under
@@ -12,12 +14,14 @@ the session's shared checkpoint folder as well.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from mobiscope.catalog import JOBS
 from mobiscope.plans.publish import publish_week
 from mobiscope.session import build_session, size_shuffles_for_input
-from mobiscope.sources.tables import table_path
+from mobiscope.schemas import SUBSCRIBER_LOCATION
+from mobiscope.sources.tables import read_layer, table_path
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,6 +33,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="folder to write the result to")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
+    run.add_argument(
+        "--locations",
+        default=None,
+        help="published location table to start location-based reports from, instead of the raw pings",
+    )
     pub = sub.add_parser("publish", help="publish typed pings, mobility tables and coverage tables")
     pub.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     pub.add_argument("--out", required=True, help="folder to publish the tables under")
@@ -46,7 +55,13 @@ def main(argv: list[str] | None = None) -> int:
         for name, path in publish_week(spark, args.tables, args.out).items():
             print(f"{name:22s} {path}")
         return 0
-    JOBS[args.name](spark, args.tables).write.mode("overwrite").parquet(args.out)
+    job = JOBS[args.name]
+    kwargs = {}
+    if args.locations:
+        if "locations" not in inspect.signature(job).parameters:
+            parser.error(f"{args.name} does not start from hourly locations")
+        kwargs["locations"] = read_layer(spark, args.locations, SUBSCRIBER_LOCATION)
+    job(spark, args.tables, **kwargs).write.mode("overwrite").parquet(args.out)
     return 0
 
 

@@ -174,18 +174,35 @@ def publish_subscriber_location(spark: SparkSession, tables_dir: str, out_dir: s
     return tables.read_layer(spark, path, schemas.SUBSCRIBER_LOCATION).select(*LOCATION_COLUMNS)
 
 
-def located_zone_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly locations matched to zones, from the tables in ``tables_dir``."""
-    locations = run_subscriber_location(spark, tables_dir)
+def given_or_computed_locations(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
+    """``locations`` when given (a published location table), else hourly locations from the raw pings."""
+    return locations if locations is not None else run_subscriber_location(spark, tables_dir)
+
+
+def located_zone_matches(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
+    """Hourly locations matched to zones, from the tables in ``tables_dir``.
+
+    ``locations`` may be a published location table to start from instead of
+    the raw pings (as may every report built on hourly locations).
+    """
+    locations = given_or_computed_locations(spark, tables_dir, locations)
     return zone_matches(locations, tables.read_table(spark, tables_dir, "zones"))
 
 
-def run_subscriber_mobility(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_subscriber_mobility(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
     """Subscriber-hours per zone, local date and band, with band labels, UTC bounds and within-day rank."""
-    return subscriber_mobility(located_zone_matches(spark, tables_dir))
+    return subscriber_mobility(located_zone_matches(spark, tables_dir, locations))
 
 
-def run_attractiveness_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_attractiveness_index(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
     """Attractiveness index from the input tables.
 
     The index normalises presence over all rows, so its input is read twice;
@@ -195,7 +212,7 @@ def run_attractiveness_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables.shared_dir(spark)
     demand = tables.read_table(spark, tables_dir, "demand_grid")
-    mobility = run_subscriber_mobility(spark, tables_dir).checkpoint()
+    mobility = run_subscriber_mobility(spark, tables_dir, locations).checkpoint()
     return attractiveness_index(mobility, demand)
 
 

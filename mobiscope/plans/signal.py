@@ -242,7 +242,9 @@ def home_blank_spots(blank: DataFrame, home: str = HOME_OPERATOR) -> DataFrame:
     return blank.where((F.col("operator") == home) & F.col("blank_spot_status").isNotNull())
 
 
-def blank_spot_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+def blank_spot_exposure(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
     """Per flagged home-operator blank-spot cell: subscriber-hours over the week and flagged rows."""
     flagged = (
         home_blank_spots(cov.run_blank_spot_status(spark, tables_dir))
@@ -250,7 +252,7 @@ def blank_spot_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("long").alias("flag_rows"))
     )
     presence = (
-        mob.run_subscriber_mobility(spark, tables_dir)
+        mob.run_subscriber_mobility(spark, tables_dir, locations)
         .groupBy("grid_id")
         .agg(F.sum("device_hours").alias("device_hours"))
     )
@@ -259,11 +261,13 @@ def blank_spot_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def blank_spot_priority(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
+def blank_spot_priority(
+    spark: SparkSession, tables_dir: str, top: int = 20, locations: DataFrame | None = None
+) -> DataFrame:
     """Flagged blank-spot cells ranked within each province by mean attractiveness, top ``top`` with ties."""
     flagged = home_blank_spots(cov.run_blank_spot_status(spark, tables_dir)).select("grid_id").distinct()
     scores = (
-        mob.run_attractiveness_index(spark, tables_dir)
+        mob.run_attractiveness_index(spark, tables_dir, locations)
         .groupBy("grid_id")
         .agg(F.avg("attractiveness").alias("mean_score"))
         .where(F.col("mean_score").isNotNull())

@@ -1,7 +1,9 @@
 """Per-subscriber mobility: home and work zones, flows, gyration, moves and path length.
 
 All start from the hourly locations of the mobility job
-(:func:`mobiscope.plans.mobility.subscriber_location`). Windows here are keyed
+(:func:`mobiscope.plans.mobility.subscriber_location`); each accepts
+``locations=``, a published location table, to start from instead of the raw
+pings. Windows here are keyed
 by subscriber and local date, so each holds at most 24 rows whatever the
 data volume.
 """
@@ -18,14 +20,22 @@ NIGHT_HOURS = (0, 1, 2, 3, 4, 5, 21, 22, 23)
 WORK_HOURS = tuple(range(8, 18))
 
 
-def _located(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mob.run_subscriber_location(spark, tables_dir).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+def _located(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
+    return mob.given_or_computed_locations(spark, tables_dir, locations).where(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
 def _favourite_zone(
-    spark: SparkSession, tables_dir: str, hours: tuple[int, ...], zone_col: str, count_col: str, total_col: str
+    spark: SparkSession,
+    tables_dir: str,
+    hours: tuple[int, ...],
+    zone_col: str,
+    count_col: str,
+    total_col: str,
+    locations: DataFrame | None = None,
 ) -> DataFrame:
-    locations = _located(spark, tables_dir).where(F.col("hour").isin(*hours))
+    locations = _located(spark, tables_dir, locations).where(F.col("hour").isin(*hours))
     zones = tables.read_table(spark, tables_dir, "zones")
     per_zone = (
         mob.zone_matches(locations, zones)
@@ -43,20 +53,26 @@ def _favourite_zone(
     )
 
 
-def subscriber_home_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subscriber_home_zone(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
     """Zone holding most of each subscriber's night-time hourly locations (hours 0-5 and 21-23)."""
-    return _favourite_zone(spark, tables_dir, NIGHT_HOURS, "home_grid_id", "home_hours", "night_hours")
+    return _favourite_zone(spark, tables_dir, NIGHT_HOURS, "home_grid_id", "home_hours", "night_hours", locations)
 
 
-def subscriber_work_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subscriber_work_zone(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
     """Zone holding most of each subscriber's working-hours locations (hours 8-17)."""
-    return _favourite_zone(spark, tables_dir, WORK_HOURS, "work_grid_id", "work_hours", "day_hours")
+    return _favourite_zone(spark, tables_dir, WORK_HOURS, "work_grid_id", "work_hours", "day_hours", locations)
 
 
-def home_work_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def home_work_flows(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
     """Subscribers per (home zone, work zone) pair, for subscribers with both."""
-    home = subscriber_home_zone(spark, tables_dir).select("subscriber_id", "home_grid_id")
-    work = subscriber_work_zone(spark, tables_dir).select("subscriber_id", "work_grid_id")
+    home = subscriber_home_zone(spark, tables_dir, locations).select("subscriber_id", "home_grid_id")
+    work = subscriber_work_zone(spark, tables_dir, locations).select("subscriber_id", "work_grid_id")
     return (
         home.join(work, "subscriber_id")
         .groupBy("home_grid_id", "work_grid_id")
@@ -64,9 +80,11 @@ def home_work_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def subscriber_daily_gyration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subscriber_daily_gyration(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
     """Radius of gyration of each subscriber's hourly locations per local date (two-pass)."""
-    loc = _located(spark, tables_dir)
+    loc = _located(spark, tables_dir, locations)
     w = Window.partitionBy("subscriber_id", "local_date")
     centred = loc.select(
         "subscriber_id",
@@ -84,14 +102,16 @@ def subscriber_daily_gyration(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zone_transitions(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
     """Moves between zones from one local hour to the next, with distinct subscribers.
 
     A location's zone is the smallest containing grid_id. Consecutive hours
     are paired by an equi-join on (subscriber, hour + 1), so no window has to
     hold a subscriber's whole history.
     """
-    loc = _located(spark, tables_dir)
+    loc = _located(spark, tables_dir, locations)
     zoned = (
         mob.zone_matches(loc, tables.read_table(spark, tables_dir, "zones"))
         .groupBy("subscriber_id", "hour_start")
@@ -114,9 +134,11 @@ def zone_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def subscriber_daily_path_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subscriber_daily_path_length(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
     """Distance along each subscriber's hourly locations per local date, in time order."""
-    loc = _located(spark, tables_dir)
+    loc = _located(spark, tables_dir, locations)
     w = Window.partitionBy("subscriber_id", "local_date").orderBy("hour_start")
     step = F.sqrt((F.col("x") - F.lag("x").over(w)) ** 2 + (F.col("y") - F.lag("y").over(w)) ** 2)
     return (

@@ -138,3 +138,19 @@ def test_published_location_table_and_counts(spark, odd):
     _, raw = duckdb_rows(odd, "SELECT count(*) FROM pings")
     assert counts.raw_pings == raw[0][0] and counts.invalid_pings == counts.raw_pings - counts.valid_pings
     assert any(p.startswith("local_date=") for p in os.listdir(f"{out}/subscriber_location"))
+
+
+def test_reports_from_published_locations_equal_raw_path(spark, smallest):
+    from mobiscope.plans import presence, subscribers
+
+    out = tempfile.mkdtemp(prefix="published-locations-")
+    published = mobility.publish_subscriber_location(spark, smallest, out)
+    for report in (
+        presence.cell_band_pivot,
+        presence.locations_outside_zones,
+        presence.attractiveness_weekly,
+        subscribers.home_work_flows,
+        subscribers.zone_transitions,
+        signal.blank_spot_exposure,
+    ):
+        assert _rows(report(spark, smallest, locations=published)) == _rows(report(spark, smallest)), report.__name__
