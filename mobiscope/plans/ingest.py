@@ -163,15 +163,22 @@ def hourly_ping_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per local hour: valid rows, distinct pings, distinct subscribers and rows arriving late.
 
     A row is late when it arrives more than an hour after its local hour ends.
+    Rows are first reduced per hour and subscriber (copies of a ping share
+    both), so the hourly step needs no distinct count over raw rows.
     """
     typed = validate.typed_pings(tables.read_table(spark, tables_dir, "pings"))
     hour_end_utc = timeparse.utc_epoch_seconds(F.col("hour_start"), UTC_OFFSET_HOURS) + 3600
     late = timeparse.instant_seconds(F.col("received_at")) > hour_end_utc + 3600
-    return typed.groupBy("hour_start").agg(
-        F.count(F.lit(1)).cast("long").alias("ping_rows"),
-        F.count_distinct("ping_id").cast("long").alias("distinct_pings"),
-        F.count_distinct("subscriber_id").cast("long").alias("subscribers"),
-        F.count(F.when(late, 1)).cast("long").alias("late_rows"),
+    per_subscriber = typed.groupBy("hour_start", "subscriber_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("ping_id").alias("pings"),
+        F.count(F.when(late, 1)).alias("late"),
+    )
+    return per_subscriber.groupBy("hour_start").agg(
+        F.sum("rows").cast("long").alias("ping_rows"),
+        F.sum("pings").cast("long").alias("distinct_pings"),
+        F.count(F.lit(1)).cast("long").alias("subscribers"),
+        F.sum("late").cast("long").alias("late_rows"),
     )
 
 
