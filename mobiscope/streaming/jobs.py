@@ -2,7 +2,7 @@
 
 Pings arrive as an append-only stream in arrival (``received_at``) order. The
 jobs use ``foreachBatch`` so every micro-batch reuses the batch code of the
-library, and make each batch idempotent: whatever a batch writes goes to
+library (each batch is persisted while it is used several times), and make each batch idempotent: whatever a batch writes goes to
 partitions keyed by its batch id and is written with dynamic partition
 overwrite, so when Spark replays a batch after a failure (it does so from its
 checkpoint, which records which batches committed) the replay replaces its
@@ -93,6 +93,13 @@ def ping_ingest_stream(
     quarantine_path = f"{out_dir}/quarantine"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _ingest_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _ingest_batch(batch: DataFrame, batch_id: int) -> None:
         raw = batch.withColumn("batch", F.lit(batch_id))
         _write_partitions(
             validate.rejected_pings(raw).withColumn("batch", F.lit(batch_id)), quarantine_path, ["batch"]
@@ -153,6 +160,13 @@ def _hourly_stream(
         _write_partitions(out, result_path, ["hour_key"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _stage_and_emit(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _stage_and_emit(batch: DataFrame, batch_id: int) -> None:
         typed = validate.typed_pings(batch)
         _write_partitions(
             typed.where(on_time(typed)).withColumn("hour_key", hour_key).withColumn("batch", F.lit(batch_id)),
