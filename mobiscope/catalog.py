@@ -77,6 +77,7 @@ JOBS = {
     "subscriber_sessions": activity.subscriber_sessions,
     "subscriber_hour_key": activity.subscriber_hour_key,
     "subscriber_hour_dispersion": activity.subscriber_hour_dispersion,
+    "subscriber_location_quality": activity.subscriber_location_quality,
     "subscriber_home_zone": subscribers.subscriber_home_zone,
     "subscriber_work_zone": subscribers.subscriber_work_zone,
     "home_work_flows": subscribers.home_work_flows,

@@ -932,8 +932,30 @@ SELECT *, CASE WHEN mean_score < 0.25 THEN 'Low' WHEN mean_score < 0.5 THEN 'Mod
 FROM w"""
 )
 
+SUBSCRIBER_LOCATION_QUALITY = (
+    "WITH "
+    + LOCATION_CTE
+    + r""",
+spread AS (
+  SELECT l.subscriber_id, l.hour_start,
+    CASE WHEN h.n_loc = 0 THEN NULL
+         WHEN h.w > 0 THEN sqrt(sum(d.dwell * ((d.x - l.x) * (d.x - l.x) + (d.y - l.y) * (d.y - l.y))) / h.w)
+         ELSE sqrt(sum((d.x - l.x) * (d.x - l.x) + (d.y - l.y) * (d.y - l.y)) / h.n_loc) END AS standard_distance
+  FROM location l
+  JOIN hour_sums h ON h.subscriber_id = l.subscriber_id AND h.hour_start = l.hour_start
+  LEFT JOIN dwelled d ON d.subscriber_id = l.subscriber_id AND d.hour_start = l.hour_start
+    AND d.x IS NOT NULL AND d.y IS NOT NULL
+  GROUP BY l.subscriber_id, l.hour_start, h.n_loc, h.w
+)
+SELECT h.subscriber_id, h.hour_start, CAST(h.ping_count AS BIGINT) AS ping_count,
+  CAST(h.n_loc AS BIGINT) AS located_pings, h.n_loc / h.ping_count AS located_share,
+  CAST(COALESCE(h.w, 0) AS BIGINT) AS total_dwell, s.standard_distance
+FROM hour_sums h JOIN spread s ON h.subscriber_id = s.subscriber_id AND h.hour_start = s.hour_start"""
+)
+
 BY_QUERY.update(
     {
+        "subscriber_location_quality": SUBSCRIBER_LOCATION_QUALITY,
         "attractiveness_weekly": ATTRACTIVENESS_WEEKLY,
         "blank_spot_exposure": BLANK_SPOT_EXPOSURE,
         "blank_spot_priority": BLANK_SPOT_PRIORITY,

@@ -57,6 +57,7 @@ QUERIES = {
     "subscriber_daily_path_length": subscribers.subscriber_daily_path_length,
     "subscriber_sessions": activity.subscriber_sessions,
     "attractiveness_weekly": presence.attractiveness_weekly,
+    "subscriber_location_quality": activity.subscriber_location_quality,
     "blank_spot_exposure": signal.blank_spot_exposure,
     "blank_spot_priority": signal.blank_spot_priority,
     "subscriber_home_zone": subscribers.subscriber_home_zone,
