@@ -76,7 +76,8 @@ def standard_distance(typed: DataFrame) -> DataFrame:
     located ping. Two passes over the per-second profile (centre first, then
     squared deviations) keep the result accurate for large coordinates; the
     centre comes from window sums over the exchange the dwell window already
-    made, so the second pass adds no shuffle.
+    made, so the second pass adds no shuffle. Also returns the hour's
+    ``ping_count``, ``located_pings`` and ``total_dwell``.
     """
     prof = second_profile(typed)
     hw = Window.partitionBy(*HOUR_KEYS)
@@ -111,6 +112,7 @@ def standard_distance(typed: DataFrame) -> DataFrame:
             F.sum(term).alias("_ss"),
             F.first("tot_w").alias("tot_w"),
             F.first("tot_n").alias("tot_n"),
+            F.sum("n").alias("_rows"),
         )
         .select(
             *HOUR_KEYS,
@@ -119,5 +121,8 @@ def standard_distance(typed: DataFrame) -> DataFrame:
             F.when(F.col("tot_n") > 0, F.sqrt(F.greatest(F.lit(0.0), F.col("_ss")) / denom)).alias(
                 "standard_distance"
             ),
+            F.col("_rows").cast("long").alias("ping_count"),
+            F.col("tot_n").cast("long").alias("located_pings"),
+            F.col("tot_w").cast("long").alias("total_dwell"),
         )
     )
