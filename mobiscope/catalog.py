@@ -6,7 +6,7 @@ from mobiscope.plans import (
     activity,
     clusters,
     coverage,
-    geometry_checks,
+    geometry_audit,
     ingest,
     mobility,
     presence,
@@ -84,11 +84,11 @@ JOBS = {
     "subscriber_daily_gyration": subscribers.subscriber_daily_gyration,
     "zone_transitions": subscribers.zone_transitions,
     "subscriber_daily_path_length": subscribers.subscriber_daily_path_length,
-    "demand_area_audit": geometry_checks.demand_area_audit,
-    "demand_grid_validation": geometry_checks.demand_grid_validation,
-    "zone_geometry_validation": geometry_checks.zone_geometry_validation,
-    "zone_geometry_metrics": geometry_checks.zone_geometry_metrics,
-    "layer_round_trip": geometry_checks.layer_round_trip,
+    "demand_area_audit": geometry_audit.demand_area_audit,
+    "demand_grid_validation": geometry_audit.demand_grid_validation,
+    "zone_geometry_validation": geometry_audit.zone_geometry_validation,
+    "zone_geometry_metrics": geometry_audit.zone_geometry_metrics,
+    "layer_round_trip": geometry_audit.layer_round_trip,
     "demand_hotspot_clusters": clusters.demand_hotspot_clusters,
     "cell_profile_clusters": clusters.cell_profile_clusters,
     "ping_ingest_stream": streaming_jobs.ping_ingest_stream,

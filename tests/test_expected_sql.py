@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mobiscope.plans import activity, coverage, expected_sql, geometry_checks, ingest, mobility, presence, signal, subscribers
+from mobiscope.plans import activity, coverage, expected_sql, geometry_audit, ingest, mobility, presence, signal, subscribers
 from mobiscope.streaming import jobs as streaming_jobs
 from tests.compare import assert_same
 
@@ -33,7 +33,7 @@ QUERIES = {
     "coverage_latest": signal.coverage_latest,
     "admin_name_mismatch": signal.admin_name_mismatch,
     "model_measurement_agreement": signal.model_measurement_agreement,
-    "demand_grid_validation": geometry_checks.demand_grid_validation,
+    "demand_grid_validation": geometry_audit.demand_grid_validation,
     "ping_quality_daily": ingest.ping_quality_daily,
     "duplicate_pings": ingest.duplicate_pings,
     "hourly_ping_volume": ingest.hourly_ping_volume,

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from mobiscope.plans import activity, clusters, coverage, geometry_checks, ingest, mobility, presence, signal
+from mobiscope.plans import activity, clusters, coverage, geometry_audit, ingest, mobility, presence, signal
 from tests.compare import duckdb_rows, normalise
 from mobiscope.plans import expected_sql
 
@@ -63,7 +63,7 @@ def brute_perimeter(geom):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_zone_geometry_metrics(spark, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    got = {r.grid_id: r for r in geometry_checks.zone_geometry_metrics(spark, d).collect()}
+    got = {r.grid_id: r for r in geometry_audit.zone_geometry_metrics(spark, d).collect()}
     zones = _table(d, "zones")
     assert len(got) == len(zones)
     for z in zones:
@@ -85,7 +85,7 @@ def test_zone_geometry_metrics(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_demand_area_audit(spark, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    rows = geometry_checks.demand_area_audit(spark, d).collect()
+    rows = geometry_audit.demand_area_audit(spark, d).collect()
     demand = _table(d, "demand_grid")
     assert len(rows) == len(demand)
     want = sorted(
@@ -103,7 +103,7 @@ def test_demand_area_audit(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_zone_geometry_validation(spark, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    got = {(r.grid_id, r.issue) for r in geometry_checks.zone_geometry_validation(spark, d).collect()}
+    got = {(r.grid_id, r.issue) for r in geometry_audit.zone_geometry_validation(spark, d).collect()}
     want = set()
     for z in _table(d, "zones"):
         g = z["geometry"]
@@ -123,7 +123,7 @@ def test_zone_geometry_validation(spark, folder):
 
 def test_layer_round_trip_is_exact(spark, odd):
     out = tempfile.mkdtemp(prefix="layer-")
-    back = geometry_checks.layer_round_trip(spark, odd, out).collect()
+    back = geometry_audit.layer_round_trip(spark, odd, out).collect()
     original = _table(odd, "demand_grid")
     assert normalise(back) == normalise([tuple(r.values()) for r in original])
 
@@ -288,6 +288,6 @@ def test_signal_quantiles_within_two_percent(spark, sf001):
 @pytest.mark.parametrize("fmt", ["json", "orc"])
 def test_layer_round_trip_other_formats(spark, odd, fmt):
     out = tempfile.mkdtemp(prefix=f"layer-{fmt}-")
-    back = geometry_checks.layer_round_trip(spark, odd, out, fmt=fmt).collect()
+    back = geometry_audit.layer_round_trip(spark, odd, out, fmt=fmt).collect()
     original = _table(odd, "demand_grid")
     assert normalise(back) == normalise([tuple(r.values()) for r in original])
