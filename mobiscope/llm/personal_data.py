@@ -30,14 +30,17 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "id": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,16}[0-9])[A-Za-z0-9_-]{6,64}(?![A-Za-z0-9_-])",
 }
+NEEDED = {"email": "@", "phone": "+"}
 MARK, PLAIN = "\u0001", "\u0002"
 CONTEXT = 64
 ROUNDS = 3
 
 
 def _marked(text: F.Column, kind: str) -> F.Column:
-    """The text cut at both ends of each match: every second part is a match."""
-    return F.split(F.regexp_replace(text, PATTERNS[kind], f"{MARK}$0{MARK}"), MARK)
+    """The text cut at both ends of each match: every second part is a match. Most texts lack what a match needs."""
+    possible = F.contains(text, F.lit(NEEDED[kind])) if kind in NEEDED else text.rlike("[0-9]")
+    marked = F.regexp_replace(text, PATTERNS[kind], f"{MARK}$0{MARK}")
+    return F.when(possible, F.split(marked, MARK)).otherwise(F.array())
 
 
 def _mentions(parts: F.Column) -> F.Column:
