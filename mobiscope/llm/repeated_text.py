@@ -52,9 +52,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, id_col: str = "do
     repeats = (
         keyed.mapInArrow(partial(_deal_windows, width=width, buckets=buckets), _DEALT)
         .groupBy("bucket")
-        .applyInArrow(_find_repeats, "key long, spans array<int>")
-        .groupBy("key")
-        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        .applyInArrow(lambda group: _find_repeats(group, buckets), "slot int, docs binary, starts binary, sizes binary")
+        .groupBy("slot")
+        .applyInArrow(_merge_spans, "key long, spans array<int>")
     )
     cut = keyed.join(repeats, "key", "left").mapInArrow(partial(_cut, width=width), _RESULT)
     return cut.select(
@@ -134,9 +134,9 @@ def _spans(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([docs[first], starts[first], starts[last] + 1], axis=1) if len(docs) else np.zeros((0, 3), np.int64)
 
 
-def _find_repeats(table: pa.Table) -> pa.Table:
-    """The windows of a bucket whose hash also occurs earlier, as spans by document."""
-    hashes, docs, starts, spans = [], [], [], []
+def _find_repeats(table: pa.Table, slots: int) -> pa.Table:
+    """The windows of a bucket whose hash also occurs earlier, as spans, in one row per group of documents."""
+    hashes, docs, starts, spans = [], [], [], [np.zeros((0, 3), np.int64)]
     for row in table.to_pylist():
         if row["repeats"] is not None:
             spans.append(np.frombuffer(row["repeats"], np.int64).reshape(-1, 3))
@@ -159,12 +159,39 @@ def _find_repeats(table: pa.Table) -> pa.Table:
         later = later[np.lexsort((starts[later], docs[later]))]
         spans.append(_spans(docs[later], starts[later]))
     found = np.concatenate(spans)
-    found = found[np.argsort(found[:, 0], kind="stable")]
-    first = np.flatnonzero(np.append(True, np.diff(found[:, 0]) != 0)[: len(found)])
-    lists = pa.ListArray.from_arrays(
-        pa.array(np.append(first, len(found)) * 2, pa.int32()), pa.array(found[:, 1:].ravel(), pa.int32())
-    )
-    return pa.table({"key": found[first, 0], "spans": lists})
+    slot = found[:, 0] % slots
+    order = np.lexsort((found[:, 1], found[:, 0], slot))
+    found, slot = found[order], slot[order]
+    cuts = np.searchsorted(slot, np.arange(slots + 1))
+    rows = [(n, *_pack_spans(found[i:j])) for n, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+    columns = list(zip(*rows)) or [[]] * 4
+    types = [pa.int32(), *[pa.binary()] * 3]
+    return pa.table([pa.array(x, t) for x, t in zip(columns, types)], ["slot", "docs", "starts", "sizes"])
+
+
+def _pack_spans(spans: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    sizes = (spans[:, 2] - spans[:, 1]).astype(np.uint32)
+    return _planes(np.diff(spans[:, 0], prepend=0)), _planes(spans[:, 1].astype(np.uint32)), _planes(sizes)
+
+
+def _merge_spans(table: pa.Table) -> pa.Table:
+    """One row per document with all its spans, neighbouring ones joined."""
+    parts = []
+    for row in table.to_pylist():
+        starts = _from_planes(row["starts"], np.uint32).astype(np.int64)
+        stops = starts + _from_planes(row["sizes"], np.uint32)
+        parts.append(np.stack([np.cumsum(_from_planes(row["docs"], np.int64)), starts, stops], axis=1))
+    found = np.concatenate(parts)
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    # Within a document each window start is listed once, so spans touch but never overlap.
+    new_doc = np.append(True, found[1:, 0] != found[:-1, 0])
+    new_span = np.append(True, found[1:, 1] != found[:-1, 2]) | new_doc
+    first = np.flatnonzero(new_span)
+    last = np.append(first[1:], len(found)) - 1
+    offsets = np.append(np.flatnonzero(new_doc[first]), len(first)) * 2
+    values = np.stack([found[first, 1], found[last, 2]], axis=1).ravel()
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
+    return pa.table({"key": found[new_doc, 0], "spans": lists})
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
