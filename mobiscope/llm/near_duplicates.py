@@ -187,8 +187,9 @@ def _candidate_links(described: DataFrame) -> DataFrame:
         described.select("key", "fragments")
         .mapInArrow(partial(_deal_keys, buckets=buckets), "bucket int, keys binary, owners binary, links binary")
         .groupBy("bucket")
-        .applyInArrow(_link_to_first, "src long, dst long")
-        .distinct()
+        .applyInArrow(lambda group: _link_to_first(group, buckets), "slot int, links binary")
+        .groupBy("slot")
+        .applyInArrow(_distinct_links, "src long, dst long")
     )
 
 
@@ -232,11 +233,26 @@ def _pack_keys(held: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.Re
     )
 
 
-def _link_to_first(table: pa.Table) -> pa.Table:
+def _read_links(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(-1, 2)
+
+
+def _link_to_first(table: pa.Table, slots: int) -> pa.Table:
+    """The links of a bucket, in one row per group of documents."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
     owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
-    settled = np.frombuffer(b"".join(table["links"].to_pylist()), np.int64).reshape(-1, 2)
-    links = np.unique(np.concatenate([settled, _first_owners(keys, owners)[2]]), axis=0)
+    links = np.unique(np.concatenate([_read_links(table["links"]), _first_owners(keys, owners)[2]]), axis=0)
+    slot = links[:, 0] % slots
+    order = np.argsort(slot, kind="stable")
+    cuts = np.searchsorted(slot[order], np.arange(slots + 1))
+    rows = [(n, links[order[i:j]].tobytes()) for n, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+    return pa.table(
+        {"slot": pa.array([r[0] for r in rows], pa.int32()), "links": pa.array([r[1] for r in rows], pa.binary())}
+    )
+
+
+def _distinct_links(table: pa.Table) -> pa.Table:
+    links = np.unique(_read_links(table["links"]), axis=0)
     return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 
 
