@@ -1,11 +1,11 @@
 """Byte-pair encoding as a finite-state transducer that is built while it runs.
 
-Reading a piece byte by byte, several ways to cut what has been read may still
-be open: each is a boundary after which the bytes begin a longer token. A state
-is the set of open ways, each with the tokens that would precede its boundary.
-As soon as all of them start with the same token, that token is final and is
-emitted, after a lookahead of no more than one token's length. Steps between
-states are worked out once and remembered.
+After each byte, what has been read ends in a token boundary, and earlier
+boundaries stay open as long as the bytes after them begin a longer token. A
+state is the last token that is final and the bytes since then; these determine
+all boundaries in between. Once every open boundary lies behind the same token,
+that token is final and is emitted, after a lookahead of no more than a few
+tokens' length. Steps between states are worked out once and remembered.
 
 A cut into tokens is the one that merging gives exactly if every two
 neighbouring tokens come out unchanged when their joined bytes are merged, so
@@ -17,7 +17,7 @@ from __future__ import annotations
 from mobiscope.llm.byte_pairs import merge
 
 START = 0
-MAX_STEPS = 500_000
+MAX_STEPS = 200_000
 
 
 class TokenTransducer:
@@ -31,10 +31,10 @@ class TokenTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = ((b"", b"", ()),)
-        self.states, self.numbers = [start], {start: START}
+        # A state is (last final token, bytes since, for each boundary in them where its token starts, open boundaries).
+        self.states = [(b"", b"", (-1,), (0,))]
+        self.numbers = {(b"", b""): START}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.endings: dict[int, tuple[int, ...]] = {}
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
@@ -49,32 +49,54 @@ class TokenTransducer:
             state, final = step
             if final:
                 out += final
-        if state not in self.endings:
-            self.endings[state] = next(
-                tuple(self.ranks[t] for t in tokens) for rest, _, tokens in self.states[state] if not rest
-            )
-        out += self.endings[state]
+        _, text, starts, _ = self.states[state]
+        out += self._tokens(text, starts, len(text))
         return out
 
+    def _tokens(self, text: bytes, starts: tuple[int, ...], stop: int) -> tuple[int, ...]:
+        """The ids of the tokens up to a boundary."""
+        ids = []
+        while stop:
+            ids.append(self.ranks[text[starts[stop] : stop]])
+            stop = starts[stop]
+        return tuple(ids[::-1])
+
     def _step(self, state: tuple, byte: bytes) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens that become final. A way is (bytes since its boundary, final token, open tokens)."""
-        ways, boundary = [], None
-        for way in state:
-            grown = way[0] + byte
-            if grown in self.prefixes:
-                ways.append((grown, way[1], way[2]))
-            if boundary is None and grown in self.ranks and self._stand_together(way[2][-1] if way[2] else way[1], grown):
-                boundary = (b"", way[1], (*way[2], grown))
-        ways.append(boundary)
-        final = []
-        while ways[0][2] and all(w[2] and w[2][0] == ways[0][2][0] for w in ways):
-            final.append(ways[0][2][0])
-            ways = [(rest, tokens[0], tokens[1:]) for rest, _, tokens in ways]
-        following = tuple(ways)
-        number = self.numbers.setdefault(following, len(self.states))
-        if number == len(self.states):
-            self.states.append(following)
-        return number, tuple(self.ranks[t] for t in final)
+        """The next state and the tokens that become final."""
+        last, text, starts, still_open = state
+        text += byte
+        size, start, ways = len(text), -1, []
+        for i in still_open:
+            rest = text[i:]
+            if start < 0 and rest in self.ranks and self._stand_together(text[starts[i] : i] if i else last, rest):
+                start = i
+            if rest in self.prefixes:
+                ways.append(i)
+        starts += (start,)
+        ways.append(size)
+        common, final = ways[0], ()
+        for i in ways[1:]:
+            common = self._shared(starts, common, i)
+        if common:
+            final = self._tokens(text, starts, common)
+            last, text = text[starts[common] : common], text[common:]
+            starts = (-1, *[s - common for s in starts[common + 1 :]])
+            ways = [i - common for i in ways]
+        number = self.numbers.get((last, text))
+        if number is None:
+            number = self.numbers[last, text] = len(self.states)
+            self.states.append((last, text, starts, tuple(ways)))
+        return number, final
+
+    @staticmethod
+    def _shared(starts: tuple[int, ...], a: int, b: int) -> int:
+        """The last boundary that the tokens up to ``a`` and up to ``b`` have in common."""
+        while a != b:
+            if a > b:
+                a = starts[a]
+            else:
+                b = starts[b]
+        return a
 
     def _stand_together(self, left: bytes, right: bytes) -> bool:
         """Whether merging the bytes of two tokens gives these two again; with no left token, the right one.
@@ -90,14 +112,18 @@ class TokenTransducer:
         if known is None:
             if len(self.neighbours) > MAX_STEPS:
                 self.neighbours.clear()
-            known = self.neighbours[key] = not any(
-                rank < left_end and rank <= right_end
-                for a, left_made, left_end in self._edge_parts(left, -1)
-                for b, right_made, right_end in self._edge_parts(right, 0)
-                if left_made < right_end and right_made < left_end and (rank := self.ranks.get(a + b)) is not None
-            )
+            known = self.neighbours[key] = self._face_without_merging(left, right)
         return known
 
+    def _face_without_merging(self, left: bytes, right: bytes) -> bool:
+        for a, left_made, left_end in self._edge_parts(left, -1):
+            for b, right_made, right_end in self._edge_parts(right, 0):
+                if left_made < right_end and right_made < left_end:
+                    rank = self.ranks.get(a + b)
+                    if rank is not None and rank < left_end and rank <= right_end:
+                        return False
+        return True
+
     def _edge_parts(self, token: bytes, side: int) -> list[tuple[bytes, float, float]]:
         """The parts that the last (-1) or first (0) byte of a token belongs to: (part, rank made, rank merged away)."""
         found = self.edges[side].get(token)
