@@ -93,7 +93,7 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 class Remembered(dict):
     """Results of ``compute`` by argument, forgotten all at once when there are ``limit`` of them."""
 
-    def __init__(self, compute: Callable, limit: int = 600_000):
+    def __init__(self, compute: Callable, limit: int = 400_000):
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):

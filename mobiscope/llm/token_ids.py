@@ -58,6 +58,27 @@ def decode_ids(docs: DataFrame, ranks: str, ids_col: str = "token_ids") -> DataF
     return docs.withColumn("decoded", F.arrow_udf(decode, "string")(F.col(ids_col)))
 
 
+def encode_and_decode(docs: DataFrame, ranks: str, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, the text that the ids give again, in one pass over the texts.
+
+    Use it to prove that nothing was lost. The columns are those of ``encode_texts`` and ``decode_ids``.
+    """
+    content = Path(ranks).read_bytes()
+
+    def both_ways(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, tokens = piece_ids(content), {i: t for t, i in read_ranks(content).items()}
+        for batch in texts:
+            for part in pieces(pa.record_batch([batch], ["text"])):
+                packed = [b"".join(map(known.__getitem__, PIECES.findall(t or ""))) for t in part["text"].to_pylist()]
+                decoded = ["".join(decode_stream(x, tokens)) for x in packed]
+                yield pa.StructArray.from_arrays(
+                    [pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["token_ids", "decoded"]
+                )
+
+    added = docs.withColumn("token_ids", F.arrow_udf(both_ways, "token_ids binary, decoded string")(F.col(text_col)))
+    return added.withColumns({"decoded": F.col("token_ids.decoded"), "token_ids": F.col("token_ids.token_ids")})
+
+
 @lru_cache(maxsize=2)
 def piece_ids(content: bytes) -> Remembered:
     """Packed ids by piece. A piece that the vocabulary holds whole is that token; the transducer cuts the others."""
@@ -68,7 +89,7 @@ def piece_ids(content: bytes) -> Remembered:
         data = piece.encode()
         return np.array([ranks[data]] if data in ranks else transducer.encode(data), "<u4").tobytes()
 
-    return Remembered(pack, limit=200_000)
+    return Remembered(pack, limit=150_000)
 
 
 def decode_stream(packed: bytes, tokens: dict[int, bytes]) -> Iterator[str]:
@@ -83,8 +104,7 @@ def decode_stream(packed: bytes, tokens: dict[int, bytes]) -> Iterator[str]:
 def document_token_ids(spark, tables_dir: str, ranks: str | None = None) -> DataFrame:
     """Per document: number of tokens, and hashes of the packed ids and of the text decoded from them."""
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode_texts(read(spark, tables_dir, "documents", "doc_id", "text"), ranks)
-    return decode_ids(encoded.select("doc_id", "token_ids"), ranks).select(
+    return encode_and_decode(read(spark, tables_dir, "documents", "doc_id", "text"), ranks).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

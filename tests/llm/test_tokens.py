@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from mobiscope.llm.byte_pairs import read_ranks
 from mobiscope.llm.token_counts import count_tokens
-from mobiscope.llm.token_ids import decode_ids, decode_stream, encode_texts
+from mobiscope.llm.token_ids import decode_ids, decode_stream, encode_and_decode, encode_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,6 +57,13 @@ def test_ids_match_library_and_decode_to_the_text(spark, smallest):
             assert row["decoded"] == (text or "")
 
 
+def test_both_ways_at_once_equals_encoding_and_decoding(spark):
+    docs = spark.createDataFrame(list(enumerate(odd_texts())), "doc_id long, text string")
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    apart = decode_ids(encode_texts(docs, ranks), ranks).orderBy("doc_id").collect()
+    assert encode_and_decode(docs, ranks).select(*docs.columns, "token_ids", "decoded").orderBy("doc_id").collect() == apart
+
+
 def test_broken_bytes_and_split_characters_decode():
     tokens = {0: "é".encode()[:1], 1: "é".encode()[1:], 2: b"x"}
     packed = np.array([0, 1, 2] * 5000 + [0], "<u4").tobytes()
