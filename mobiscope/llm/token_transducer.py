@@ -5,7 +5,9 @@ boundaries stay open as long as the bytes after them begin a longer token. A
 state is the last token that is final and the bytes since then; these determine
 all boundaries in between. Once every open boundary lies behind the same token,
 that token is final and is emitted, after a lookahead of no more than a few
-tokens' length. Steps between states are worked out once and remembered.
+tokens' length. The first ``MAX_STEPS`` steps between states are remembered;
+common beginnings soon run on these alone. A piece that leaves them is finished
+by the same rule without storing states, so memory stays bounded.
 
 A cut into tokens is the one that merging gives exactly if every two
 neighbouring tokens come out unchanged when their joined bytes are merged, so
@@ -17,20 +19,18 @@ from __future__ import annotations
 from mobiscope.llm.byte_pairs import merge
 
 START = 0
-MAX_STEPS = 200_000
+MAX_STEPS = 50_000
+MAX_NEIGHBOURS = 200_000
 
 
 class TokenTransducer:
-    """Encodes pieces by the ranks of a vocabulary. Its tables start anew when they hold ``MAX_STEPS`` steps."""
+    """Encodes pieces by the ranks of a vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
         self.neighbours: dict[tuple[bytes, bytes], bool] = {}
         self.edges: dict[int, dict[bytes, list]] = {0: {}, -1: {}}
-        self._forget()
-
-    def _forget(self) -> None:
         # A state is (last final token, bytes since, for each boundary in them where its token starts, open boundaries).
         self.states = [(b"", b"", (-1,), (0,))]
         self.numbers = {(b"", b""): START}
@@ -38,13 +38,13 @@ class TokenTransducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
-        if len(self.steps) > MAX_STEPS:
-            self._forget()
         state, out, steps = START, [], self.steps
-        for byte in piece:
+        for at, byte in enumerate(piece):
             key = state << 8 | byte
             step = steps.get(key)
             if step is None:
+                if len(steps) >= MAX_STEPS:
+                    return out + self._finish(self.states[state], piece[at:])
                 step = steps[key] = self._step(self.states[state], bytes((byte,)))
             state, final = step
             if final:
@@ -53,7 +53,7 @@ class TokenTransducer:
         out += self._tokens(text, starts, len(text))
         return out
 
-    def _tokens(self, text: bytes, starts: tuple[int, ...], stop: int) -> tuple[int, ...]:
+    def _tokens(self, text: bytes, starts, stop: int) -> tuple[int, ...]:
         """The ids of the tokens up to a boundary."""
         ids = []
         while stop:
@@ -61,19 +61,33 @@ class TokenTransducer:
             stop = starts[stop]
         return tuple(ids[::-1])
 
-    def _step(self, state: tuple, byte: bytes) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens that become final."""
-        last, text, starts, still_open = state
-        text += byte
-        size, start, ways = len(text), -1, []
+    def _advance(self, last: bytes, text: bytes, starts, still_open, stop: int) -> tuple[int, list[int]]:
+        """Where the token that ends at ``stop`` starts, and the boundaries open after it."""
+        start, ways = -1, []
         for i in still_open:
-            rest = text[i:]
+            rest = text[i:stop]
             if start < 0 and rest in self.ranks and self._stand_together(text[starts[i] : i] if i else last, rest):
                 start = i
             if rest in self.prefixes:
                 ways.append(i)
+        ways.append(stop)
+        return start, ways
+
+    def _finish(self, state: tuple, rest: bytes) -> list[int]:
+        """The ids from a state to the end of the piece."""
+        last, text, starts, ways = state
+        done, text, starts = len(text), text + rest, list(starts)
+        for stop in range(done + 1, len(text) + 1):
+            start, ways = self._advance(last, text, starts, ways, stop)
+            starts.append(start)
+        return list(self._tokens(text, starts, len(text)))
+
+    def _step(self, state: tuple, byte: bytes) -> tuple[int, tuple[int, ...]]:
+        """The next state and the tokens that become final."""
+        last, text, starts, still_open = state
+        text += byte
+        start, ways = self._advance(last, text, starts, still_open, len(text))
         starts += (start,)
-        ways.append(size)
         common, final = ways[0], ()
         for i in ways[1:]:
             common = self._shared(starts, common, i)
@@ -110,7 +124,7 @@ class TokenTransducer:
         key = (left, right)
         known = self.neighbours.get(key)
         if known is None:
-            if len(self.neighbours) > MAX_STEPS:
+            if len(self.neighbours) > MAX_NEIGHBOURS:
                 self.neighbours.clear()
             known = self.neighbours[key] = self._face_without_merging(left, right)
         return known
