@@ -6,8 +6,9 @@ is cut into fragments. Fragments serve twice:
 * **Candidates.** Two linked sets differ in at most ``D`` shingles, a bound
   that follows from their sizes. Cut into more than ``D`` fragments, they must
   agree on a whole fragment, so only documents with an equal fragment are
-  compared. A passage shared by many otherwise different documents hardly ever
-  fills a fragment alone, so it makes no candidates.
+  compared. Shingles found in many documents come last in the order and are
+  left out of these fragments, so a passage that many otherwise different
+  documents share makes no candidates.
 * **Overlaps.** The candidates' overlaps are counted fragment by fragment, and
   the partial counts are summed for each pair.
 
@@ -39,6 +40,8 @@ BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 1_000_000
 FRAGMENT_COLUMNS = 4096
 LEVEL_RATIO = 1.25
+# A shingle is common if this share of all documents has it; so there are at most 1000 times a document's shingles.
+COMMON_SHARE = 0.001
 
 
 def near_duplicate_groups(
@@ -56,8 +59,9 @@ def near_duplicate_groups(
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text")
     )
+    common = _common_shingles(texts, words)
     described = texts.mapInArrow(
-        partial(_describe, words=words, percent=percent),
+        partial(_describe, words=words, percent=percent, common=common),
         "key long, n_shingles long, digest binary, fragments binary",
     ).checkpoint()
     sets = described.select("key", "n_shingles", "digest").dropDuplicates(["key"])
@@ -103,6 +107,43 @@ def _shingles(piece: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray
     return text[new], value[new]
 
 
+def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of shingles that are common in the corpus.
+
+    Tasks report what is common among their own documents. Counts may miss
+    documents of tasks where a shingle is rare, which changes the order of
+    shingles but not which documents are found.
+    """
+    counted = (
+        texts.select("text")
+        .mapInArrow(partial(_count_common, words=words), "shingle long, n long")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= F.lit(COMMON_SHARE * texts.count()))
+        .where(F.col("n") > 2)
+    )
+    return np.sort(np.array([r["shingle"] for r in counted.select("shingle").collect()], np.int64).view(np.uint64))
+
+
+def _count_common(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    held, rows, size = [], 0, 0
+
+    def counted() -> pa.RecordBatch:
+        value, n = np.unique(np.concatenate(held), return_counts=True)
+        often = (n > 1) & (n >= COMMON_SHARE * rows)
+        return pa.record_batch([pa.array(value[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+
+    for batch in batches:
+        for piece in pieces(batch):
+            held.append(_shingles(piece, words)[1])
+            rows, size = rows + piece.num_rows, size + len(held[-1])
+            if size >= 2 * CHUNK_KEYS:
+                yield counted()
+                held, rows, size = [], 0, 0
+    if held:
+        yield counted()
+
+
 class _Levels:
     """Size classes of sets, with the number of differences a linked pair may have in each."""
 
@@ -119,7 +160,9 @@ class _Levels:
         return np.searchsorted(self.tops, sizes), np.searchsorted(self.tops, sizes * 100 // self.percent)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _describe(
+    batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Per text: size and digest of its shingle set, and the hashes by which it meets candidates."""
     for batch in batches:
         for piece in pieces(batch):
@@ -131,7 +174,7 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
             for k in (0, 1):
                 if len(filled):
                     digests[filled, k] = np.add.reduceat(mix(value + np.uint64(k)), first[filled])
-            owners, keys = _fragment_keys(text, value, sizes, _Levels(percent, int(sizes.max(initial=0))))
+            owners, keys = _fragment_keys(text, value, sizes, _Levels(percent, int(sizes.max(initial=0))), common)
             owners, keys = np.append(filled, owners), np.append(mix(digests[filled, 0]), keys)
             order = np.argsort(owners, kind="stable")
             cuts = np.searchsorted(owners[order], np.arange(piece.num_rows + 1))
@@ -147,14 +190,17 @@ def _describe(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> It
             )
 
 
-def _fragment_keys(text, value, sizes, levels: _Levels) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, hash) for each fragment of each set at each of its levels.
+def _fragment_keys(text, value, sizes, levels: _Levels, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, hash) for each fragment of each set at each of its levels, without common shingles.
 
     Linked sets agree on more fragments than both leave empty, except where a
     set leaves unusually many empty. Such sets also meet by their first
     shingles: of two sets with at most D differences, the first D + 1 of each
     have one in common.
     """
+    frequent = np.isin(value, common)
+    order = np.lexsort((value, frequent, text))
+    value, frequent = value[order], frequent[order]
     owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     low, high = levels.span(sizes)
     rank = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -167,14 +213,19 @@ def _fragment_keys(text, value, sizes, levels: _Levels) -> tuple[np.ndarray, np.
         if not chosen.any():
             continue
         own, values, at = text[chosen], value[chosen], level[text[chosen]]
-        fragment = ((values >> np.uint64(32)) * levels.fragments[at].astype(np.uint64)) >> np.uint64(32)
-        first = np.flatnonzero(np.append(True, (fragment[1:] != fragment[:-1]) | (own[1:] != own[:-1])))
-        place = (at[first].astype(np.uint64) << np.uint64(32)) + fragment[first]
-        owners.append(own[first])
-        keys.append(mix(np.add.reduceat(mix(values), first) + mix(place)))
-        empty = levels.fragments[level] - np.bincount(own[first], minlength=len(sizes))
+        leading = rank[chosen] <= levels.differences[at]
+        rare = ~frequent[chosen]
+        rare_own, rare_values, rare_at = own[rare], values[rare], at[rare]
+        fragment = ((rare_values >> np.uint64(32)) * levels.fragments[rare_at].astype(np.uint64)) >> np.uint64(32)
+        new = np.append(True, (fragment[1:] != fragment[:-1]) | (rare_own[1:] != rare_own[:-1]))[: len(fragment)]
+        first = np.flatnonzero(new)
+        if len(first):
+            place = (rare_at[first].astype(np.uint64) << np.uint64(32)) + fragment[first]
+            owners.append(rare_own[first])
+            keys.append(mix(np.add.reduceat(mix(rare_values), first) + mix(place)))
+        empty = levels.fragments[level] - np.bincount(rare_own[first], minlength=len(sizes))
         sparse = used & (empty >= levels.fragments[level] - levels.differences[level])
-        leading = sparse[own] & (rank[chosen] <= levels.differences[at])
+        leading &= sparse[own]
         owners.append(own[leading])
         keys.append(mix(values[leading] ^ mix(at[leading].astype(np.uint64))))
     return np.concatenate(owners), np.concatenate(keys)

@@ -89,7 +89,7 @@ def piece_ids(content: bytes) -> Remembered:
         data = piece.encode()
         return np.array([ranks[data]] if data in ranks else transducer.encode(data), "<u4").tobytes()
 
-    return Remembered(pack, limit=150_000)
+    return Remembered(pack, limit=100_000)
 
 
 def decode_stream(packed: bytes, tokens: dict[int, bytes]) -> Iterator[str]:

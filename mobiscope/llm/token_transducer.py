@@ -20,7 +20,7 @@ from mobiscope.llm.byte_pairs import merge
 
 START = 0
 MAX_STEPS = 50_000
-MAX_NEIGHBOURS = 200_000
+MAX_NEIGHBOURS = 100_000
 
 
 class TokenTransducer:

@@ -62,6 +62,13 @@ def test_groups_match_all_pairs(spark, monkeypatch, words, percent, block):
     assert found == expected(rows, words, percent)
 
 
+def test_passage_in_many_documents_is_common(spark):
+    rows = [(i, f"a b c d e f {i} x{i} y{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert len(near_duplicates._common_shingles(docs, 5)) == 2
+    assert {r["component_id"] for r in near_duplicate_groups(docs).collect()} == set(range(40))
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, key string, component long")
     assert near_duplicate_groups(docs).count() == 0
