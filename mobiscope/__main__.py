@@ -19,9 +19,9 @@ import sys
 
 from mobiscope.catalog import JOBS
 from mobiscope.plans.publish import publish_week
-from mobiscope.session import build_session, size_shuffles_for_input
+from mobiscope.session import build_session
 from mobiscope.schemas import SUBSCRIBER_LOCATION
-from mobiscope.sources.tables import read_layer, table_path
+from mobiscope.sources.tables import read_layer
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -42,6 +42,13 @@ def main(argv: list[str] | None = None) -> int:
     pub.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     pub.add_argument("--out", required=True, help="folder to publish the tables under")
     pub.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
+    for command in (run, pub):
+        command.add_argument(
+            "--shuffle-partitions",
+            type=int,
+            default=200,
+            help="partitions of each shuffle, about one per 128 MB of pings; small ones are merged at run time",
+        )
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -49,8 +56,7 @@ def main(argv: list[str] | None = None) -> int:
             doc = (JOBS[name].__doc__ or "").strip().splitlines()
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
-    spark = build_session(args.master)
-    size_shuffles_for_input(spark, table_path(args.tables, "pings"))
+    spark = build_session(args.master, **{"spark.sql.shuffle.partitions": str(args.shuffle_partitions)})
     if args.command == "publish":
         for name, path in publish_week(spark, args.tables, args.out).items():
             print(f"{name:22s} {path}")

@@ -96,10 +96,11 @@ def standard_distance(typed: DataFrame) -> DataFrame:
     cy = F.when(positive, F.col("tot_wy") / F.col("tot_w")).when(F.col("tot_n") > 0, F.col("tot_y") / F.col("tot_n"))
     centred = with_totals.withColumn("cx", cx).withColumn("cy", cy)
     dev_last = (F.col("last_x") - F.col("cx")) ** 2 + (F.col("last_y") - F.col("cy")) ** 2
-    # Unweighted case: sum over located pings of the second of |p - c|^2, from
-    # the second's sums, where n_loc is almost always 1 or 2.
-    dev_all = F.col("sxx") - 2 * F.col("cx") * F.col("sx") + F.col("n_loc") * F.col("cx") ** 2
-    dev_all = dev_all + F.col("syy") - 2 * F.col("cy") * F.col("sy") + F.col("n_loc") * F.col("cy") ** 2
+    # Unweighted case: a second's spread around its own mean, plus that mean's
+    # distance from the centre. No large squares are subtracted.
+    own_x, own_y = F.col("sx") / F.col("n_loc"), F.col("sy") / F.col("n_loc")
+    off_centre = (own_x - F.col("cx")) ** 2 + (own_y - F.col("cy")) ** 2
+    dev_all = F.col("n_loc") * (F.col("var_x") + F.col("var_y") + off_centre)
     term = F.when(positive, F.when(F.col("last_loc"), F.col("gap") * dev_last).otherwise(0.0)).otherwise(
         F.when(F.col("n_loc") > 0, dev_all).otherwise(0.0)
     )

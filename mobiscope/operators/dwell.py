@@ -29,8 +29,8 @@ def second_profile(typed: DataFrame) -> DataFrame:
     """One row per subscriber-hour-second, with what the centre and dwell need.
 
     Columns: ``subscriber_id, hour_start, local_date, hour, sec, n`` (rows),
-    ``n_loc`` (rows with x and y), ``sx, sy, sxx, syy`` (coordinate and
-    squared-coordinate sums over located rows), ``last_loc, last_x, last_y``
+    ``n_loc`` (rows with x and y), ``sx, sy, var_x, var_y`` (coordinate
+    sums and variances over located rows), ``last_loc, last_x, last_y``
     (the second's last ping, by ``ping_id``) and ``gap`` (its dwell).
     """
     located = F.col("x").isNotNull() & F.col("y").isNotNull()
@@ -42,8 +42,8 @@ def second_profile(typed: DataFrame) -> DataFrame:
         F.count(F.when(located, 1)).alias("n_loc"),
         F.sum(F.when(located, F.col("x"))).alias("sx"),
         F.sum(F.when(located, F.col("y"))).alias("sy"),
-        F.sum(F.when(located, F.col("x") * F.col("x"))).alias("sxx"),
-        F.sum(F.when(located, F.col("y") * F.col("y"))).alias("syy"),
+        F.var_pop(F.when(located, F.col("x"))).alias("var_x"),
+        F.var_pop(F.when(located, F.col("y"))).alias("var_y"),
         F.max_by("x", "ping_id").alias("last_x"),
         F.max_by("y", "ping_id").alias("last_y"),
     )
@@ -56,8 +56,8 @@ def second_profile(typed: DataFrame) -> DataFrame:
         "n_loc",
         "sx",
         "sy",
-        "sxx",
-        "syy",
+        "var_x",
+        "var_y",
         (F.col("last_x").isNotNull() & F.col("last_y").isNotNull()).alias("last_loc"),
         "last_x",
         "last_y",

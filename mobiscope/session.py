@@ -40,21 +40,3 @@ def build_session(master: str | None = None, app_name: str = "mobiscope", **conf
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def size_shuffles_for_input(spark: SparkSession, input_path: str, bytes_per_partition: int = 64 * 1024 * 1024) -> int:
-    """Set the initial shuffle partition count from the size of the main input on storage.
-
-    Adaptive execution then coalesces small partitions, so starting high is
-    cheap, while starting too low would give multi-gigabyte partitions that
-    spill. Returns the count set (never below the session's current value).
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(input_path)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    size = fs.getContentSummary(path).getLength()
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(current, -(-size // bytes_per_partition))
-    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(wanted))
-    return wanted

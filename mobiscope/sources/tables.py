@@ -28,11 +28,6 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str, row_key: bool = False) -> DataFrame:
     """Read one input table with its declared schema.
 
-    The ping table is the only large input and its rows get CPU-heavy
-    parsing, so it is spread over the session's parallelism when its scan
-    yields fewer partitions (e.g. one file with a single row group); a large
-    input already has far more partitions than cores and is left as it is.
-
     With ``row_key`` a column ``row_key`` identifies each stored row by a
     hash of its file and position in the file. Unlike a generated id it is
     the same however often and wherever the scan is recomputed, so it can be
@@ -41,16 +36,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str, row_key: bool = Fa
     df = spark.read.schema(schemas.INPUTS[name]).parquet(table_path(base_dir, name))
     if row_key:
         df = df.withColumn("row_key", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    if name == "pings":
-        df = spread(df)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions than that."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
     return df
 
 

@@ -77,17 +77,27 @@ def test_zone_matches_do_not_depend_on_bin_size(spark, odd, bin_size):
     assert normalise(points_in_polygons(pings, zones, bin_size=bin_size).collect()) == base
 
 
-def test_shuffle_sizing_never_lowers_the_setting(spark, sf001):
-    import os
-
-    from mobiscope.session import size_shuffles_for_input
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        got = size_shuffles_for_input(spark, os.path.join(sf001, "pings.parquet"), bytes_per_partition=64 * 1024)
-        size = os.path.getsize(os.path.join(sf001, "pings.parquet"))
-        assert got == max(int(before), -(-size // (64 * 1024)))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == str(got)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+def test_standard_distance_is_exact_at_large_coordinates(spark):
+    from pyspark.sql import functions as F
+
+    from mobiscope.operators.centre import standard_distance
+
+    spots = {"copies": [(690000.1, 9310000.3)] * 5, "spread": [(690000.1, 9310000.3), (690003.1, 9310004.3)]}
+    rows = [(i, who, "2026-03-02 08:00:00", x, y) for who, at in spots.items() for i, (x, y) in enumerate(at)]
+    pings = spark.createDataFrame(rows, "ping_id long, subscriber_id string, at string, x double, y double")
+    typed = pings.withColumn("event_time", F.to_timestamp_ntz("at")).withColumn(
+        "hour_start", F.date_trunc("hour", "event_time").cast("timestamp_ntz")
+    )
+    typed = typed.withColumn("sec", F.second("event_time"))
+    found = {r["subscriber_id"]: r["standard_distance"] for r in standard_distance(typed).collect()}
+    assert abs(found["copies"]) < 1e-6
+    assert abs(found["spread"] - 2.5) < 1e-6
+
+
+def test_equal_demand_values_have_no_significant_cluster(spark):
+    from mobiscope.plans.clusters import local_morans_i
+
+    pairs = spark.createDataFrame([(1, 2), (2, 1)], "grid_id long, nb long")
+    for values in ([(1, 0.5), (2, 0.5)], [(1, 0.2), (2, 0.9)], [(1, 0.5), (2, 0.5), (3, 0.5)]):
+        result = local_morans_i(spark.createDataFrame(values, "grid_id long, value double"), pairs).collect()
+        assert {r["cluster"] for r in result} == {"Insignificant"}
