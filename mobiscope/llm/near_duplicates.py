@@ -35,7 +35,7 @@ from mobiscope.llm.wordhash import mix, pieces, split_words, window_hashes
 from mobiscope.operators.components import connected_components
 from mobiscope.sources.tables import shared_dir
 
-CHUNK_KEYS = 2_000_000
+CHUNK_KEYS = 1_000_000
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 1_000_000
 FRAGMENT_COLUMNS = 4096
