@@ -68,6 +68,6 @@ def test_personal_data_by_format_and_by_context(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     spans = {r[0]: [tuple(s) for s in r[1]] for r in find_personal_data(docs).collect()}
     assert spans[50] == [("id", 20, 31)] and spans[51] == []
-    assert spans[52] == [("email", 0, 5), ("email", 7, 15), ("ip", 16, 23), ("card", 26, 45)] or spans[52][0][0] == "email"
+    assert spans[52] == [("email", 0, 5), ("email", 6, 15), ("ip", 16, 23), ("card", 26, 45)]
     masked = {r["doc_id"]: r["text"] for r in mask_personal_data(docs).collect()}
     assert masked[50] == "ask customer number [id] today" and masked[0] == "Write to customer number [phone] now"
