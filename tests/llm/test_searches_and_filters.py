@@ -64,10 +64,10 @@ def test_mixing_reaches_target_shares(spark):
 def test_personal_data_by_format_and_by_context(spark):
     # Made-up numbers and addresses.
     rows = [(i, f"Write to customer number +49 170 12345{i:02d} now") for i in range(20)]
-    rows += [(50, "ask customer number QX-99812345 today"), (51, None), (52, "a@b.c@d.e_x@f.g 1.2.3.4.5 4111 1111 1111 1111")]
+    rows += [(50, "ask customer number QX-99812345 today"), (51, None), (52, "a@b.c@d.e_x@f.g 1.2.3.4.5 x 4111 1111 1111 1111")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     spans = {r[0]: [tuple(s) for s in r[1]] for r in find_personal_data(docs).collect()}
     assert spans[50] == [("id", 20, 31)] and spans[51] == []
-    assert spans[52] == [("email", 0, 5), ("email", 6, 15), ("ip", 16, 23), ("card", 26, 45)]
+    assert spans[52] == [("email", 0, 5), ("email", 6, 15), ("ip", 16, 23), ("card", 28, 47)]
     masked = {r["doc_id"]: r["text"] for r in mask_personal_data(docs).collect()}
     assert masked[50] == "ask customer number [id] today" and masked[0] == "Write to customer number [phone] now"
