@@ -91,13 +91,17 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class Remembered(dict):
-    """Results of ``compute`` by argument, forgotten all at once when there are ``limit`` of them."""
+    """Results of ``compute`` by argument, at most ``limit`` of them; those not used for longest are forgotten."""
 
     def __init__(self, compute: Callable, limit: int = 400_000):
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.compute(key)
+        self[key] = value
         return value

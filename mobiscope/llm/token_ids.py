@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import codecs
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -87,9 +88,10 @@ def piece_ids(content: bytes) -> Remembered:
 
     def pack(piece: str) -> bytes:
         data = piece.encode()
-        return np.array([ranks[data]] if data in ranks else transducer.encode(data), "<u4").tobytes()
+        ids = [ranks[data]] if data in ranks else transducer.encode(data)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    return Remembered(pack, limit=100_000)
+    return Remembered(pack, limit=250_000)
 
 
 def decode_stream(packed: bytes, tokens: dict[int, bytes]) -> Iterator[str]:

@@ -7,7 +7,7 @@ all boundaries in between. Once every open boundary lies behind the same token,
 that token is final and is emitted, after a lookahead of no more than a few
 tokens' length. The first ``MAX_STEPS`` steps between states are remembered;
 common beginnings soon run on these alone. A piece that leaves them is finished
-by the same rule without storing states, so memory stays bounded.
+from its last final token on by trying long tokens first, so memory stays bounded.
 
 A cut into tokens is the one that merging gives exactly if every two
 neighbouring tokens come out unchanged when their joined bytes are merged, so
@@ -16,7 +16,7 @@ a new boundary needs a check against the token before it alone.
 
 from __future__ import annotations
 
-from mobiscope.llm.byte_pairs import merge
+from mobiscope.llm.byte_pairs import Remembered, merge
 
 START = 0
 MAX_STEPS = 50_000
@@ -29,7 +29,10 @@ class TokenTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
+        self.longest: dict[bytes, int] = {}
+        for token in ranks:
+            self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 0))
+        self.stand_together = Remembered(self._stand_together, MAX_NEIGHBOURS)
         self.edges: dict[int, dict[bytes, list]] = {0: {}, -1: {}}
         # A state is (last final token, bytes since, for each boundary in them where its token starts, open boundaries).
         self.states = [(b"", b"", (-1,), (0,))]
@@ -44,7 +47,8 @@ class TokenTransducer:
             step = steps.get(key)
             if step is None:
                 if len(steps) >= MAX_STEPS:
-                    return out + self._finish(self.states[state], piece[at:])
+                    last, text, _, _ = self.states[state]
+                    return out + self._finish(last, text + piece[at:])
                 step = steps[key] = self._step(self.states[state], bytes((byte,)))
             state, final = step
             if final:
@@ -66,21 +70,37 @@ class TokenTransducer:
         start, ways = -1, []
         for i in still_open:
             rest = text[i:stop]
-            if start < 0 and rest in self.ranks and self._stand_together(text[starts[i] : i] if i else last, rest):
+            if start < 0 and rest in self.ranks and self.stand_together[text[starts[i] : i] if i else last, rest]:
                 start = i
             if rest in self.prefixes:
                 ways.append(i)
         ways.append(stop)
         return start, ways
 
-    def _finish(self, state: tuple, rest: bytes) -> list[int]:
-        """The ids from a state to the end of the piece."""
-        last, text, starts, ways = state
-        done, text, starts = len(text), text + rest, list(starts)
-        for stop in range(done + 1, len(text) + 1):
-            start, ways = self._advance(last, text, starts, ways, stop)
-            starts.append(start)
-        return list(self._tokens(text, starts, len(text)))
+    def _finish(self, last: bytes, text: bytes) -> list[int]:
+        """The ids of ``text`` up to the end of the piece, after the final token ``last``.
+
+        Only one cut into tokens has neighbours that stand together, for the
+        whole and for each beginning. So a place that leads nowhere is left for
+        good, and every place is tried once at most.
+        """
+        ranks, longest, stand_together = self.ranks, self.longest, self.stand_together
+        before, tokens, dead, at, end = last, [], set(), 0, len(text)
+        length = longest.get(text[:2], 1)
+        while at < end:
+            for stop in range(min(at + length, end), at, -1):
+                token = text[at:stop]
+                if token in ranks and stop not in dead and stand_together[last, token]:
+                    tokens.append(token)
+                    last, at = token, stop
+                    length = longest.get(text[at : at + 2], 1)
+                    break
+            else:
+                dead.add(at)
+                length = len(tokens[-1]) - 1
+                at -= len(tokens.pop())
+                last = tokens[-1] if tokens else before
+        return [ranks[t] for t in tokens]
 
     def _step(self, state: tuple, byte: bytes) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens that become final."""
@@ -112,24 +132,16 @@ class TokenTransducer:
                 b = starts[b]
         return a
 
-    def _stand_together(self, left: bytes, right: bytes) -> bool:
+    def _stand_together(self, pair: tuple[bytes, bytes]) -> bool:
         """Whether merging the bytes of two tokens gives these two again; with no left token, the right one.
 
         A part at the touching ends of the tokens lasts until the merge that
         makes its parent. Two parts that face each other would merge across the
         boundary if their own merge ranks before both of those.
         """
+        left, right = pair
         if not left:
             return True
-        key = (left, right)
-        known = self.neighbours.get(key)
-        if known is None:
-            if len(self.neighbours) > MAX_NEIGHBOURS:
-                self.neighbours.clear()
-            known = self.neighbours[key] = self._face_without_merging(left, right)
-        return known
-
-    def _face_without_merging(self, left: bytes, right: bytes) -> bool:
         for a, left_made, left_end in self._edge_parts(left, -1):
             for b, right_made, right_end in self._edge_parts(right, 0):
                 if left_made < right_end and right_made < left_end:
