@@ -38,6 +38,9 @@ JOBS = {
     "operator_signal_gap": signal.operator_signal_gap,
     "best_operator_per_cell": signal.best_operator_per_cell,
     "cells_missing_signal": signal.cells_missing_signal,
+    "blank_spot_trend": signal.blank_spot_trend,
+    "weighted_mean_center": presence.regency_presence_centres,
+    "zone_dwell_weighted_presence": presence.zone_dwell_weighted_presence,
     "coverage_latest": signal.coverage_latest,
     "coverage_category_pivot": signal.coverage_category_pivot,
     "cluster_category_crosstab": signal.cluster_category_crosstab,

@@ -7,6 +7,8 @@ the grouping share one exchange (both are keyed by subscriber-hour).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,45 @@ def mean_center(typed: DataFrame, on_zero_weight: str = "mean") -> DataFrame:
     )
 
 
+def weighted_mean_center(
+    points: DataFrame, group_by: Sequence[str] = (), weight: str | None = None, x: str = "x", y: str = "y"
+) -> DataFrame:
+    """The weighted mean centre of any points, per group or, without ``group_by``, of all.
+
+    Without ``weight`` every point weighs 1. Points with a null or NaN
+    coordinate, or a null, NaN or negative weight, are ignored; a group whose
+    weights are all 0 gets its plain mean. Returns ``group_by``, ``x, y,
+    points, total_weight`` for each group with a point.
+    """
+    given = points.select(
+        *group_by,
+        F.col(x).cast("double").alias("_x"),
+        F.col(y).cast("double").alias("_y"),
+        (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"),
+    )
+    usable = (F.col("_w") >= 0) & ~F.isnan("_w")
+    for c in ("_x", "_y"):
+        usable = usable & F.col(c).isNotNull() & ~F.isnan(c)
+    sums = (
+        given.where(usable)
+        .groupBy(*group_by)
+        .agg(
+            F.count(F.lit(1)).alias("points"),
+            F.sum("_w").alias("total_weight"),
+            *[F.sum(F.col("_w") * F.col(c)).alias(f"_w{c}") for c in ("_x", "_y")],
+            *[F.avg(c).alias(f"_mean{c}") for c in ("_x", "_y")],
+        )
+        .where(F.col("points") > 0)
+    )
+    centre = [
+        F.when(F.col("total_weight") > 0, F.col(f"_w_{c}") / F.col("total_weight"))
+        .otherwise(F.col(f"_mean_{c}"))
+        .alias(c)
+        for c in ("x", "y")
+    ]
+    return sums.select(*group_by, *centre, "points", "total_weight")
+
+
 def standard_distance(typed: DataFrame) -> DataFrame:
     """Dwell-weighted standard distance of each subscriber-hour's pings around its centre.
 

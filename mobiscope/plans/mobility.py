@@ -313,8 +313,9 @@ def run_subscriber_location_for_date(
 
     All valid pings of ``run_date`` count, wherever they sit in the ping table
     (late arrivals included); the date filter is applied before the dwell
-    work, so only that date's pings are shuffled. Other dates of the table are
-    untouched (dynamic partition overwrite) and running twice leaves one copy.
+    work, so only that date's pings are shuffled. Only the date's own partition
+    folder is overwritten: other dates stay, running twice leaves one copy, and
+    a date without valid pings ends up empty.
     Without ``run_date`` the latest local date holding valid pings is used.
     Returns the rows written for the date.
     """
@@ -332,6 +333,6 @@ def run_subscriber_location_for_date(
     raw = tables.read_table(spark, tables_dir, "pings").where(F.col("date_time").contains(run_date))
     rows = subscriber_location(validate.typed_pings(raw).where(F.col("local_date") == day))
     location_path = f"{out_dir}/subscriber_location"
-    tables.write_layer(rows, location_path, partition_by=["local_date"], replace_partitions=True)
+    tables.write_layer(rows.drop("local_date"), f"{location_path}/local_date={run_date}")
     written = tables.read_layer(spark, location_path, schemas.SUBSCRIBER_LOCATION)
     return written.where(F.col("local_date") == day).select(*LOCATION_COLUMNS)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from mobiscope.config import BANDS
 from mobiscope.functions import bands as bandfn
+from mobiscope.functions import geometry as geo
 from mobiscope.functions import scoring
+from mobiscope.operators.centre import weighted_mean_center
 from mobiscope.operators.ranking import top_k_per_group
 from mobiscope.operators.spatial_join import nearest_polygon, points_in_polygons
 from mobiscope.plans import mobility as mob
@@ -28,6 +30,56 @@ def zones_missing_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def zone_dwell_weighted_presence(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
+    """Presence per zone, date and band by dwell seconds, beside the plain count of subscriber-hours.
+
+    Both are ranked within each zone-day in ascending order; ties share a rank.
+    """
+    sums = (
+        mob.located_zone_matches(spark, tables_dir, locations)
+        .groupBy("grid_id", "local_date", bandfn.band_of_hour(F.col("hour"))["hour_class"].alias("hour_class"))
+        .agg(
+            F.count(F.lit(1)).alias("device_hours"),
+            F.coalesce(F.sum("total_dwell"), F.lit(0)).cast("long").alias("dwell_seconds"),
+        )
+    )
+    zone_day = Window.partitionBy("grid_id", "local_date")
+    return sums.select(
+        "grid_id",
+        "local_date",
+        "hour_class",
+        "device_hours",
+        F.rank().over(zone_day.orderBy("device_hours")).cast("int").alias("relative_value"),
+        "dwell_seconds",
+        F.rank().over(zone_day.orderBy("dwell_seconds")).cast("int").alias("dwell_relative_value"),
+        (F.col("dwell_seconds") / F.col("device_hours")).alias("mean_dwell"),
+    )
+
+
+def regency_presence_centres(
+    spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
+) -> DataFrame:
+    """The presence-weighted centre of each regency and time-of-day band.
+
+    Each zone's subscriber-hours weigh at the zone's centroid. A zone counts
+    once for every regency that its demand rows name.
+    """
+    centroid = geo.region_area_centroid(F.col("geometry"))
+    zones = (
+        tables.read_table(spark, tables_dir, "zones")
+        .select("grid_id", centroid["cx"].alias("x"), centroid["cy"].alias("y"))
+        .where(F.col("x").isNotNull())
+        .groupBy("grid_id")
+        .agg(F.min(F.struct("x", "y")).alias("centroid"))
+        .select("grid_id", "centroid.*")
+    )
+    regencies = tables.read_table(spark, tables_dir, "demand_grid").select("grid_id", "admin_2").distinct()
+    placed = mob.run_subscriber_mobility(spark, tables_dir, locations).join(zones, "grid_id").join(regencies, "grid_id")
+    return weighted_mean_center(placed, ["admin_2", "hour_class"], "device_hours")
+
+
 def outside_locations(
     spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
 ) -> DataFrame:

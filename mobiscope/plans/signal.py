@@ -6,10 +6,10 @@ or the raw signal layers; each report is one declarative plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mobiscope.config import DEFAULT_BIN_SIZE, HOME_OPERATOR
+from mobiscope.config import DEFAULT_BIN_SIZE, DEMAND_CLUSTERS, HOME_OPERATOR, WEAK_SIGNAL_CATEGORY
 from mobiscope.functions import geometry as geo
 from mobiscope.operators.components import connected_components
 from mobiscope.operators.ranking import top_k_per_group
@@ -111,50 +111,78 @@ def latest_measurements(weighted: DataFrame) -> DataFrame:
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` (latest rows per key) into ``current``: the higher ``feature_id`` wins.
+    """Upsert ``updates`` (latest rows per key) into ``current``.
 
-    The same update applied twice leaves the table unchanged: an equal
-    ``feature_id`` is the same measurement and does not count as superseded.
+    A key's row is replaced as a whole, with its count of superseded rows,
+    unless the current one has a higher ``feature_id``. The same update applied
+    twice therefore leaves the table unchanged.
     """
     if current is None:
         return updates
     keys = ["grid_id", "operator", "source"]
-    both = current.unionByName(updates)
+    values = [c for c in updates.columns if c not in keys]
+    both = current.withColumn("is_update", F.lit(False)).unionByName(updates.withColumn("is_update", F.lit(True)))
     return (
         both.groupBy(*keys)
-        .agg(
-            F.max(F.struct("feature_id", "weighted_dbm", "weighted_category", "weighted_label")).alias("k"),
-            F.count_distinct("feature_id").alias("_ids"),
-            F.sum("superseded").alias("_sup"),
-            F.max("superseded").alias("_maxsup"),
-        )
-        .select(
-            *keys,
-            F.col("k.feature_id").alias("feature_id"),
-            F.col("k.weighted_dbm").alias("weighted_dbm"),
-            F.col("k.weighted_category").alias("weighted_category"),
-            F.col("k.weighted_label").alias("weighted_label"),
-            F.when(F.col("_ids") > 1, F.col("_sup") + F.col("_ids") - 1)
-            .otherwise(F.col("_maxsup"))
-            .cast("long")
-            .alias("superseded"),
-        )
+        .agg(F.max_by(F.struct(*values), F.struct("feature_id", "is_update")).alias("kept"))
+        .select(*keys, "kept.*")
     )
 
 
 def coverage_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the latest measurements into the current coverage table and publish it.
 
-    The merged rows are checkpointed to the shared folder before the table is
-    replaced, since Spark cannot overwrite a table it is still reading.
+    Each merge writes the next numbered version of the table and starts from
+    the newest complete one, so a merge that is stopped loses nothing. Older
+    versions stay until whoever runs the job expires them.
     """
     out_dir = out_dir or tables.output_dir(spark, "coverage_latest", tables_dir)
-    path = f"{out_dir}/current"
     updates = latest_measurements(tables.read_table(spark, tables_dir, "signal_weighted"))
-    current = spark.read.parquet(path) if tables.exists(spark, f"{path}/_SUCCESS") else None
-    merged = merge_latest(current, updates).checkpoint()
-    tables.write_layer(merged, path)
-    return spark.read.parquet(path)
+    newest = tables.newest_version(spark, out_dir)
+    current = tables.read_layer(spark, f"{out_dir}/version-{newest}", updates.schema) if newest else None
+    path = f"{out_dir}/version-{newest + 1}"
+    tables.write_layer(merge_latest(current, updates), path)
+    return tables.read_layer(spark, path, updates.schema)
+
+
+def blank_spot_changes(history: DataFrame, demand: DataFrame) -> DataFrame:
+    """Per cell, operator and publication: whether it is a blank spot, what changed, and since when.
+
+    A publication without the cell is skipped: changes refer to the latest
+    earlier one that has it. Cells without a demand row drop out.
+    """
+    in_demand = F.coalesce(F.col("demand_cluster").isin(*DEMAND_CLUSTERS), F.lit(False))
+    cells = demand.groupBy("grid_id").agg(F.bool_or(in_demand).alias("in_demand"))
+    weak = F.coalesce(F.col("signal_category") == WEAK_SIGNAL_CATEGORY, F.lit(False))
+    status = (
+        history.join(cells, "grid_id")
+        .groupBy("grid_id", "operator", "published_on")
+        .agg(F.bool_or(weak & F.col("in_demand")).alias("is_blank"))
+    )
+    in_time = Window.partitionBy("grid_id", "operator").orderBy("published_on")
+    blank, was_blank = F.col("is_blank"), F.lag("is_blank").over(in_time)
+    began = F.when(blank & ~F.coalesce("was_blank", F.lit(False)), F.col("published_on"))
+    return status.withColumns({"was_blank": was_blank, "previous_on": F.lag("published_on").over(in_time)}).select(
+        "grid_id",
+        "operator",
+        "published_on",
+        "is_blank",
+        "previous_on",
+        F.when(F.col("was_blank").isNull(), "first")
+        .when(blank & ~F.col("was_blank"), "new")
+        .when(~blank & F.col("was_blank"), "fixed")
+        .when(blank, "still_blank")
+        .otherwise("still_clear")
+        .alias("change"),
+        F.when(blank, F.last(began, ignorenulls=True).over(in_time)).alias("blank_since"),
+    )
+
+
+def blank_spot_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank-spot status of each cell and operator across coverage publications, to see which were fixed."""
+    return blank_spot_changes(
+        tables.read_table(spark, tables_dir, "coverage_history"), tables.read_table(spark, tables_dir, "demand_grid")
+    )
 
 
 def coverage_category_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,7 +113,21 @@ SUBSCRIBER_LOCATION = T.StructType(
 )
 
 # Input tables by name.
+COVERAGE_HISTORY = T.StructType(
+    [
+        T.StructField("row_id", T.LongType()),
+        T.StructField("published_on", T.DateType()),
+        T.StructField("grid_id", T.LongType()),
+        T.StructField("operator", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("sample_count", T.LongType()),
+        T.StructField("signal_dbm", T.DoubleType()),
+        T.StructField("signal_category", T.StringType()),
+    ]
+)
+
 INPUTS = {
+    "coverage_history": COVERAGE_HISTORY,
     "pings": PINGS,
     "zones": ZONES,
     "demand_grid": DEMAND_GRID,

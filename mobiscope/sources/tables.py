@@ -109,6 +109,12 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/mobiscope/v{LAYOUT_VERSION}/{job}/{token}"
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The highest number of a completely written folder ``version-<number>`` in ``path``; 0 without one."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(f.getPath().getParent().getName().split("-")[1]) for f in found or []), default=0)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system."""

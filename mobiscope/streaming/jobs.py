@@ -26,6 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mobiscope import schemas
 from mobiscope.config import ON_TIME_ALLOWANCE_HOURS, UTC_OFFSET_HOURS
@@ -66,6 +67,14 @@ def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None
     tables.write_layer(df, path, partition_by=partition_by, replace_partitions=True)
 
 
+def _read_written(spark: SparkSession, path: str, columns: T.StructType, *keys: str) -> DataFrame:
+    """What the batches wrote so far: ``columns`` and the whole-number partition ``keys``; maybe no rows yet."""
+    schema = T.StructType([*columns, *[T.StructField(k, T.LongType()) for k in keys]])
+    if not tables.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return tables.read_layer(spark, path, schema)
+
+
 def _run(query_builder, checkpoint: str) -> None:
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -105,23 +114,20 @@ def ping_ingest_stream(
             validate.rejected_pings(raw).withColumn("batch", F.lit(batch_id)), quarantine_path, ["batch"]
         )
         fresh = ingest_plan.ingest(batch)
-        if tables.exists(spark, typed_path):
-            # A batch spans a few local dates (arrivals lag by hours, not
-            # weeks); naming them lets the lookup read only those partitions.
-            dates = [r[0] for r in fresh.select("local_date").distinct().collect()]
-            seen = (
-                spark.read.parquet(typed_path)
-                .where((F.col("batch") < batch_id) & F.col("local_date").isin(dates))
-                .select("ping_id", "local_date")
-            )
-            fresh = fresh.join(seen, ["ping_id", "local_date"], "left_anti")
+        # A batch spans a few local dates (arrivals lag by hours, not
+        # weeks); naming them lets the lookup read only those partitions.
+        dates = [r[0] for r in fresh.select("local_date").distinct().collect()]
+        seen = (
+            _read_written(spark, typed_path, schemas.TYPED_PINGS, "batch")
+            .where((F.col("batch") < batch_id) & F.col("local_date").isin(dates))
+            .select("ping_id", "local_date")
+        )
+        fresh = fresh.join(seen, ["ping_id", "local_date"], "left_anti")
         _write_partitions(fresh.withColumn("batch", F.lit(batch_id)), typed_path, ["local_date", "batch"])
 
     stream = read_ping_stream(spark, tables_dir, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(process), f"{out_dir}/_checkpoint")
-    if not tables.exists(spark, typed_path):
-        return spark.createDataFrame([], schemas.TYPED_PINGS)
-    return spark.read.parquet(typed_path).select(*ingest_plan.TYPED_COLUMNS)
+    return _read_written(spark, typed_path, schemas.TYPED_PINGS, "batch").select(*ingest_plan.TYPED_COLUMNS)
 
 
 # ---------------------------------------------------------------- closed-hour emitter
@@ -150,9 +156,15 @@ def _hourly_stream(
     # Seconds at which an hour's rows become late, written on the partition
     # column so that reading the closing hours prunes staged partitions.
     key_close = F.col("hour_key") * 3600 - UTC_OFFSET_HOURS * 3600 + 3600 + ON_TIME_ALLOWANCE_HOURS * 3600
+    # The layouts of what batches write, so that tables without rows can be read as well.
+    no_pings = validate.typed_pings(spark.createDataFrame([], schemas.PINGS))
+    typed_columns, result_columns = no_pings.schema, compute(no_pings).schema
+
+    def read_progress() -> DataFrame:
+        return _read_written(spark, progress_path, _arrivals(no_pings).schema, "batch")
 
     def emit(hour_filter: F.Column, up_to_batch: int | None) -> None:
-        staged = spark.read.parquet(staged_path)
+        staged = _read_written(spark, staged_path, typed_columns, "hour_key", "batch")
         if up_to_batch is not None:
             staged = staged.where(F.col("batch") <= up_to_batch)
         rows = staged.where(hour_filter).drop("batch", "hour_key")
@@ -173,15 +185,11 @@ def _hourly_stream(
             staged_path,
             ["hour_key", "batch"],
         )
-        arrived = typed.agg(
-            F.max(timeparse.instant_seconds(F.col("received_at"))).alias("arrived"),
-            F.count(F.when(~on_time(typed), 1)).alias("late_rows"),
-        )
-        _write_partitions(arrived.withColumn("batch", F.lit(batch_id)), progress_path, ["batch"])
-        progress = spark.read.parquet(progress_path)
+        _write_partitions(_arrivals(typed).withColumn("batch", F.lit(batch_id)), progress_path, ["batch"])
+        progress = read_progress()
         now = progress.where(F.col("batch") <= batch_id).agg(F.max("arrived")).first()[0]
         before = progress.where(F.col("batch") < batch_id).agg(F.max("arrived")).first()[0]
-        if now is None or not tables.exists(spark, staged_path):
+        if now is None:
             return
         closing = key_close < F.lit(now)
         if before is not None:
@@ -190,15 +198,19 @@ def _hourly_stream(
 
     stream = read_ping_stream(spark, tables_dir, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(process), f"{out_dir}/_checkpoint")
-    if not tables.exists(spark, staged_path):
-        return None
     # End of input: close the hours whose limit the stream never passed.
-    last = spark.read.parquet(progress_path).agg(F.max("arrived")).first()[0]
+    last = read_progress().agg(F.max("arrived")).first()[0]
     if input_complete and last is not None:
         emit(key_close >= F.lit(last), None)
-    if not tables.exists(spark, result_path):
-        return None
-    return spark.read.parquet(result_path).drop("hour_key")
+    return _read_written(spark, result_path, result_columns, "hour_key").drop("hour_key")
+
+
+def _arrivals(typed: DataFrame) -> DataFrame:
+    """One row: the largest arrival time of valid pings and how many of them are late."""
+    return typed.agg(
+        F.max(timeparse.instant_seconds(F.col("received_at"))).alias("arrived"),
+        F.count(F.when(~on_time(typed), 1)).alias("late_rows"),
+    )
 
 
 def late_rows_counted(spark: SparkSession, tables_dir: str, name: str, out_dir: str | None = None) -> int:
@@ -221,8 +233,6 @@ def subscriber_location_stream(
     result = _hourly_stream(
         spark, tables_dir, "location_stream", mob.subscriber_location, out_dir, max_files_per_trigger, input_complete
     )
-    if result is None:
-        return spark.createDataFrame([], schemas.SUBSCRIBER_LOCATION)
     return result.select(*mob.LOCATION_COLUMNS)
 
 
@@ -249,9 +259,6 @@ def zone_presence_stream(
     result = _hourly_stream(
         spark, tables_dir, "zone_presence_stream", compute, out_dir, max_files_per_trigger, input_complete
     )
-    if result is None:
-        schema = "grid_id bigint, hour_start timestamp_ntz, subscribers bigint, ping_rows bigint"
-        return spark.createDataFrame([], schema)
     return result.select("grid_id", "hour_start", "subscribers", "ping_rows")
 
 
