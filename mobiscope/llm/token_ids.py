@@ -91,7 +91,7 @@ def piece_ids(content: bytes) -> Remembered:
         ids = [ranks[data]] if data in ranks else transducer.encode(data)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return Remembered(pack, limit=250_000)
+    return Remembered(pack, limit=500_000)
 
 
 def decode_stream(packed: bytes, tokens: dict[int, bytes]) -> Iterator[str]:
