@@ -70,12 +70,29 @@ def subscriber_work_zone(
 def home_work_flows(
     spark: SparkSession, tables_dir: str, locations: DataFrame | None = None
 ) -> DataFrame:
-    """Subscribers per (home zone, work zone) pair, for subscribers with both."""
-    home = subscriber_home_zone(spark, tables_dir, locations).select("subscriber_id", "home_grid_id")
-    work = subscriber_work_zone(spark, tables_dir, locations).select("subscriber_id", "work_grid_id")
+    """Subscribers per (home zone, work zone) pair, for subscribers with both.
+
+    Home and work zones are those of the two reports above, both found from one
+    match of locations with zones.
+    """
+    used = _located(spark, tables_dir, locations).where(F.col("hour").isin(*NIGHT_HOURS, *WORK_HOURS))
+    per_zone = (
+        mob.zone_matches(used, tables.read_table(spark, tables_dir, "zones"))
+        .groupBy("subscriber_id", "grid_id")
+        .agg(
+            F.count_if(F.col("hour").isin(*NIGHT_HOURS)).alias("home"),
+            F.count_if(F.col("hour").isin(*WORK_HOURS)).alias("work"),
+        )
+    )
+
+    def favourite(hours: str) -> F.Column:
+        return F.max(F.when(F.col(hours) > 0, F.struct(hours, (-F.col("grid_id")).alias("neg"))))
+
     return (
-        home.join(work, "subscriber_id")
-        .groupBy("home_grid_id", "work_grid_id")
+        per_zone.groupBy("subscriber_id")
+        .agg(favourite("home").alias("home"), favourite("work").alias("work"))
+        .where(F.col("home").isNotNull() & F.col("work").isNotNull())
+        .groupBy((-F.col("home.neg")).alias("home_grid_id"), (-F.col("work.neg")).alias("work_grid_id"))
         .agg(F.count(F.lit(1)).cast("long").alias("subscribers"))
     )
 
