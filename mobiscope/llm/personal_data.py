@@ -5,7 +5,8 @@ format. They are the seeds of a bootstrap: the two words before an entity are a
 lexical pattern, and patterns and the strings they introduce form a graph. In
 rounds, a pattern is scored by the share of known strings among those it
 introduces, and a string by its best pattern. Patterns that stay reliable
-point out identifiers whose format is not known.
+point out identifiers whose format is not known. These count as known strings in
+turn, so they lead to patterns that never introduce a seed.
 
 Only built-in functions are used. Each text is read once; what travels between
 tasks are the few strings found in it.
@@ -148,7 +149,11 @@ def find_personal_data(
 
 
 def _reliable_patterns(mentions: DataFrame, confidence: float, support: int) -> DataFrame:
-    """Patterns that mostly introduce known strings, after scoring patterns and strings in turn."""
+    """Patterns that mostly introduce known strings.
+
+    What a reliable pattern introduces is known from then on, with the pattern's trust as its
+    score, and can make further patterns reliable. This ends when no pattern is added.
+    """
     known = mentions.select(F.inline("base")).select("pattern", "value", F.lit(1.0).alias("seed"))
     others = mentions.select(F.inline("others")).select("pattern", "value", F.lit(0.0).alias("seed"))
     links = (
@@ -158,15 +163,29 @@ def _reliable_patterns(mentions: DataFrame, confidence: float, support: int) ->
         .agg(F.max("seed").alias("seed"))
         .checkpoint()
     )
+    count = 0
+    while True:
+        enough = (F.col("trust") >= confidence) & (F.col("seeds") >= support)
+        reliable = _scored_patterns(links).where(enough).select("pattern", "trust").checkpoint()
+        before, count = count, reliable.count()
+        if count == before:
+            return reliable.select("pattern")
+        learnt = links.join(reliable, "pattern").groupBy("value").agg(F.max("trust").alias("learnt"))
+        seed = F.when(F.col("seed") > 0, F.col("seed")).otherwise(F.coalesce("learnt", F.lit(0.0)))
+        links = links.join(learnt, "value", "left").select("pattern", "value", seed.alias("seed")).checkpoint()
+
+
+def _scored_patterns(links: DataFrame) -> DataFrame:
+    """Trust in each pattern, after scoring patterns and strings in turn, and its number of known strings."""
     scored = links.withColumn("score", F.col("seed"))
     for turn in range(ROUNDS):
         patterns = scored.groupBy("pattern").agg(
-            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.sum("seed").alias("seeds")
+            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.count_if(F.col("seed") > 0).alias("seeds")
         )
         if turn < ROUNDS - 1:
             values = links.join(patterns, "pattern").groupBy("value").agg(F.max(F.greatest("seed", "trust")).alias("score"))
             scored = links.join(values, "value").checkpoint()
-    return patterns.where((F.col("trust") >= confidence) & (F.col("seeds") >= support)).select("pattern")
+    return patterns
 
 
 def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -71,3 +71,15 @@ def test_personal_data_by_format_and_by_context(spark):
     assert spans[52] == [("email", 0, 5), ("email", 6, 15), ("ip", 16, 23), ("card", 28, 47)]
     masked = {r["doc_id"]: r["text"] for r in mask_personal_data(docs).collect()}
     assert masked[50] == "ask customer number [id] today" and masked[0] == "Write to customer number [phone] now"
+
+
+def test_identifiers_found_by_context_lead_to_further_patterns(spark):
+    # Made-up numbers. Each wording shares identifiers only with the one before it.
+    texts = [f"Write to customer number +49 170 12345{i:02d} now" for i in range(20)]
+    wordings = ["customer number", "passport number", "border file"]
+    for n, (one, next_one) in enumerate(zip(wordings, wordings[1:])):
+        texts += [f"see {w} QX-{n}99812{i:02d} today" for i in range(12) for w in (one, next_one)]
+    texts += ["see border file ZZ-7654321 today", "see other thing ZZ-1234567 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r[0]: [tuple(s) for s in r[1]] for r in find_personal_data(docs).collect()}
+    assert spans[len(texts) - 2] == [("id", 16, 26)] and spans[len(texts) - 1] == []
