@@ -116,6 +116,11 @@ def find_personal_data(
     counts as reliable from ``confidence`` and ``support`` distinct known strings on.
     A null text has no spans. One row per input row; other columns are ignored.
     """
+    return _find_by_text(docs, id_col, text_col, confidence, support).select(F.col("doc").alias(id_col), "spans")
+
+
+def _find_by_text(docs: DataFrame, id_col: str, text_col: str, confidence: float = 0.6, support: int = 5) -> DataFrame:
+    """The spans of each row, with its id as ``doc`` and a hash of id and text as ``key``."""
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     clean = F.when(F.contains(text, F.lit(MARK)), F.translate(text, MARK, PLAIN)).otherwise(text)
@@ -143,7 +148,8 @@ def find_personal_data(
     every = F.array_sort(F.concat(placed, F.coalesce("learnt", F.array())))
     names = F.array(*map(F.lit, KINDS))
     return mentions.join(learnt, same, "left").select(
-        F.col("doc").alias(id_col),
+        "doc",
+        "key",
         F.transform(every, lambda s: F.struct(F.get(names, s["kind"]).alias("kind"), s["start"], s["stop"])).alias("spans"),
     )
 
@@ -192,10 +198,12 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Replace each span of personal data in the text by its kind in brackets, such as ``[email]``.
 
     Where spans overlap, the one that starts first is masked, and then what the others add
-    goes with it. All columns stay. Ids should be unique; rows with a null id are masked by what their text has.
+    goes with it. All columns stay. Each row is masked by what its own text has, also where ids are null or repeated.
     """
-    spans = find_personal_data(docs.select(id_col, text_col), id_col, text_col).where(F.size("spans") > 0)
-    keyed = spans.dropDuplicates([id_col]).withColumnsRenamed({id_col: "masked_id", "spans": "masked_spans"})
+    spans = _find_by_text(docs.select(id_col, text_col), id_col, text_col).where(F.size("spans") > 0)
+    keyed = spans.dropDuplicates(["key", "doc"]).withColumnsRenamed(
+        {"doc": "masked_id", "key": "masked_key", "spans": "masked_spans"}
+    )
     by_start = F.array_sort(F.transform("masked_spans", lambda s: F.struct(s["start"], s["stop"], s["kind"])))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -210,7 +218,8 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     masked = F.aggregate(
         by_start, start, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(F.col(text_col), s["at"] + 1))
     )
-    joined = docs.join(keyed, docs[id_col].eqNullSafe(keyed["masked_id"]), "left")
+    same = (F.xxhash64(docs[id_col], docs[text_col]) == keyed["masked_key"]) & docs[id_col].eqNullSafe(keyed["masked_id"])
+    joined = docs.join(keyed, same, "left")
     return joined.withColumn(text_col, F.when(F.col("masked_spans").isNull(), F.col(text_col)).otherwise(masked)).select(
         *docs.columns
     )

@@ -83,3 +83,12 @@ def test_identifiers_found_by_context_lead_to_further_patterns(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     spans = {r[0]: [tuple(s) for s in r[1]] for r in find_personal_data(docs).collect()}
     assert spans[len(texts) - 2] == [("id", 16, 26)] and spans[len(texts) - 1] == []
+
+
+def test_masking_with_null_and_repeated_ids(spark):
+    # Made-up addresses.
+    texts = ["write to a.b@example.org", "c@example.org wrote", "nothing to hide in this text", None]
+    rows = [(i, t) for i in (None, 7) for t in texts + texts[:1]]
+    masked = mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    own = {texts[0]: "write to [email]", texts[1]: "[email] wrote"}
+    assert sorted(map(repr, map(tuple, masked))) == sorted(repr((i, own.get(t, t))) for i, t in rows)
