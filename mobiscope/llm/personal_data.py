@@ -29,7 +29,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "id": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,16}[0-9])[A-Za-z0-9_-]{6,64}(?![A-Za-z0-9_-])",
+    "id": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+",
 }
 NEEDED = {"email": "@", "phone": "+"}
 MARK, PLAIN = "\u0001", "\u0002"

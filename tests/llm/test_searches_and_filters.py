@@ -92,3 +92,12 @@ def test_masking_with_null_and_repeated_ids(spark):
     masked = mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     own = {texts[0]: "write to [email]", texts[1]: "[email] wrote"}
     assert sorted(map(repr, map(tuple, masked))) == sorted(repr((i, own.get(t, t))) for i, t in rows)
+
+
+def test_long_identifiers_by_context(spark):
+    # Made-up numbers and keys.
+    texts = [f"Write to customer number +49 170 12345{i:02d} now" for i in range(20)]
+    keys = ["k1234" * 30, "a_name_with_many_letters_2024", "x" * 200_000 + "1234"]
+    docs = spark.createDataFrame(list(enumerate(texts + [f"customer number {k}." for k in keys])), "doc_id long, text string")
+    spans = {r[0]: [tuple(s) for s in r[1]] for r in find_personal_data(docs).collect()}
+    assert [spans[20 + n] for n in range(3)] == [[("id", 16, 16 + len(k))] for k in keys]
