@@ -4,8 +4,12 @@ A text becomes a vector of hashed runs of one to three bytes, weighted by
 TF-IDF and scaled to length 1. Each language has several centroids, found by
 clustering its sample texts, so that different kinds of text in one language
 are not averaged into one point. The nearest centroid by cosine names the
-language. A text is rejected if its cosine is under a quarter of the smallest in
-the sample, so short but ordinary texts pass.
+language.
+
+Short texts are less like their centroid than long ones. So each centroid has a
+limit for each size of text, learnt from the sample and from random excerpts of
+it, and a text is rejected if its cosine is below. Size is the number of different
+n-grams, since a text that repeats one word is no more typical than the word.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ CENTROIDS = 4
 ROUNDS = 12
 SEED = 7
 UNDETERMINED = "und"
+SIZES = BUCKETS.bit_length()
+# A limit is this share of the least cosine among at least so many texts of about the same size.
+LIMIT_SHARE = 0.6
+LIMIT_TEXTS = 20
 
 
 def _letter_bytes() -> np.ndarray:
@@ -71,21 +79,26 @@ def _scaled(rows: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, the weight of each n-gram, and the least cosine that is accepted."""
+    """Centroids with their languages, the weight of each n-gram, and the least cosines accepted by centroid and size."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    least: float
+    least: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return _scaled(np.log1p(counts.astype(np.float32)) * self.weights)
 
-    def nearest(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Number and cosine of the nearest centroid of each text."""
-        cosines = self.vectors(ngram_counts(texts)) @ self.centroids.T
+    def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number and cosine of the nearest centroid of each text, and the text's size as a power of 2."""
+        cosines = self.vectors(counts) @ self.centroids.T
         best = cosines.argmax(axis=1)
-        return best, cosines[np.arange(len(best)), best]
+        size = np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(int)
+        return best, cosines[np.arange(len(best)), best], size
+
+    def unlike(self, best: np.ndarray, cosine: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Whether each text is too far from its nearest centroid."""
+        return (cosine <= 0) | (cosine < self.least[best, size])
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_TEXTS) -> LanguageModel | None:
@@ -103,9 +116,39 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     each = sample / len(totals)
     shares = F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, each / n))])
     chosen = known.where(F.rand(SEED) < shares[F.col("lang")])
-    rows = chosen.withColumn("counts", F.arrow_udf(_packed_counts, "binary")("text")).select("lang", "counts").collect()
-    counts = np.array([np.frombuffer(r["counts"], np.uint16) for r in rows]).reshape(-1, BUCKETS)
-    return _cluster([r["lang"] for r in rows], counts)
+    length = F.length("text")
+    start, size = F.floor(F.rand(SEED + 1) * length) + 1, F.ceil(F.pow(length, F.rand(SEED + 2)))
+    both = chosen.withColumn("excerpt", F.substr("text", start.cast("int"), size.cast("int"))).select(
+        "lang", F.posexplode(F.array("text", "excerpt")).alias("part", "text")
+    )
+    rows = both.select("lang", "part", F.arrow_udf(_packed_counts, "binary")("text").alias("counts")).collect()
+    whole, excerpts = (
+        np.array([np.frombuffer(r["counts"], np.uint16) for r in rows if r["part"] == part]).reshape(-1, BUCKETS)
+        for part in (0, 1)
+    )
+    model = _cluster([r["lang"] for r in rows if r["part"] == 0], whole)
+    if model is not None:
+        model.least = _least_cosines(model, [whole, excerpts])
+    return model
+
+
+def _least_cosines(model: LanguageModel, samples: list[np.ndarray]) -> np.ndarray:
+    """The limit of each centroid for each size; where it has few such texts, that of its language or of all."""
+    parts = [c[i : i + 500] for c in samples for i in range(0, len(c), 500)]
+    best, cosine, size = (np.concatenate(x) for x in zip(*map(model.nearest, parts)))
+    best, cosine, size = (x[cosine > 0] for x in (best, cosine, size))
+    names = np.array(model.languages)
+    least = np.zeros((len(names), SIZES))
+    for centroid, name in enumerate(names):
+        for k in range(SIZES):
+            near = np.abs(size - k) <= 1
+            for group in (best == centroid, names[best] == name, near):
+                if (near & group).sum() >= LIMIT_TEXTS:
+                    least[centroid, k] = LIMIT_SHARE * cosine[near & group].min()
+                    break
+            else:
+                least[centroid, k] = least[centroid, k - 1] if k else 0
+    return least
 
 
 def _packed_counts(texts: pa.Array) -> pa.Array:
@@ -119,8 +162,8 @@ def _cluster(langs: list[str], counts: np.ndarray) -> LanguageModel | None:
     if not langs:
         return None
     weights = np.log((1 + len(langs)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    model = LanguageModel([], np.zeros((0, BUCKETS), np.float32), weights, 0.0)
-    vectors, names, centroids, least = model.vectors(counts), np.array(langs), [], 1.0
+    model = LanguageModel([], np.zeros((0, BUCKETS), np.float32), weights, np.zeros((0, SIZES)))
+    vectors, names, centroids = model.vectors(counts), np.array(langs), []
     for lang in sorted(set(langs)):
         own = vectors[names == lang]
         own = own[own.any(axis=1)]
@@ -134,12 +177,11 @@ def _cluster(langs: list[str], counts: np.ndarray) -> LanguageModel | None:
             centres = _scaled(
                 np.stack([own[nearest == c].sum(axis=0) if (nearest == c).any() else x for c, x in enumerate(centres)])
             )
-        least = min(least, float((own @ centres.T).max(axis=1).min()))
         centroids.append(centres)
         model.languages += [lang] * len(centres)
     if not centroids:
         return None
-    model.centroids, model.least = np.concatenate(centroids).astype(np.float32), least / 4
+    model.centroids = np.concatenate(centroids).astype(np.float32)
     return model
 
 
@@ -151,24 +193,24 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
     """
 
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = [], []
+        names, scores, unlike = [], [], []
         for part in pieces(pa.record_batch([texts], ["text"])):
-            best, cosine = model.nearest(part["text"])
+            best, cosine, size = model.nearest(ngram_counts(part["text"]))
             names += [model.languages[b] for b in best]
-            scores.append(np.clip(cosine.astype(float), 0, 1))
-        values = np.concatenate(scores) if scores else np.zeros(0)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(values)], ["lang", "score"])
+            scores += np.clip(cosine.astype(float), 0, 1).tolist()
+            unlike += model.unlike(best, cosine, size).tolist()
+        columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(unlike, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "unlike"])
 
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": F.lit(True)})
-    least = model.least
-    found = F.arrow_udf(predict, "lang string, score double")(F.col(text_col))
+    found = F.arrow_udf(predict, "lang string, score double, unlike boolean")(F.col(text_col))
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     added = docs.withColumn("score", F.struct(readable.alias("readable"), found.alias("found")))
     return added.withColumns(
         {
             "lang_pred": F.when(F.col("score.readable"), F.col("score.found.lang")).otherwise(UNDETERMINED),
-            "rejected": ~F.col("score.readable") | (F.col("score.found.score") < least),
+            "rejected": ~F.col("score.readable") | F.col("score.found.unlike"),
             "score": F.when(F.col("score.readable"), F.col("score.found.score")).otherwise(0.0),
         }
     )

@@ -101,3 +101,20 @@ def test_long_identifiers_by_context(spark):
     docs = spark.createDataFrame(list(enumerate(texts + [f"customer number {k}." for k in keys])), "doc_id long, text string")
     spans = {r[0]: [tuple(s) for s in r[1]] for r in find_personal_data(docs).collect()}
     assert [spans[20 + n] for n in range(3)] == [[("id", 16, 16 + len(k))] for k in keys]
+
+
+def test_long_texts_in_other_languages_are_rejected(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("out", F.col("doc_id") % 3 == 0)
+    model = fit_languages(docs.where(~F.col("out")))
+    # Made-up sentences in Polish and Finnish, and letters without sense.
+    others = [
+        "Wczesnym rankiem stary rybak zszedl do portu z siecia na plecach. Nikt nie mowil, bo wiatr niosl juz odglos burzy.",
+        "Varhain aamulla vanha kalastaja laskeutui satamaan verkko olallaan. Kukaan ei puhunut, silla tuuli toi jo myrskyn.",
+        " ".join(np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), (40, 7)).astype(object).sum(axis=1)),
+    ]
+    judged = identify_language(spark.createDataFrame([(3 * t,) for t in others], "text string"), model)
+    assert [r["rejected"] for r in judged.collect()] == [True] * 3
+    known = docs.where("out")
+    short = known.select(F.substring_index("text", " ", 4).alias("text")).where(F.col("text").rlike("[a-z]{3}"))
+    assert identify_language(known, model).where("rejected").count() <= 0.005 * known.count()
+    assert identify_language(short, model).where("rejected").count() <= 0.01 * short.count()
