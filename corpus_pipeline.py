@@ -29,10 +29,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each group of near duplicates, one with the smallest id; null comes after all ids.
+
+    Each row is judged by its own text, also where ids are null or repeated. Rows equal in id and text are copies.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed, id_col="row_key").select("row_key", "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
+    first = groups.join(keyed.select("doc_id", "row_key"), "row_key").groupBy("component_id").agg(F.min(place).alias("first"))
+    kept = keyed.join(first.select("first.row_key"), "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key", "doc_id"]).select(*docs.columns)
 
 
 def mask_identities(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -342,8 +342,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:
     """Judge every pair of the group's documents by the sum of their overlaps in each fragment."""
-    keys = table["key"].to_numpy()
-    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+    keys, rows = np.unique(table["key"].to_numpy(), return_index=True)
+    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].take(pa.array(rows)).to_pylist()]
     sizes = np.array([len(x) for x in sets])
     values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[column] > 1
