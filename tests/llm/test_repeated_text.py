@@ -50,3 +50,14 @@ def test_random_texts_match_dictionary(spark):
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, key string, spans string")
     assert remove_repeated_passages(docs).count() == 0
+
+
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("a", 30), ("b", 9), ("c", 300)))
+    rows = [(i, t) for i in (None, 4) for t in (one, one, two, three, None)] + [(9, one), (9, "x y"), (9, "x y"), (8, two)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 5):
+        found = remove_repeated_passages(docs.repartition(parts), 6).collect()
+        kept = sorted((repr(r["doc_id"]), r["text"]) for r in found if r["text"])
+        assert kept == [("9", "x y"), ("9", "x y"), ("None", one), ("None", two), ("None", three)]
+        assert len(found) == len(rows) and sum(r["n_removed"] for r in found) == 30 * 4 + 9 * 2 + 300
