@@ -26,6 +26,8 @@ from mobiscope.llm.wordhash import pieces
 
 BUCKETS = 4096
 SAMPLE_TEXTS = 4000
+# Texts whose counts are held at once; each takes 8 * BUCKETS bytes.
+COUNTED_AT_ONCE = 256
 CENTROIDS = 4
 ROUNDS = 12
 SEED = 7
@@ -152,7 +154,7 @@ def _least_cosines(model: LanguageModel, samples: list[np.ndarray]) -> np.ndarra
 
 
 def _packed_counts(texts: pa.Array) -> pa.Array:
-    parts = pieces(pa.record_batch([texts], ["text"]))
+    parts = pieces(pa.record_batch([texts], ["text"]), rows=COUNTED_AT_ONCE)
     counts = [row for part in parts for row in np.minimum(ngram_counts(part["text"]), 65535).astype(np.uint16)]
     return pa.array([row.tobytes() for row in counts], pa.binary())
 
@@ -194,7 +196,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
 
     def predict(texts: pa.Array) -> pa.Array:
         names, scores, unlike = [], [], []
-        for part in pieces(pa.record_batch([texts], ["text"])):
+        for part in pieces(pa.record_batch([texts], ["text"]), rows=COUNTED_AT_ONCE):
             best, cosine, size = model.nearest(ngram_counts(part["text"]))
             names += [model.languages[b] for b in best]
             scores += np.clip(cosine.astype(float), 0, 1).tolist()

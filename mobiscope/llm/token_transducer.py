@@ -1,160 +1,117 @@
 """Byte-pair encoding as a finite-state transducer that is built while it runs.
 
-After each byte, what has been read ends in a token boundary, and earlier
-boundaries stay open as long as the bytes after them begin a longer token. A
-state is the last token that is final and the bytes since then; these determine
-all boundaries in between. Once every open boundary lies behind the same token,
-that token is final and is emitted, after a lookahead of no more than a few
-tokens' length. The first ``MAX_STEPS`` steps between states are remembered;
-common beginnings soon run on these alone. A piece that leaves them is finished
-from its last final token on by trying long tokens first, so memory stays bounded.
+A state is the longest end of the text read so far that begins a token, so
+there are no more states than beginnings of tokens. Steps between states are
+worked out when first taken. A state knows which tokens can end at its place.
+Exactly one of them is the last token of the text up to there: the one that
+stands together with the last token of the text before it.
+
+No token that is still open reaches further back than the state, and what the
+open ones have in common before them is final. So tokens are emitted after a
+lookahead of bounded length, and the memory doesn't grow with the text.
 
 A cut into tokens is the one that merging gives exactly if every two
 neighbouring tokens come out unchanged when their joined bytes are merged, so
-a new boundary needs a check against the token before it alone.
+a token needs a check against the one before it alone.
 """
 
 from __future__ import annotations
 
 from mobiscope.llm.byte_pairs import Remembered, merge
 
-START = 0
-MAX_STEPS = 50_000
+LOOKAHEAD = 4096
 MAX_NEIGHBOURS = 100_000
+NONE = -1
 
 
 class TokenTransducer:
-    """Encodes pieces by the ranks of a vocabulary."""
+    """Encodes pieces by the ranks of a vocabulary, which must hold all single bytes."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {t[:i] for t in ranks for i in range(1, len(t))}
-        self.longest: dict[bytes, int] = {}
-        for token in ranks:
-            self.longest[token[:2]] = max(len(token), self.longest.get(token[:2], 0))
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.beginnings = {t[:i] for t in ranks for i in range(1, len(t) + 1)}
         self.stand_together = Remembered(self._stand_together, MAX_NEIGHBOURS)
-        self.edges: dict[int, dict[bytes, list]] = {0: {}, -1: {}}
-        # A state is (last final token, bytes since, for each boundary in them where its token starts, open boundaries).
-        self.states = [(b"", b"", (-1,), (0,))]
-        self.numbers = {(b"", b""): START}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self.edges: dict[int, dict[int, list]] = {0: {}, -1: {}}
+        self.states, self.numbers = [b""], {b"": 0}
+        self.endings: list[list[tuple[int, int]]] = [[]]
+        self.steps: dict[int, int] = {}
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""
-        state, out, steps = START, [], self.steps
-        for at, byte in enumerate(piece):
+        steps, endings, stand_together = self.steps, self.endings, self.stand_together
+        out, state = [], 0
+        # For each place in the text that is not final: the last token up to there and where it starts.
+        last, starts = [NONE], [0]
+        for byte in piece:
             key = state << 8 | byte
-            step = steps.get(key)
-            if step is None:
-                if len(steps) >= MAX_STEPS:
-                    last, text, _, _ = self.states[state]
-                    return out + self._finish(last, text + piece[at:])
-                step = steps[key] = self._step(self.states[state], bytes((byte,)))
-            state, final = step
-            if final:
-                out += final
-        _, text, starts, _ = self.states[state]
-        out += self._tokens(text, starts, len(text))
-        return out
-
-    def _tokens(self, text: bytes, starts, stop: int) -> tuple[int, ...]:
-        """The ids of the tokens up to a boundary."""
-        ids = []
-        while stop:
-            ids.append(self.ranks[text[starts[stop] : stop]])
-            stop = starts[stop]
-        return tuple(ids[::-1])
-
-    def _advance(self, last: bytes, text: bytes, starts, still_open, stop: int) -> tuple[int, list[int]]:
-        """Where the token that ends at ``stop`` starts, and the boundaries open after it."""
-        start, ways = -1, []
-        for i in still_open:
-            rest = text[i:stop]
-            if start < 0 and rest in self.ranks and self.stand_together[text[starts[i] : i] if i else last, rest]:
-                start = i
-            if rest in self.prefixes:
-                ways.append(i)
-        ways.append(stop)
-        return start, ways
-
-    def _finish(self, last: bytes, text: bytes) -> list[int]:
-        """The ids of ``text`` up to the end of the piece, after the final token ``last``.
-
-        Only one cut into tokens has neighbours that stand together, for the
-        whole and for each beginning. So a place that leads nowhere is left for
-        good, and every place is tried once at most.
-        """
-        ranks, longest, stand_together = self.ranks, self.longest, self.stand_together
-        before, tokens, dead, at, end = last, [], set(), 0, len(text)
-        length = longest.get(text[:2], 1)
-        while at < end:
-            for stop in range(min(at + length, end), at, -1):
-                token = text[at:stop]
-                if token in ranks and stop not in dead and stand_together[last, token]:
-                    tokens.append(token)
-                    last, at = token, stop
-                    length = longest.get(text[at : at + 2], 1)
+            state = steps[key] if key in steps else self._step(key)
+            place = len(last)
+            for length, token in endings[state]:
+                before = last[place - length] if length <= place else None
+                if before == NONE or before is not None and stand_together[before, token]:
+                    last.append(token)
+                    starts.append(place - length)
                     break
-            else:
-                dead.add(at)
-                length = len(tokens[-1]) - 1
-                at -= len(tokens.pop())
-                last = tokens[-1] if tokens else before
-        return [ranks[t] for t in tokens]
-
-    def _step(self, state: tuple, byte: bytes) -> tuple[int, tuple[int, ...]]:
-        """The next state and the tokens that become final."""
-        last, text, starts, still_open = state
-        text += byte
-        start, ways = self._advance(last, text, starts, still_open, len(text))
-        starts += (start,)
-        common, final = ways[0], ()
-        for i in ways[1:]:
-            common = self._shared(starts, common, i)
-        if common:
-            final = self._tokens(text, starts, common)
-            last, text = text[starts[common] : common], text[common:]
-            starts = (-1, *[s - common for s in starts[common + 1 :]])
-            ways = [i - common for i in ways]
-        number = self.numbers.get((last, text))
+            if place % LOOKAHEAD == 0:
+                final = self._final(starts, len(self.states[state]))
+                out += self._cut(last, starts, final)
+                last, starts = last[final:], [max(s - final, 0) for s in starts[final:]]
+        return out + self._cut(last, starts, len(last) - 1)
+
+    def _step(self, key: int) -> int:
+        """The state after one more byte."""
+        text = self.states[key >> 8] + bytes((key & 255,))
+        while text not in self.beginnings:
+            text = text[1:]
+        number = self.numbers.get(text)
         if number is None:
-            number = self.numbers[last, text] = len(self.states)
-            self.states.append((last, text, starts, tuple(ways)))
-        return number, final
+            number = self.numbers[text] = len(self.states)
+            self.states.append(text)
+            ends = (text[i:] for i in range(len(text)))
+            self.endings.append([(len(t), self.ranks[t]) for t in ends if t in self.ranks])
+        self.steps[key] = number
+        return number
 
     @staticmethod
-    def _shared(starts: tuple[int, ...], a: int, b: int) -> int:
-        """The last boundary that the tokens up to ``a`` and up to ``b`` have in common."""
-        while a != b:
-            if a > b:
-                a = starts[a]
-            else:
-                b = starts[b]
-        return a
-
-    def _stand_together(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging the bytes of two tokens gives these two again; with no left token, the right one.
+    def _final(starts: list[int], depth: int) -> int:
+        """The last place that the tokens up to each open place have in common."""
+        still_open = set(range(max(len(starts) - 1 - depth, 0), len(starts)))
+        while len(still_open) > 1:
+            place = max(still_open)
+            still_open.remove(place)
+            still_open.add(starts[place])
+        return still_open.pop()
+
+    @staticmethod
+    def _cut(last: list[int], starts: list[int], stop: int) -> list[int]:
+        """The tokens up to a place."""
+        ids = []
+        while stop:
+            ids.append(last[stop])
+            stop = starts[stop]
+        return ids[::-1]
+
+    def _stand_together(self, pair: tuple[int, int]) -> bool:
+        """Whether merging the bytes of two tokens gives these two again.
 
         A part at the touching ends of the tokens lasts until the merge that
         makes its parent. Two parts that face each other would merge across the
         boundary if their own merge ranks before both of those.
         """
-        left, right = pair
-        if not left:
-            return True
-        for a, left_made, left_end in self._edge_parts(left, -1):
-            for b, right_made, right_end in self._edge_parts(right, 0):
+        for a, left_made, left_end in self._edge_parts(pair[0], -1):
+            for b, right_made, right_end in self._edge_parts(pair[1], 0):
                 if left_made < right_end and right_made < left_end:
                     rank = self.ranks.get(a + b)
                     if rank is not None and rank < left_end and rank <= right_end:
                         return False
         return True
 
-    def _edge_parts(self, token: bytes, side: int) -> list[tuple[bytes, float, float]]:
+    def _edge_parts(self, token: int, side: int) -> list[tuple[bytes, float, float]]:
         """The parts that the last (-1) or first (0) byte of a token belongs to: (part, rank made, rank merged away)."""
         found = self.edges[side].get(token)
         if found is None:
-            found, end, part = [], float("inf"), token
+            found, end, part = [], float("inf"), self.tokens[token]
             while True:
                 made = self.ranks[part] if len(part) > 1 else -1
                 found.append((part, made, end))
