@@ -31,15 +31,16 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    copy_col: str | None = "copy",
 ) -> DataFrame:
     """Repeat and drop documents so that sources reach their target weights, in random order.
 
     ``weights`` gives the target weight of each source (others get 0). Without
     it, weights are document counts to the power ``temperature``: 1 leaves the
     mixture as it is, 0 makes all sources equal. The result has about ``size``
-    times the input's rows, with all columns and ``copy``, counted from 1 (a column
-    of that name is replaced). Null is a source of its own. Rows equal in id and text
-    get the same number of copies.
+    times the input's rows, with all columns and ``copy_col``, counted from 1 (a column
+    of that name is replaced; None adds none). Null is a source of its own. Rows equal
+    in id and text get the same number of copies.
     """
     shared_dir(docs.sparkSession)
     counts = docs.groupBy(F.col(source_col).alias("mixed_source")).agg(F.count(F.lit(1)).alias("rows"))
@@ -59,16 +60,19 @@ def mix_sources(
     )
     if total["sources"] <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    columns = [c for c in docs.columns if c != "copy"]
-    drawn = docs.join(rates, docs[source_col].eqNullSafe(rates["mixed_source"])).withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.nullif(_copies(seed, id_col, text_col), F.lit(0))))
+    # The documents travel as one struct, so their columns can have any names.
+    document = docs.select(F.struct("*").alias("document"))
+    key = [F.col("document")[id_col], F.col("document")[text_col]]
+    drawn = document.join(rates, F.col("document")[source_col].eqNullSafe(F.col("mixed_source"))).select(
+        "document", F.explode(F.sequence(F.lit(1), F.nullif(_copies(seed, *key), F.lit(0)))).alias("number")
     )
-    return (
-        drawn.select(*[docs[c] for c in columns], "copy", F.xxhash64(id_col, text_col, "copy", F.lit(seed)).alias("mixed_place"))
-        .repartition(shuffle_partitions(docs.sparkSession), "mixed_place")
-        .sortWithinPartitions("mixed_place")
-        .drop("mixed_place")
+    dealt = (
+        drawn.withColumn("place", F.xxhash64(*key, "number", F.lit(seed)))
+        .repartition(shuffle_partitions(docs.sparkSession), "place")
+        .sortWithinPartitions("place")
     )
+    number = [F.col("number").alias(copy_col)] if copy_col else []
+    return dealt.select(*[F.col("document")[c].alias(c) for c in docs.columns if c != copy_col], *number)
 
 
 def poisson_steps(mean: F.Column) -> F.Column:
@@ -84,9 +88,9 @@ def poisson_steps(mean: F.Column) -> F.Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(6 * LARGEST_DRAW)), start, add)["steps"]
 
 
-def _copies(seed: int, id_col: str, text_col: str) -> F.Column:
+def _copies(seed: int, doc_id: F.Column, text: F.Column) -> F.Column:
     """Sum over the draws of the number of steps below a uniform number from 0 to 1."""
-    document = F.xxhash64(id_col, text_col, F.lit(seed))
+    document = F.xxhash64(doc_id, text, F.lit(seed))
 
     def draw(total: F.Column, n: F.Column) -> F.Column:
         uniform = F.shiftrightunsigned(F.xxhash64(document, n), 11) / float(1 << 53)
