@@ -1,13 +1,15 @@
 """Preparation of a text corpus for training, as stages that hand over documents.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame. ``run``
-writes its result as Parquet in the cluster's shared folder and reads it again
-for the next stage, so a lost executor or a stopped run costs one stage at most.
+writes its result as Parquet and reads it again for the next stage. A run that is
+given the folder of a stopped one goes on after the last complete stage. All
+stages but the last keep every column of the documents, whatever its name.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,18 @@ from mobiscope.llm.personal_data import mask_personal_data
 from mobiscope.llm.source_mixing import mix_sources
 from mobiscope.llm.tables import read
 from mobiscope.llm.token_ids import encode_texts
-from mobiscope.sources.tables import shared_dir
+from mobiscope.sources.tables import newest_version, shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without letters or unlike every known language; ``lang`` becomes the predicted one."""
-    found = identify_language(docs, fit_languages(docs))
-    return found.where(~F.col("rejected")).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    found = identify_language(docs.select(F.struct("*").alias("document"), "text"), fit_languages(docs))
+    return _unpacked(found.where(~F.col("rejected")), docs.columns, lang=F.col("lang_pred"))
+
+
+def _unpacked(rows: DataFrame, columns: list[str], **changed: F.Column) -> DataFrame:
+    """The columns of the struct ``document``, some of them changed."""
+    return rows.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,12 +40,12 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
     Each row is judged by its own text, also where ids are null or repeated. Rows equal in id and text are copies.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.struct("*").alias("document"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     groups = near_duplicate_groups(keyed, id_col="row_key").select("row_key", "component_id")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
     first = groups.join(keyed.select("doc_id", "row_key"), "row_key").groupBy("component_id").agg(F.min(place).alias("first"))
     kept = keyed.join(first.select("first.row_key"), "row_key", "left_semi")
-    return kept.dropDuplicates(["row_key", "doc_id"]).select(*docs.columns)
+    return _unpacked(kept.dropDuplicates(["row_key", "doc_id"]), docs.columns)
 
 
 def mask_identities(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,7 +55,7 @@ def mask_identities(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat and thin out documents so that large sources don't dominate."""
-    return mix_sources(docs).select(*docs.columns)
+    return mix_sources(docs, copy_col=None)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -68,11 +75,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``tables_dir`` and return the last one's table."""
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``tables_dir`` and return the last one's table.
+
+    Each stage is written to ``folder``, by default a new one in the cluster's
+    shared folder. Stages that are complete there are read, not run again; what a
+    stopped stage left is neither read nor removed.
+    """
     docs = read(spark, tables_dir, "documents", "*")
-    folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = folder or f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        version = newest_version(spark, f"{folder}/{name}")
+        if not version:
+            version = time.time_ns()
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}/version-{version}")
+        docs = spark.read.parquet(f"{folder}/{name}/version-{version}")
     return docs
