@@ -105,3 +105,8 @@ class Remembered(dict):
             self.clear()
         self[key] = value
         return value
+
+    def forget(self) -> None:
+        """Free the memory, for whatever the Python worker runs next."""
+        self.clear()
+        self.older = {}

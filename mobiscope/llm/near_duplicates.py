@@ -137,7 +137,7 @@ def _count_common(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
         for piece in pieces(batch):
             held.append(_shingles(piece, words)[1])
             rows, size = rows + piece.num_rows, size + len(held[-1])
-            if size >= 2 * CHUNK_KEYS:
+            if size >= CHUNK_KEYS:
                 yield counted()
                 held, rows, size = [], 0, 0
     if held:
@@ -258,13 +258,14 @@ def _deal_keys(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.R
     """Settle equal keys within a chunk, and send each distinct key once to its bucket."""
     held, count = [], 0
     for batch in batches:
-        sizes = pc.binary_length(batch["fragments"]).to_numpy() // 8
-        keys = np.frombuffer(b"".join(batch["fragments"].to_pylist()), np.uint64)
-        held.append((keys, np.repeat(batch["key"].to_numpy(), sizes)))
-        count += len(keys)
-        if count >= CHUNK_KEYS:
-            yield _pack_keys(held, buckets)
-            held, count = [], 0
+        for piece in pieces(batch, "fragments", 4 * CHUNK_KEYS):
+            sizes = pc.binary_length(piece["fragments"]).to_numpy() // 8
+            keys = np.frombuffer(b"".join(piece["fragments"].to_pylist()), np.uint64)
+            held.append((keys, np.repeat(piece["key"].to_numpy(), sizes)))
+            count += len(keys)
+            if count >= CHUNK_KEYS:
+                yield _pack_keys(held, buckets)
+                held, count = [], 0
     if count:
         yield _pack_keys(held, buckets)
 

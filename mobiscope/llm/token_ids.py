@@ -40,6 +40,7 @@ def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text") -> DataFra
             for part in pieces(pa.record_batch([batch], ["text"])):
                 packed = [b"".join(map(known.__getitem__, PIECES.findall(t or ""))) for t in part["text"].to_pylist()]
                 yield pa.array(packed, pa.binary())
+        known.forget()
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "binary")(F.col(text_col)))
 
@@ -75,6 +76,7 @@ def encode_and_decode(docs: DataFrame, ranks: str, text_col: str = "text") -> Da
                 yield pa.StructArray.from_arrays(
                     [pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["token_ids", "decoded"]
                 )
+        known.forget()
 
     added = docs.withColumn("token_ids", F.arrow_udf(both_ways, "token_ids binary, decoded string")(F.col(text_col)))
     return added.withColumns({"decoded": F.col("token_ids.decoded"), "token_ids": F.col("token_ids.token_ids")})
