@@ -1,9 +1,9 @@
 """Finding personal data by format, and further identifiers by the words before them.
 
 E-mail and IP addresses, card numbers and phone numbers are found by their
-format. They are the seeds of a bootstrap: the two words before an entity are a
-lexical pattern, and patterns and the strings they introduce form a graph. In
-rounds, a pattern is scored by the share of known strings among those it
+format. They and long mixed runs of letters and digits are the seeds of a
+bootstrap: the words and signs before a string are its lexical patterns, and
+patterns and the strings they introduce form a graph. In rounds, a pattern is scored by the share of known strings among those it
 introduces, and a string by its best pattern. Patterns that stay reliable
 point out identifiers whose format is not known. These count as known strings in
 turn, so they lead to patterns that never introduce a seed.
@@ -35,6 +35,8 @@ NEEDED = {"email": "@", "phone": "+"}
 MARK, PLAIN = "\u0001", "\u0002"
 CONTEXT = 64
 ROUNDS = 3
+# Long arrays are worked through in blocks of this size, since an array that grows by one is copied each time.
+BLOCK = 256
 
 
 def _marked(text: F.Column, kind: str) -> F.Column:
@@ -44,10 +46,35 @@ def _marked(text: F.Column, kind: str) -> F.Column:
     return F.when(possible, F.split(marked, MARK)).otherwise(F.array())
 
 
-def _mentions(parts: F.Column) -> F.Column:
-    """Start, stop, value and the words before each match, from a cut text."""
+def _blocks(items: F.Column) -> F.Column:
+    """An array cut into blocks, at least one."""
+    return F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK)), lambda i: F.slice(items, i + 1, BLOCK)
+    )
+
+
+def _running(blocks: F.Column, first: F.Column, add) -> F.Column:
+    """For each block, what ``add`` has made of ``first`` and all blocks before it."""
+    sums = F.aggregate(blocks, F.array(first), lambda s, block: F.concat(s, F.array(add(F.element_at(s, -1), block))))
+    return F.slice(sums, F.lit(1), F.size(blocks))
+
+
+def _part_blocks(parts: F.Column) -> F.Column:
+    """The blocks of a cut text, each with the end of the text before it; null if there is no match."""
+    before = F.transform(
+        F.sequence(F.lit(0), F.size(parts) - 1, F.lit(BLOCK)),
+        lambda i: F.when(i > 0, F.right(F.get(parts, i - 1), F.lit(CONTEXT))).otherwise(""),
+    )
+    return F.when(F.size(parts) > 1, F.arrays_zip(_blocks(parts).alias("parts"), before.alias("before")))
+
+
+def _text_length(total: F.Column, block: F.Column) -> F.Column:
+    return F.aggregate(block["parts"], total, lambda n, part: n + F.length(part))
+
+
+def _mentions(blocks: F.Column) -> F.Column:
+    """Start, stop, value and the words before each match, from the blocks of a cut text."""
     none = F.array().cast("array<struct<start:int,stop:int,value:string,before:string>>")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("match"), none.alias("found"))
 
     def add(s: F.Column, part: F.Column) -> F.Column:
         stop = s["at"] + F.length(part)
@@ -59,7 +86,27 @@ def _mentions(parts: F.Column) -> F.Column:
             F.when(s["match"], F.concat(s["found"], F.array(mention))).otherwise(s["found"]).alias("found"),
         )
 
-    return F.when(F.size(parts) > 1, F.aggregate(parts, start, add, lambda s: s["found"])).otherwise(none)
+    def of_block(block: F.Column, at: F.Column) -> F.Column:
+        start = F.struct(at.alias("at"), block["before"].alias("before"), F.lit(False).alias("match"), none.alias("found"))
+        return F.aggregate(block["parts"], start, add, lambda s: s["found"])
+
+    found = F.flatten(F.zip_with(blocks, _running(blocks, F.lit(0), _text_length), of_block))
+    return F.when(blocks.isNotNull(), found).otherwise(none)
+
+
+def _apart(others: F.Column, base: F.Column) -> F.Column:
+    """The mentions that overlap none in ``base``; each block is held against the base mentions near it only."""
+
+    def near(block: F.Column) -> F.Column:
+        first, last = F.get(block, F.lit(0))["start"], F.element_at(block, -1)["stop"]
+        return F.struct(block.alias("block"), F.filter(base, lambda b: (b["start"] < last) & (first < b["stop"])).alias("near"))
+
+    def free(pair: F.Column) -> F.Column:
+        return F.filter(
+            pair["block"], lambda m: ~F.exists(pair["near"], lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"]))
+        )
+
+    return F.when(F.size(others) > 0, F.flatten(F.transform(F.transform(_blocks(others), near), free))).otherwise(others)
 
 
 def _valid(kind: str, value: F.Column) -> F.Column:
@@ -75,11 +122,16 @@ def _valid(kind: str, value: F.Column) -> F.Column:
     return F.lit(True)
 
 
+def _secret(value: F.Column) -> F.Column:
+    """Whether an identifier looks like a key or password. It is a seed, but only a reliable pattern makes it personal data."""
+    return (F.length(value) >= 20) & (F.length(F.regexp_replace(value, "[^A-Za-z]", "")) >= 4)
+
+
 def _valid_mentions(kind: str) -> F.Column:
-    """The valid ones of a kind's mentions, with the pattern before each."""
+    """The valid ones of a kind's mentions, with the patterns before each."""
     return F.transform(
         F.filter(kind, lambda m: _valid(kind, m["value"])),
-        lambda m: F.struct(m["start"], m["stop"], m["value"], _pattern(m["before"]).alias("pattern")),
+        lambda m: F.struct(m["start"], m["stop"], m["value"], _patterns(m["before"]).alias("patterns")),
     )
 
 
@@ -99,10 +151,13 @@ def _luhn_sum(digits: F.Column) -> F.Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
-def _pattern(before: F.Column) -> F.Column:
-    """The last two words before a match, without case and signs; null if there are not two."""
-    words = F.regexp_extract(F.lower(before), r"(\p{L}+)[^\p{L}\p{N}]+(\p{L}+)[^\p{L}\p{N}]*$", 0)
-    return F.nullif(F.trim(F.regexp_replace(words, r"[^\p{L}]+", " ")), F.lit(""))
+def _patterns(before: F.Column) -> F.Column:
+    """What leads to a match, without case: the last two words, and the last word with signs such as ``= "`` after it."""
+    lower = F.lower(before)
+    words = F.regexp_extract(lower, r"(\p{L}+)[^\p{L}\p{N}]+(\p{L}+)[^\p{L}\p{N}]*$", 0)
+    signed = F.regexp_extract(lower, r"\p{L}+[^\p{L}\p{N}]*[=:#\"'][^\p{L}\p{N}]*$", 0)
+    both = F.array(F.trim(F.regexp_replace(words, r"[^\p{L}]+", " ")), F.regexp_replace(signed, r"\s+", ""))
+    return F.filter(both, lambda pattern: pattern != "")
 
 
 def find_personal_data(
@@ -127,16 +182,14 @@ def _find_by_text(docs: DataFrame, id_col: str, text_col: str, confidence: float
     cut = docs.select(F.col(id_col).alias("doc"), F.xxhash64(id_col, text_col).alias("key"), clean.alias("text")).select(
         "doc", "key", *[_marked(F.col("text"), k).alias(k) for k in KINDS]
     )
-    found = cut.select("doc", "key", *[_mentions(F.col(k)).alias(k) for k in KINDS]).select(
-        "doc", "key", *[_valid_mentions(k).alias(k) for k in KINDS]
-    )
+    for step in (_part_blocks, _mentions):
+        cut = cut.select("doc", "key", *[step(F.col(k)).alias(k) for k in KINDS])
+    found = cut.select("doc", "key", *[_valid_mentions(k).alias(k) for k in KINDS])
     base = F.concat(*map(_of_kind, BASE_KINDS))
-    apart = F.filter(
-        "id", lambda m: ~F.exists("base", lambda b: (b["start"] < m["stop"]) & (m["start"] < b["stop"]))
-    )
+    apart = _apart(F.col("id"), F.col("base"))
     mentions = found.withColumn("base", base).select("doc", "key", "base", apart.alias("others")).checkpoint()
 
-    others = mentions.select("doc", "key", F.inline("others")).where(F.col("pattern").isNotNull())
+    others = mentions.select("doc", "key", F.inline("others")).withColumn("pattern", F.explode("patterns"))
     learnt = (
         others.join(_reliable_patterns(mentions, confidence, support), "pattern")
         .groupBy("doc", "key")
@@ -160,11 +213,11 @@ def _reliable_patterns(mentions: DataFrame, confidence: float, support: int) ->
     What a reliable pattern introduces is known from then on, with the pattern's trust as its
     score, and can make further patterns reliable. This ends when no pattern is added.
     """
-    known = mentions.select(F.inline("base")).select("pattern", "value", F.lit(1.0).alias("seed"))
-    others = mentions.select(F.inline("others")).select("pattern", "value", F.lit(0.0).alias("seed"))
+    pattern = F.explode("patterns").alias("pattern")
+    known = mentions.select(F.inline("base")).select(pattern, "value", F.lit(1.0).alias("seed"))
+    others = mentions.select(F.inline("others")).select(pattern, "value", _secret(F.col("value")).cast("double").alias("seed"))
     links = (
         known.unionByName(others)
-        .where(F.col("pattern").isNotNull())
         .groupBy("pattern", "value")
         .agg(F.max("seed").alias("seed"))
         .checkpoint()
@@ -205,26 +258,41 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         {"doc": "masked_id", "key": "masked_key", "spans": "masked_spans"}
     )
     by_start = F.array_sort(F.transform("masked_spans", lambda s: F.struct(s["start"], s["stop"], s["kind"])))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def add(s: F.Column, span: F.Column) -> F.Column:
-        text = F.substr(F.col(text_col), s["at"] + 1, span["start"] - s["at"])
-        parts = F.array(text, F.concat(F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(
-            F.greatest(s["at"], span["stop"]).alias("at"),
-            F.when(span["start"] >= s["at"], F.concat(s["parts"], parts)).otherwise(s["parts"]).alias("parts"),
-        )
-
-    masked = F.aggregate(
-        by_start, start, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(F.col(text_col), s["at"] + 1))
-    )
     same = (F.xxhash64(docs[id_col], docs[text_col]) == keyed["masked_key"]) & docs[id_col].eqNullSafe(keyed["masked_id"])
-    joined = docs.join(keyed, same, "left")
+    joined = docs.join(keyed.withColumn("masked_spans", _blocks(by_start)), same, "left")
+    masked = _masked(F.col(text_col), F.col("masked_spans"))
     return joined.withColumn(text_col, F.when(F.col("masked_spans").isNull(), F.col(text_col)).otherwise(masked)).select(
         *docs.columns
     )
 
 
+def _masked(text: F.Column, blocks: F.Column) -> F.Column:
+    """The text with the kind in place of each span; spans come sorted by start, in blocks."""
+
+    def reach(at: F.Column, block: F.Column) -> F.Column:
+        return F.greatest(at, F.array_max(F.transform(block, lambda s: s["stop"])))
+
+    def of_block(block: F.Column, begin: F.Column) -> F.Column:
+        # A block's own text is cut out once, since finding a place in a text takes as long as the text before it.
+        own = F.struct(block.alias("spans"), begin.alias("begin"), F.substr(text, begin + 1, reach(begin, block) - begin).alias("text"))
+        return F.transform(F.array(own), mask)[0]
+
+    def mask(own: F.Column) -> F.Column:
+        def add(s: F.Column, span: F.Column) -> F.Column:
+            kept = F.substr(own["text"], s["at"] - own["begin"] + 1, span["start"] - s["at"])
+            parts = F.array(kept, F.concat(F.lit("["), span["kind"], F.lit("]")))
+            return F.struct(
+                F.greatest(s["at"], span["stop"]).alias("at"),
+                F.when(span["start"] >= s["at"], F.concat(s["parts"], parts)).otherwise(s["parts"]).alias("parts"),
+            )
+
+        start = F.struct(own["begin"].alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(own["spans"], start, add, lambda s: F.array_join(s["parts"], ""))
+
+    masked = F.array_join(F.zip_with(blocks, _running(blocks, F.lit(0), reach), of_block), "")
+    return F.concat(masked, F.substr(text, F.aggregate(blocks, F.lit(0), reach) + 1))
+
+
 def _spans_of(*kinds: str) -> F.Column:
     return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
