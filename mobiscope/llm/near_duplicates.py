@@ -21,12 +21,12 @@ documents although every pair is judged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,13 +60,13 @@ def near_duplicate_groups(
         F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text")
     )
     common = _common_shingles(texts, words)
-    described = texts.mapInArrow(
-        partial(_describe, words=words, percent=percent, common=common),
-        "key long, n_shingles long, digest binary, fragments binary",
-    ).checkpoint()
-    sets = described.select("key", "n_shingles", "digest").dropDuplicates(["key"])
-
-    candidates = connected_components(sets.select(F.col("key").alias("id")), _candidate_links(described))
+    sets = (
+        texts.mapInArrow(partial(_describe, words=words), "key long, n_shingles long, digest binary")
+        .checkpoint()
+        .dropDuplicates(["key"])
+    )
+    links = _candidate_links(texts, partial(_meeting_keys, words=words, percent=percent, common=common))
+    candidates = connected_components(sets.select(F.col("key").alias("id")), links)
     classes = (
         sets.join(candidates, F.col("key") == F.col("id"))
         .groupBy("component", "digest", "n_shingles")
@@ -160,34 +160,38 @@ class _Levels:
         return np.searchsorted(self.tops, sizes), np.searchsorted(self.tops, sizes * 100 // self.percent)
 
 
-def _describe(
+def _digests(text: np.ndarray, value: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two hashes of each shingle set; zero for an empty one."""
+    filled = np.flatnonzero(sizes)
+    digests = np.zeros((len(sizes), 2), np.uint64)
+    for k in (0, 1):
+        if len(filled):
+            digests[filled, k] = np.add.reduceat(mix(value + np.uint64(k)), (np.cumsum(sizes) - sizes)[filled])
+    return digests
+
+
+def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Per text: size and digest of its shingle set."""
+    for batch in batches:
+        for piece in pieces(batch):
+            text, value = _shingles(piece, words)
+            sizes = np.bincount(text, minlength=piece.num_rows)
+            digests = pa.array([d.tobytes() for d in _digests(text, value, sizes)], pa.binary())
+            yield pa.record_batch([piece["key"], pa.array(sizes, pa.int64()), digests], ["key", "n_shingles", "digest"])
+
+
+def _meeting_keys(
     batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Per text: size and digest of its shingle set, and the hashes by which it meets candidates."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes by which sets meet candidates, as (hashes, their documents)."""
     for batch in batches:
         for piece in pieces(batch):
             text, value = _shingles(piece, words)
             sizes = np.bincount(text, minlength=piece.num_rows)
             filled = np.flatnonzero(sizes)
-            first = np.cumsum(sizes) - sizes
-            digests = np.zeros((piece.num_rows, 2), np.uint64)
-            for k in (0, 1):
-                if len(filled):
-                    digests[filled, k] = np.add.reduceat(mix(value + np.uint64(k)), first[filled])
             owners, keys = _fragment_keys(text, value, sizes, _Levels(percent, int(sizes.max(initial=0))), common)
-            owners, keys = np.append(filled, owners), np.append(mix(digests[filled, 0]), keys)
-            order = np.argsort(owners, kind="stable")
-            cuts = np.searchsorted(owners[order], np.arange(piece.num_rows + 1))
-            keys = keys[order]
-            yield pa.record_batch(
-                [
-                    piece["key"],
-                    pa.array(sizes, pa.int64()),
-                    pa.array([d.tobytes() for d in digests], pa.binary()),
-                    pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                ],
-                ["key", "n_shingles", "digest", "fragments"],
-            )
+            whole = mix(_digests(text, value, sizes)[filled, 0])
+            yield np.append(whole, keys), piece["key"].to_numpy()[np.append(filled, owners)]
 
 
 def _fragment_keys(text, value, sizes, levels: _Levels, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -231,12 +235,14 @@ def _fragment_keys(text, value, sizes, levels: _Levels, common: np.ndarray) -> t
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _candidate_links(described: DataFrame) -> DataFrame:
+def _candidate_links(texts: DataFrame, meeting_keys) -> DataFrame:
     """Links from each document to the first one that has an equal fragment, as ``src, dst``."""
-    buckets = 2 * shuffle_partitions(described.sparkSession)
+    buckets = 2 * shuffle_partitions(texts.sparkSession)
     return (
-        described.select("key", "fragments")
-        .mapInArrow(partial(_deal_keys, buckets=buckets), "bucket int, keys binary, owners binary, links binary")
+        texts.mapInArrow(
+            lambda batches: _deal_keys(meeting_keys(batches), buckets),
+            "bucket int, keys binary, owners binary, places binary, links binary",
+        )
         .groupBy("bucket")
         .applyInArrow(lambda group: _link_to_first(group, buckets), "slot int, links binary")
         .groupBy("slot")
@@ -254,37 +260,45 @@ def _first_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     return keys[new], owners[new], np.unique(links, axis=0)
 
 
-def _deal_keys(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal_keys(met: Iterator[tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
     """Settle equal keys within a chunk, and send each distinct key once to its bucket."""
     held, count = [], 0
-    for batch in batches:
-        for piece in pieces(batch, "fragments", 4 * CHUNK_KEYS):
-            sizes = pc.binary_length(piece["fragments"]).to_numpy() // 8
-            keys = np.frombuffer(b"".join(piece["fragments"].to_pylist()), np.uint64)
-            held.append((keys, np.repeat(piece["key"].to_numpy(), sizes)))
-            count += len(keys)
-            if count >= CHUNK_KEYS:
-                yield _pack_keys(held, buckets)
-                held, count = [], 0
+    for keys, owners in met:
+        held.append((keys, owners))
+        count += len(keys)
+        if count >= CHUNK_KEYS:
+            yield _pack_keys(held, buckets)
+            held, count = [], 0
     if count:
         yield _pack_keys(held, buckets)
 
 
 def _pack_keys(held: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
+    """One row per bucket: its keys, its distinct owners, and each key's place among these."""
     keys, owners, links = _first_owners(*(np.concatenate(x) for x in zip(*held)))
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    rows = [
-        (b, keys[order[i:j]].tobytes(), owners[order[i:j]].tobytes(), links[b::buckets].tobytes())
-        for b, (i, j) in enumerate(zip(cuts, cuts[1:]))
-    ]
-    types = [pa.int32(), *[pa.binary()] * 3]
+    rows = []
+    for b, (i, j) in enumerate(zip(cuts, cuts[1:])):
+        names, places = np.unique(owners[order[i:j]], return_inverse=True)
+        packed = (keys[order[i:j]], names, places.astype(_place_type(len(names))), links[b::buckets])
+        rows.append((b, *(x.tobytes() for x in packed)))
+    types = [pa.int32(), *[pa.binary()] * 4]
     return pa.record_batch(
-        [pa.array(x, t) for x, t in zip(zip(*rows), types)], ["bucket", "keys", "owners", "links"]
+        [pa.array(x, t) for x, t in zip(zip(*rows), types)], ["bucket", "keys", "owners", "places", "links"]
     )
 
 
+def _place_type(count: int) -> type:
+    return np.uint16 if count <= 1 << 16 else np.uint32
+
+
+def _read_owners(owners: bytes, places: bytes) -> np.ndarray:
+    names = np.frombuffer(owners, np.int64)
+    return names[np.frombuffer(places, _place_type(len(names)))]
+
+
 def _read_links(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.int64).reshape(-1, 2)
 
@@ -292,7 +306,7 @@ def _read_links(column: pa.ChunkedArray) -> np.ndarray:
 def _link_to_first(table: pa.Table, slots: int) -> pa.Table:
     """The links of a bucket, in one row per group of documents."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    owners = np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64)
+    owners = np.concatenate([_read_owners(*x) for x in zip(table["owners"].to_pylist(), table["places"].to_pylist())])
     links = np.unique(np.concatenate([_read_links(table["links"]), _first_owners(keys, owners)[2]]), axis=0)
     slot = links[:, 0] % slots
     order = np.argsort(slot, kind="stable")
@@ -308,24 +322,39 @@ def _distinct_links(table: pa.Table) -> pa.Table:
     return pa.table({"src": links[:, 0], "dst": links[:, 1]})
 
 
+def _blocks() -> F.Column:
+    """How many blocks a group of sets needs."""
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    return F.ceil(needed).cast("int").alias("blocks")
+
+
 def _verified_links(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between different sets of one candidate group that are similar enough, as a forest per block pair."""
-    sizes = (
-        classes.groupBy("component")
-        .agg(F.count(F.lit(1)).alias("sets"), F.sum("n_shingles").alias("total"))
-        .where(F.col("sets") > 1)
-        .select(
-            F.col("component").alias("group"),
-            F.ceil(F.greatest(F.col("sets") / BLOCK_DOCUMENTS, F.col("total") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
-        )
+    """Links between different sets of one candidate group that are similar enough, as a forest per block pair.
+
+    The sizes of linked sets differ by a bounded ratio. So a group that needs
+    several blocks is first cut into bands of sizes, and a set meets its own
+    band and the next smaller one.
+    """
+    sizes = classes.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("sets"), _blocks())
+    band = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / min(percent, 99)))).cast("int")
+    banded = classes.join(sizes.where("sets > 1"), F.col("component") == F.col("group")).select(
+        "first", "group", "n_shingles", F.explode(F.when(F.col("blocks") > 1, F.array(band, band - 1)).otherwise(F.array(F.lit(-2)))).alias("band")
+    )
+    compared = (
+        banded.join(banded.groupBy("group", "band").agg(_blocks()), ["group", "band"])
+        .groupBy("first", "group")
+        .agg(F.collect_list(F.struct("band", "blocks")).alias("bands"))
     )
-    compared = classes.join(sizes, F.col("component") == F.col("group")).select("first", "group", "blocks")
     return (
         texts.join(compared, F.col("key") == F.col("first"))
-        .mapInArrow(partial(_shingle_sets, words=words), "key long, group long, blocks int, shingles binary")
+        .mapInArrow(
+            partial(_shingle_sets, words=words),
+            "key long, group long, bands array<struct<band:int,blocks:int>>, shingles binary",
+        )
+        .select("key", "group", "shingles", F.inline("bands"))
         .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("group", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+        .groupBy("group", "band", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
         .applyInArrow(lambda group: _compare(group, percent), "src long, dst long")
     )
 
@@ -336,9 +365,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
             text, value = _shingles(piece, words)
             cuts = np.searchsorted(text, np.arange(piece.num_rows + 1))
             shingles = pa.array([value[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-            yield pa.record_batch(
-                [piece["key"], piece["group"], piece["blocks"], shingles], ["key", "group", "blocks", "shingles"]
-            )
+            yield pa.record_batch([piece["key"], piece["group"], piece["bands"], shingles], ["key", "group", "bands", "shingles"])
 
 
 def _compare(table: pa.Table, percent: int) -> pa.Table:

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from mobiscope.llm import near_duplicates
 from mobiscope.llm import near_duplicates
 from mobiscope.llm.near_duplicates import near_duplicate_groups
 
@@ -72,3 +73,22 @@ def test_passage_in_many_documents_is_common(spark):
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, key string, component long")
     assert near_duplicate_groups(docs).count() == 0
+
+
+def test_groups_in_many_blocks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 4)
+    rng = random.Random(21)
+    # Made-up words; each text loses some words of the one before it, so sizes spread over several bands.
+    text, texts = [f"w{rng.randint(0, 10**6)}" for _ in range(400)], []
+    while len(text) > 100:
+        texts.append(" ".join(text))
+        text = text[: len(text) - rng.randint(5, 60)]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    label = list(range(len(texts)))
+    for _ in texts:
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    label[a] = label[b] = min(label[a], label[b])
+    found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(label))
