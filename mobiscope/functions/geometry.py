@@ -72,6 +72,23 @@ def contains_point(edges: Column, px: Column, py: Column) -> Column:
     return F.exists(edges, lambda e: on_edge(e, px, py)) | (crossing_count(edges, px, py) % 2 == 1)
 
 
+def cell_contains_point(edges: Column, odd: Column, right: Column, px: Column, py: Column) -> Column:
+    """The test of :func:`contains_point` from the edges that touch the point's cell alone.
+
+    Each end of an edge beyond ``right``, the cell's right side, counts as a
+    crossing if it is higher than the point. In closed rings such ends come in
+    pairs, so the parity stays as it is, and an edge that doesn't touch the cell
+    counts the same for all of its points. ``odd`` is the parity of those.
+    """
+
+    def counts(e: Column) -> Column:
+        ends = [(e[x] > right) & (e[y] > py) for x, y in (("ax", "ay"), ("bx", "by"))]
+        return sum((end.cast("int") for end in ends), crosses(e, px, py).cast("int"))
+
+    parity = F.aggregate(edges, odd.cast("int"), lambda n, e: n + counts(e)) % 2 == 1
+    return F.exists(edges, lambda e: on_edge(e, px, py)) | parity
+
+
 def segment_distance(e: Column, px: Column, py: Column) -> Column:
     """Euclidean distance from (px, py) to segment ``e``."""
     dx = e["bx"] - e["ax"]
