@@ -6,12 +6,15 @@ from mobiscope.plans import (
     activity,
     clusters,
     coverage,
+    daily_update,
     geometry_audit,
     ingest,
     mobility,
     presence,
+    release,
     signal,
     subscribers,
+    territories,
 )
 from mobiscope.streaming import jobs as streaming_jobs
 
@@ -98,4 +101,11 @@ JOBS = {
     "subscriber_location_stream": streaming_jobs.subscriber_location_stream,
     "zone_presence_stream": streaming_jobs.zone_presence_stream,
     "late_ping_stream_audit": streaming_jobs.late_ping_stream_audit,
+    "presence_public_release": release.presence_public_release,
+    "presence_map_layer": release.presence_map_layer,
+    "new_site_shortlist": release.new_site_shortlist,
+    "coverage_sample_weighted": signal.coverage_sample_weighted,
+    "mobility_daily_update_job": daily_update.run_daily_update,
+    "regional_ping_feed_job": territories.run_regional_feed,
+    "territory_trip_job": territories.run_territory_trips,
 }

@@ -23,19 +23,24 @@ def band_name(hour: Column, bands: Sequence[Band] = BANDS) -> Column:
     return _chain(hour, bands, lambda b: F.lit(b.name))
 
 
+def _described(band: Band) -> Column:
+    return F.struct(
+        F.lit(band.name).alias("hour_class"),
+        F.lit(band.label).alias("datetime_class"),
+        F.lit(band.first_hour).alias("first_hour"),
+        F.lit(band.last_hour).alias("last_hour"),
+        F.lit(band.hours).alias("band_hours"),
+    )
+
+
 def band_of_hour(hour: Column, bands: Sequence[Band] = BANDS) -> Column:
     """Struct ``(hour_class, datetime_class, first_hour, last_hour, band_hours)`` of a local hour."""
-    return _chain(
-        hour,
-        bands,
-        lambda b: F.struct(
-            F.lit(b.name).alias("hour_class"),
-            F.lit(b.label).alias("datetime_class"),
-            F.lit(b.first_hour).alias("first_hour"),
-            F.lit(b.last_hour).alias("last_hour"),
-            F.lit(b.hours).alias("band_hours"),
-        ),
-    )
+    return _chain(hour, bands, _described)
+
+
+def band_named(hour_class: Column, bands: Sequence[Band] = BANDS) -> Column:
+    """The struct of :func:`band_of_hour` for a named band (NULL for other names)."""
+    return F.coalesce(*[F.when(hour_class == band.name, _described(band)) for band in bands])
 
 
 def band_hours(hour_class: Column, bands: Sequence[Band] = BANDS) -> Column:

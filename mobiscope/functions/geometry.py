@@ -177,6 +177,11 @@ def _ring_sums(ring: Column) -> Column:
     )
 
 
+def ring_area(ring: Column) -> Column:
+    """Signed area of one ring, positive if it runs counterclockwise."""
+    return _ring_sums(ring)["a2"] / 2
+
+
 def region_area_centroid(geometry: Column) -> Column:
     """Struct ``(area, cx, cy)`` of the even-odd region of a polygon.
 

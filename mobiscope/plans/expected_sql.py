@@ -976,3 +976,36 @@ BY_QUERY.update(
         "ping_ingest_stream": PING_INGEST,
     }
 )
+
+PRESENCE_PUBLIC_RELEASE = (
+    "WITH "
+    + MOBILITY_CTE
+    + r""",
+members AS (
+  SELECT m.grid_id, m.local_date, b.hour_class, m.subscriber_id
+  FROM matches m JOIN bands b ON m.hour BETWEEN b.first_hour AND b.last_hour
+),
+counted AS (
+  SELECT grid_id, local_date, hour_class, count(*) AS device_hours, count(DISTINCT subscriber_id) AS subscribers
+  FROM members GROUP BY ALL
+),
+shown AS (
+  SELECT *, CAST(0 AS BIGINT) AS pooled_zones FROM counted WHERE subscribers >= 5
+  UNION ALL
+  SELECT NULL, m.local_date, m.hour_class, count(*), count(DISTINCT m.subscriber_id), count(DISTINCT m.grid_id)
+  FROM members m JOIN counted c ON m.grid_id = c.grid_id AND m.local_date = c.local_date AND m.hour_class = c.hour_class
+  WHERE c.subscribers < 5 GROUP BY m.local_date, m.hour_class
+)
+SELECT * FROM shown WHERE subscribers >= 5"""
+)
+
+COVERAGE_SAMPLE_WEIGHTED = r"""
+SELECT published_on, grid_id, operator, sum(sample_count * signal_dbm) / sum(sample_count) AS signal_dbm,
+  CAST(sum(sample_count) AS BIGINT) AS samples, count(*) AS measurements, count(DISTINCT source) AS sources
+FROM coverage_history
+WHERE grid_id IS NOT NULL AND signal_dbm IS NOT NULL AND NOT isnan(signal_dbm) AND sample_count >= 1
+GROUP BY published_on, grid_id, operator"""
+
+BY_QUERY.update(
+    {"presence_public_release": PRESENCE_PUBLIC_RELEASE, "coverage_sample_weighted": COVERAGE_SAMPLE_WEIGHTED}
+)

@@ -82,12 +82,20 @@ def subscriber_mobility(matches: DataFrame) -> DataFrame:
     skips. Band bounds are the local first and last hour of the band shifted
     to UTC.
     """
-    band = bandfn.band_of_hour(F.col("hour"))
-    counts = (
-        matches.select("grid_id", "local_date", band.alias("band"))
+    return ranked_presence(presence_counts(matches))
+
+
+def presence_counts(matches: DataFrame) -> DataFrame:
+    """Subscriber-hours as ``device_hours`` per zone, local date and ``band``."""
+    return (
+        matches.select("grid_id", "local_date", bandfn.band_of_hour(F.col("hour")).alias("band"))
         .groupBy("grid_id", "local_date", "band")
         .agg(F.count(F.lit(1)).alias("device_hours"))
     )
+
+
+def ranked_presence(counts: DataFrame) -> DataFrame:
+    """Presence counts with the band's labels and bounds and its rank within the zone's day."""
     w = Window.partitionBy("grid_id", "local_date").orderBy("device_hours")
     return counts.select(
         "grid_id",

@@ -185,6 +185,24 @@ def blank_spot_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def coverage_sample_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One measured signal level per publication, cell and operator, weighted by the samples behind each measurement.
+
+    Modelled rows have no samples and never count. Measurements of all sources
+    are merged; ``measurements`` and ``sources`` say how many there were.
+    """
+    level = F.col("signal_dbm")
+    measured = tables.read_table(spark, tables_dir, "coverage_history").where(
+        F.col("grid_id").isNotNull() & level.isNotNull() & ~F.isnan(level) & (F.col("sample_count") >= 1)
+    )
+    return measured.groupBy("published_on", "grid_id", "operator").agg(
+        (F.sum(F.col("sample_count") * level) / F.sum("sample_count")).alias("signal_dbm"),
+        F.sum("sample_count").alias("samples"),
+        F.count(F.lit(1)).alias("measurements"),
+        F.count_distinct("source").alias("sources"),
+    )
+
+
 def coverage_category_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coverage rows per regency and operator in each exact category ``P1``..``P4`` and the rest."""
     c = cov.run_signal_coverage(spark, tables_dir)

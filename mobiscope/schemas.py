@@ -112,6 +112,19 @@ SUBSCRIBER_LOCATION = T.StructType(
     ]
 )
 
+SUBSCRIBER_MOBILITY = T.StructType(
+    [
+        T.StructField("grid_id", T.LongType()),
+        T.StructField("local_date", T.DateType()),
+        T.StructField("hour_class", T.StringType()),
+        T.StructField("datetime_class", T.StringType()),
+        T.StructField("start_date_time_utc", T.TimestampNTZType()),
+        T.StructField("end_date_time_utc", T.TimestampNTZType()),
+        T.StructField("device_hours", T.LongType()),
+        T.StructField("relative_value", T.IntegerType()),
+    ]
+)
+
 # Input tables by name.
 COVERAGE_HISTORY = T.StructType(
     [
@@ -126,8 +139,31 @@ COVERAGE_HISTORY = T.StructType(
     ]
 )
 
+DEMAND_FACTORS = T.StructType(
+    [
+        T.StructField("grid_id", T.LongType()),
+        T.StructField(
+            "poi_counts",
+            T.ArrayType(T.StructType([T.StructField("category", T.StringType()), T.StructField("pois", T.LongType())])),
+        ),
+        T.StructField("builtup_distance", T.DoubleType()),
+        T.StructField("road_distance", T.DoubleType()),
+        T.StructField("geometry", POLYGON),
+    ]
+)
+
+TERRITORIES = T.StructType(
+    [
+        T.StructField("territory_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("geometry", POLYGON),
+    ]
+)
+
 INPUTS = {
     "coverage_history": COVERAGE_HISTORY,
+    "demand_factors": DEMAND_FACTORS,
+    "territories": TERRITORIES,
     "pings": PINGS,
     "zones": ZONES,
     "demand_grid": DEMAND_GRID,

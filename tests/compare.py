@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("pings", "zones", "demand_grid", "signal_mean", "signal_weighted")
+TABLES = ("pings", "zones", "demand_grid", "signal_mean", "signal_weighted", "coverage_history")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mobiscope.plans import activity, coverage, expected_sql, geometry_audit, ingest, mobility, presence, signal, subscribers
+from mobiscope.plans import activity, coverage, expected_sql, geometry_audit, ingest, mobility, presence, release, signal, subscribers
 from mobiscope.streaming import jobs as streaming_jobs
 from tests.compare import assert_same
 
@@ -75,6 +75,8 @@ QUERIES = {
     "late_ping_stream_audit": streaming_jobs.late_ping_stream_audit,
     "zone_presence_stream": streaming_jobs.zone_presence_stream,
     "ping_ingest_stream": streaming_jobs.ping_ingest_stream,
+    "presence_public_release": release.presence_public_release,
+    "coverage_sample_weighted": signal.coverage_sample_weighted,
 }
 
 
