@@ -35,7 +35,9 @@ from mobiscope.llm.wordhash import mix, pieces, split_words, window_hashes
 from mobiscope.operators.components import connected_components
 from mobiscope.sources.tables import shared_dir
 
-CHUNK_KEYS = 1_000_000
+CHUNK_KEYS = 500_000
+# Text worked on at once; shingles and fragments take many times its size.
+PIECE_BYTES = 1 << 18
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 1_000_000
 FRAGMENT_COLUMNS = 4096
@@ -134,7 +136,7 @@ def _count_common(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
         return pa.record_batch([pa.array(value[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in pieces(batch, size=PIECE_BYTES):
             held.append(_shingles(piece, words)[1])
             rows, size = rows + piece.num_rows, size + len(held[-1])
             if size >= CHUNK_KEYS:
@@ -173,7 +175,7 @@ def _digests(text: np.ndarray, value: np.ndarray, sizes: np.ndarray) -> np.ndarr
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Per text: size and digest of its shingle set."""
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in pieces(batch, size=PIECE_BYTES):
             text, value = _shingles(piece, words)
             sizes = np.bincount(text, minlength=piece.num_rows)
             digests = pa.array([d.tobytes() for d in _digests(text, value, sizes)], pa.binary())
@@ -185,7 +187,7 @@ def _meeting_keys(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes by which sets meet candidates, as (hashes, their documents)."""
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in pieces(batch, size=PIECE_BYTES):
             text, value = _shingles(piece, words)
             sizes = np.bincount(text, minlength=piece.num_rows)
             filled = np.flatnonzero(sizes)
@@ -361,7 +363,7 @@ def _verified_links(texts: DataFrame, classes: DataFrame, words: int, percent: i
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch):
+        for piece in pieces(batch, size=PIECE_BYTES):
             text, value = _shingles(piece, words)
             cuts = np.searchsorted(text, np.arange(piece.num_rows + 1))
             shingles = pa.array([value[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())

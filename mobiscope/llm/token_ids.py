@@ -24,6 +24,8 @@ from mobiscope.llm.token_transducer import TokenTransducer
 from mobiscope.llm.wordhash import pieces
 
 DECODED_AT_ONCE = 4096
+# Text worked on at once; its words take many times its size.
+PIECE_BYTES = 1 << 18
 
 
 def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text") -> DataFrame:
@@ -37,7 +39,7 @@ def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text") -> DataFra
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = piece_ids(content)
         for batch in texts:
-            for part in pieces(pa.record_batch([batch], ["text"])):
+            for part in pieces(pa.record_batch([batch], ["text"]), size=PIECE_BYTES):
                 packed = [b"".join(map(known.__getitem__, PIECES.findall(t or ""))) for t in part["text"].to_pylist()]
                 yield pa.array(packed, pa.binary())
         known.forget()
@@ -70,7 +72,7 @@ def encode_and_decode(docs: DataFrame, ranks: str, text_col: str = "text") -> Da
     def both_ways(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, tokens = piece_ids(content), {i: t for t, i in read_ranks(content).items()}
         for batch in texts:
-            for part in pieces(pa.record_batch([batch], ["text"])):
+            for part in pieces(pa.record_batch([batch], ["text"]), size=PIECE_BYTES):
                 packed = [b"".join(map(known.__getitem__, PIECES.findall(t or ""))) for t in part["text"].to_pylist()]
                 decoded = ["".join(decode_stream(x, tokens)) for x in packed]
                 yield pa.StructArray.from_arrays(
@@ -93,7 +95,7 @@ def piece_ids(content: bytes) -> Remembered:
         ids = [ranks[data]] if data in ranks else transducer.encode(data)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return Remembered(pack, limit=250_000)
+    return Remembered(pack, limit=400_000)
 
 
 def decode_stream(packed: bytes, tokens: dict[int, bytes]) -> Iterator[str]:

@@ -17,6 +17,8 @@ a token needs a check against the one before it alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from mobiscope.llm.byte_pairs import Remembered, merge
 
 LOOKAHEAD = 4096
@@ -32,7 +34,7 @@ class TokenTransducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {t[:i] for t in ranks for i in range(1, len(t) + 1)}
         self.stand_together = Remembered(self._stand_together, MAX_NEIGHBOURS)
-        self.edges: dict[int, dict[int, list]] = {0: {}, -1: {}}
+        self.halves: dict[int, tuple[int, int]] = {}
         self.states, self.numbers = [b""], {b"": 0}
         self.endings: list[list[tuple[int, int]]] = [[]]
         self.steps: dict[int, int] = {}
@@ -99,29 +101,27 @@ class TokenTransducer:
         makes its parent. Two parts that face each other would merge across the
         boundary if their own merge ranks before both of those.
         """
-        for a, left_made, left_end in self._edge_parts(pair[0], -1):
-            for b, right_made, right_end in self._edge_parts(pair[1], 0):
+        touching = list(self._edge_parts(pair[1], 0))
+        for a, left_made, left_end in self._edge_parts(pair[0], 1):
+            for b, right_made, right_end in touching:
                 if left_made < right_end and right_made < left_end:
                     rank = self.ranks.get(a + b)
                     if rank is not None and rank < left_end and rank <= right_end:
                         return False
         return True
 
-    def _edge_parts(self, token: int, side: int) -> list[tuple[bytes, float, float]]:
-        """The parts that the last (-1) or first (0) byte of a token belongs to: (part, rank made, rank merged away)."""
-        found = self.edges[side].get(token)
+    def _edge_parts(self, token: int, side: int) -> Iterator[tuple[bytes, float, float]]:
+        """The parts that the first (0) or last (1) byte of a token belongs to: (part, rank made, rank merged away)."""
+        end = float("inf")
+        while len(part := self.tokens[token]) > 1:
+            yield part, token, end
+            end, token = token, self._halves(token)[side]
+        yield part, -1, end
+
+    def _halves(self, token: int) -> tuple[int, int]:
+        """The two tokens whose merge makes a token."""
+        found = self.halves.get(token)
         if found is None:
-            found, end, part = [], float("inf"), self.tokens[token]
-            while True:
-                made = self.ranks[part] if len(part) > 1 else -1
-                found.append((part, made, end))
-                if len(part) == 1:
-                    break
-                end, part = made, self._halves(part)[side]
-            self.edges[side][token] = found
+            parts = merge(self.tokens[token], lambda a, b: r if (r := self.ranks.get(a + b)) is not None and r < token else None)
+            found = self.halves[token] = (self.ranks[parts[0]], self.ranks[parts[1]])
         return found
-
-    def _halves(self, token: bytes) -> list[bytes]:
-        """The two parts whose merge makes a token."""
-        own = self.ranks[token]
-        return merge(token, lambda a, b: r if (r := self.ranks.get(a + b)) is not None and r < own else None)

@@ -110,10 +110,14 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np
 def pieces(
     batch: pa.RecordBatch, column: str = "text", size: int = PIECE_BYTES, rows: int | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices of whole rows with about ``size`` bytes of text each, and ``rows`` rows at most."""
+    """Cut a batch into slices of whole rows with about ``size`` bytes of text each, and ``rows`` rows at most.
+
+    After the last slice, Arrow gives back the memory it keeps of earlier batches.
+    """
     lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(lengths, dtype=np.int64) // size
     cuts = {0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows}
     cuts = sorted(cuts | set(range(0, batch.num_rows, rows or batch.num_rows or 1)))
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
