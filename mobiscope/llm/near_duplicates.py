@@ -39,7 +39,9 @@ CHUNK_KEYS = 500_000
 # Text worked on at once; shingles and fragments take many times its size.
 PIECE_BYTES = 1 << 18
 BLOCK_DOCUMENTS = 1024
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 1_500_000
+# Up to so many short rows go to all tasks, so that the texts need no shuffle.
+BROADCAST_ROWS = 500_000
 FRAGMENT_COLUMNS = 4096
 LEVEL_RATIO = 1.25
 # A shingle is common if this share of all documents has it; so there are at most 1000 times a document's shingles.
@@ -346,7 +348,10 @@ def _verified_links(texts: DataFrame, classes: DataFrame, words: int, percent: i
         banded.join(banded.groupBy("group", "band").agg(_blocks()), ["group", "band"])
         .groupBy("first", "group")
         .agg(F.collect_list(F.struct("band", "blocks")).alias("bands"))
+        .checkpoint()
     )
+    if compared.count() <= BROADCAST_ROWS:
+        compared = F.broadcast(compared)
     return (
         texts.join(compared, F.col("key") == F.col("first"))
         .mapInArrow(
