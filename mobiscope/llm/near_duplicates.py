@@ -39,7 +39,7 @@ CHUNK_KEYS = 500_000
 # Text worked on at once; shingles and fragments take many times its size.
 PIECE_BYTES = 1 << 18
 BLOCK_DOCUMENTS = 1024
-BLOCK_SHINGLES = 1_500_000
+BLOCK_SHINGLES = 700_000
 # Up to so many short rows go to all tasks, so that the texts need no shuffle.
 BROADCAST_ROWS = 500_000
 FRAGMENT_COLUMNS = 4096
