@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobiscope.llm.tables import read, shuffle_partitions
+from mobiscope.llm.tables import arrow_batches, read, shuffle_partitions
 from mobiscope.llm.wordhash import mix, pieces, split_words, window_hashes
 from mobiscope.operators.components import connected_components
 from mobiscope.sources.tables import shared_dir
@@ -38,6 +38,8 @@ from mobiscope.sources.tables import shared_dir
 CHUNK_KEYS = 500_000
 # Text worked on at once; shingles and fragments take many times its size.
 PIECE_BYTES = 1 << 18
+# Whole texts are long, so few of them travel at once.
+BATCH_ROWS = 1000
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 700_000
 # Up to so many short rows go to all tasks, so that the texts need no shuffle.
@@ -60,6 +62,11 @@ def near_duplicate_groups(
     may be taken, so ids should be unique.
     """
     shared_dir(docs.sparkSession)
+    with arrow_batches(docs.sparkSession, BATCH_ROWS):
+        return _groups(docs, words, percent, id_col, text_col)
+
+
+def _groups(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text")
     )
