@@ -41,7 +41,7 @@ PIECE_BYTES = 1 << 18
 # Whole texts are long, so few of them travel at once.
 BATCH_ROWS = 1000
 BLOCK_DOCUMENTS = 1024
-BLOCK_SHINGLES = 700_000
+BLOCK_SHINGLES = 1_200_000
 # Up to so many short rows go to all tasks, so that the texts need no shuffle.
 BROADCAST_ROWS = 500_000
 FRAGMENT_COLUMNS = 4096
