@@ -27,6 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +42,10 @@ PIECE_BYTES = 1 << 18
 # Whole texts are long, so few of them travel at once.
 BATCH_ROWS = 1000
 BLOCK_DOCUMENTS = 1024
-BLOCK_SHINGLES = 1_200_000
+BLOCK_SHINGLES = 900_000
 # Up to so many short rows go to all tasks, so that the texts need no shuffle.
 BROADCAST_ROWS = 500_000
-FRAGMENT_COLUMNS = 4096
+FRAGMENT_COLUMNS = 2048
 LEVEL_RATIO = 1.25
 # A shingle is common if this share of all documents has it; so there are at most 1000 times a document's shingles.
 COMMON_SHARE = 0.001
@@ -385,23 +386,26 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
 def _compare(table: pa.Table, percent: int) -> pa.Table:
     """Judge every pair of the group's documents by the sum of their overlaps in each fragment."""
     keys, rows = np.unique(table["key"].to_numpy(), return_index=True)
-    sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].take(pa.array(rows)).to_pylist()]
-    sizes = np.array([len(x) for x in sets])
-    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    chosen = table["shingles"].take(pa.array(rows))
+    sizes = pc.binary_length(chosen).to_numpy().astype(np.int64) // 8
+    # Only the numbers of the shingles are kept, not their hashes.
+    column, count = np.unique(
+        np.frombuffer(b"".join(chosen.to_pylist()), np.uint64), return_inverse=True, return_counts=True
+    )[1:]
     shared = count[column] > 1
-    rows = np.repeat(np.arange(len(sets)), sizes)[shared]
+    rows = np.repeat(np.arange(len(keys)), sizes)[shared]
     column = (np.cumsum(count > 1) - 1)[column[shared]]
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
-    overlap = np.zeros((len(sets), len(sets)), np.float32)
+    overlap = np.zeros((len(keys), len(keys)), np.float32)
     for start in range(0, int(column.max(initial=-1)) + 1, FRAGMENT_COLUMNS):
         a, b = np.searchsorted(column, [start, start + FRAGMENT_COLUMNS])
-        fragment = np.zeros((len(sets), FRAGMENT_COLUMNS), np.float32)
+        fragment = np.zeros((len(keys), FRAGMENT_COLUMNS), np.float32)
         fragment[rows[a:b], column[a:b] - start] = 1
         overlap += fragment @ fragment.T
     overlap = overlap.astype(np.int64)
     union = sizes[:, None] + sizes[None, :] - overlap
-    linked = (100 * overlap >= percent * union) | np.eye(len(sets), dtype=bool)
+    linked = (100 * overlap >= percent * union) | np.eye(len(keys), dtype=bool)
     label = np.argsort(np.argsort(keys))
     while True:
         spread = np.where(linked, label[None, :], len(keys)).min(axis=1)
