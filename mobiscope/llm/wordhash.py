@@ -8,6 +8,7 @@ evaluated for all starts at once by doubling. All arithmetic is modulo 2**64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,8 @@ def _byte_codes(fold_case: bool) -> np.ndarray:
 
 _CODES = {fold: _byte_codes(fold) for fold in (False, True)}
 _IS_SEPARATOR = np.isin(np.arange(256), SEPARATORS)
+# The C library's call to return freed memory to the system; only glibc has it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: None)
 
 
 @dataclass
@@ -112,7 +115,8 @@ def pieces(
 ) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of whole rows with about ``size`` bytes of text each, and ``rows`` rows at most.
 
-    After the last slice, Arrow gives back the memory it keeps of earlier batches.
+    After the last slice, Arrow and NumPy give back the memory they keep of earlier
+    batches, since Spark keeps Python workers alive between stages.
     """
     lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(lengths, dtype=np.int64) // size
@@ -121,3 +125,4 @@ def pieces(
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
     pa.default_memory_pool().release_unused()
+    _trim(0)
