@@ -27,7 +27,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -345,7 +344,8 @@ def _verified_links(texts: DataFrame, classes: DataFrame, words: int, percent: i
 
     The sizes of linked sets differ by a bounded ratio. So a group that needs
     several blocks is first cut into bands of sizes, and a set meets its own
-    band and the next smaller one.
+    band and the next smaller one. The blocks receive texts, since these take less
+    room in a shuffle than their shingles' hashes.
     """
     sizes = classes.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("sets"), _blocks())
     band = F.floor(F.log("n_shingles") / (1.0001 * math.log(100 / min(percent, 99)))).cast("int")
@@ -362,36 +362,26 @@ def _verified_links(texts: DataFrame, classes: DataFrame, words: int, percent: i
         compared = F.broadcast(compared)
     return (
         texts.join(compared, F.col("key") == F.col("first"))
-        .mapInArrow(
-            partial(_shingle_sets, words=words),
-            "key long, group long, bands array<struct<band:int,blocks:int>>, shingles binary",
-        )
-        .select("key", "group", "shingles", F.inline("bands"))
+        .select("key", "group", "text", F.inline("bands"))
         .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("group", "band", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .applyInArrow(lambda group: _compare(group, percent), "src long, dst long")
+        .applyInArrow(lambda group: _compare(group, words, percent), "src long, dst long")
     )
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch, size=PIECE_BYTES):
-            text, value = _shingles(piece, words)
-            cuts = np.searchsorted(text, np.arange(piece.num_rows + 1))
-            shingles = pa.array([value[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-            yield pa.record_batch([piece["key"], piece["group"], piece["bands"], shingles], ["key", "group", "bands", "shingles"])
-
-
-def _compare(table: pa.Table, percent: int) -> pa.Table:
+def _compare(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Judge every pair of the group's documents by the sum of their overlaps in each fragment."""
     keys, rows = np.unique(table["key"].to_numpy(), return_index=True)
-    chosen = table["shingles"].take(pa.array(rows))
-    sizes = pc.binary_length(chosen).to_numpy().astype(np.int64) // 8
+    values, sizes = [], []
+    for batch in table.select(["text"]).take(pa.array(rows)).to_batches():
+        for piece in pieces(batch, size=PIECE_BYTES):
+            text, value = _shingles(piece, words)
+            values.append(value)
+            sizes.append(np.bincount(text, minlength=piece.num_rows))
+    sizes = np.concatenate(sizes)
     # Only the numbers of the shingles are kept, not their hashes.
-    column, count = np.unique(
-        np.frombuffer(b"".join(chosen.to_pylist()), np.uint64), return_inverse=True, return_counts=True
-    )[1:]
+    column, count = np.unique(np.concatenate(values), return_inverse=True, return_counts=True)[1:]
     shared = count[column] > 1
     rows = np.repeat(np.arange(len(keys)), sizes)[shared]
     column = (np.cumsum(count > 1) - 1)[column[shared]]
