@@ -7,6 +7,7 @@ from mobiscope.plans import (
     clusters,
     coverage,
     daily_update,
+    demand_refresh,
     geometry_audit,
     ingest,
     mobility,
@@ -84,6 +85,8 @@ JOBS = {
     "subscriber_hour_key": activity.subscriber_hour_key,
     "subscriber_hour_dispersion": activity.subscriber_hour_dispersion,
     "subscriber_location_quality": activity.subscriber_location_quality,
+    "subscriber_location_median": activity.subscriber_location_median,
+    "demand_grid_refresh_job": demand_refresh.run_demand_refresh,
     "subscriber_home_zone": subscribers.subscriber_home_zone,
     "subscriber_work_zone": subscribers.subscriber_work_zone,
     "home_work_flows": subscribers.home_work_flows,
