@@ -111,4 +111,6 @@ JOBS = {
     "mobility_daily_update_job": daily_update.run_daily_update,
     "regional_ping_feed_job": territories.run_regional_feed,
     "territory_trip_job": territories.run_territory_trips,
+    "territory_cell_shares": territories.territory_cell_shares,
+    "territory_scorecard_job": territories.run_territory_scorecard,
 }

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from mobiscope.functions import bands as bandfn
 from mobiscope.functions import timeparse
 from mobiscope.operators import validate
+from mobiscope.operators.overlay import cover_shares
 from mobiscope.operators.spatial_join import points_in_polygons
+from mobiscope.plans import coverage, mobility
+from mobiscope.plans.signal import home_blank_spots
 from mobiscope.sources import tables
 
 FEED_COLUMNS = ["territory_id", "local_date", "ping_id", "subscriber_id", "event_time", "x", "y", "received_at"]
@@ -117,3 +120,68 @@ def run_territory_trips(
     trips = territory_trips(feed)
     tables.write_layer(trips, out_dir)
     return tables.read_layer(spark, out_dir, trips.schema)
+
+
+def territory_cell_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area that each territory and demand cell share, from 1 square metre on, and its share of either.
+
+    With it, figures per grid cell can be summed for areas whose borders cut across cells.
+    """
+    tables.shared_dir(spark)
+    outlines, cells = (tables.read_table(spark, tables_dir, name) for name in ("territories", "demand_grid"))
+    shares = cover_shares(outlines, cells, "territory_id", "grid_id")
+    return shares.withColumnsRenamed({"shape_share": "cell_share", "outline_share": "territory_share"})
+
+
+def territory_scorecard(territories: DataFrame, shares: DataFrame, presence: DataFrame, scores: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Presence, mean attractiveness and blank-spot share of each territory, by its ``shares`` of the cells.
+
+    ``presence`` and ``scores`` hold ``grid_id`` with ``device_hours`` and ``score``; ``flagged`` holds the
+    ``grid_id`` of blank spots; each has one row per cell. Presence is split by the cell's share inside the
+    territory, scores are weighted by area. A territory without cells has zeros, and null where there is nothing to average.
+    """
+    area = F.col("overlap_area")
+    cells = (
+        shares.join(presence.select("grid_id", "device_hours"), "grid_id", "left")
+        .join(scores.select("grid_id", "score"), "grid_id", "left")
+        .join(flagged.select("grid_id", F.lit(True).alias("flagged")), "grid_id", "left")
+    )
+    sums = cells.groupBy("territory_id").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("territory_share").alias("covered_share"),
+        F.sum(F.col("cell_share") * F.coalesce("device_hours", F.lit(0))).alias("device_hours"),
+        (F.sum(area * F.col("score")) / F.sum(F.when(F.col("score").isNotNull(), area))).alias("mean_score"),
+        (F.sum(F.when(F.col("flagged"), area).otherwise(0.0)) / F.sum(area)).alias("blank_share"),
+    )
+    nothing = {"cells": 0, "covered_share": 0.0, "device_hours": 0.0}
+    return (
+        territories.select("territory_id", "name")
+        .join(sums, "territory_id", "left")
+        .fillna(nothing)
+        .select("territory_id", "name", "cells", "covered_share", "device_hours", "mean_score", "blank_share")
+    )
+
+
+def run_territory_scorecard(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, locations: DataFrame | None = None
+) -> DataFrame:
+    """Publish the overlaps of territories and cells, then the scorecard of each territory.
+
+    Starts from the raw pings or from published subscriber ``locations``. Both tables are replaced as a whole,
+    so a run after a stopped one leaves the same tables.
+    """
+    out_dir = out_dir or tables.output_dir(spark, "territory_scorecard", tables_dir)
+    shares = territory_cell_shares(spark, tables_dir)
+    tables.write_layer(shares, f"{out_dir}/cell_shares")
+    shares = tables.read_layer(spark, f"{out_dir}/cell_shares", shares.schema)
+    presence = mobility.run_subscriber_mobility(spark, tables_dir, locations).checkpoint()
+    index = mobility.attractiveness_index(presence, tables.read_table(spark, tables_dir, "demand_grid"))
+    card = territory_scorecard(
+        tables.read_table(spark, tables_dir, "territories"),
+        shares,
+        presence.groupBy("grid_id").agg(F.sum("device_hours").alias("device_hours")),
+        index.groupBy("grid_id").agg(F.avg("attractiveness").alias("score")),
+        home_blank_spots(coverage.run_blank_spot_status(spark, tables_dir)).select("grid_id").distinct(),
+    )
+    tables.write_layer(card, f"{out_dir}/scorecard")
+    return tables.read_layer(spark, f"{out_dir}/scorecard", card.schema)

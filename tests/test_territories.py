@@ -7,11 +7,12 @@ import json
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from mobiscope.config import BANDS
 from mobiscope.operators.spatial_join import points_in_polygons
-from mobiscope.plans import activity, territories
+from mobiscope.plans import activity, mobility, signal, territories
 from mobiscope.sources import tables
 
 
@@ -59,3 +60,26 @@ def test_feed_places_every_valid_ping(spark, odd, tmp_path):
     placed = {(r["ping_id"], r["x"], r["y"]): r["territory_id"] for r in feed.where(F.col("ping_id") % 40 == 0).collect()}
     expected = {tuple(r)[:3]: r["t"] for r in inside.collect()}
     assert len(expected) > 100 and placed == {k: expected.get(k) for k in placed}
+
+
+def test_scorecard_follows_the_published_shares(spark, smallest, tmp_path):
+    card = {r["territory_id"]: r for r in territories.run_territory_scorecard(spark, smallest, str(tmp_path)).collect()}
+    assert len(card) == tables.read_table(spark, smallest, "territories").count()
+    shares = spark.read.parquet(f"{tmp_path}/cell_shares").collect()
+    presence, scores = {}, {}
+    for r in mobility.run_subscriber_mobility(spark, smallest).collect():
+        presence[r["grid_id"]] = presence.get(r["grid_id"], 0) + r["device_hours"]
+    for r in mobility.run_attractiveness_index(spark, smallest).collect():
+        if r["attractiveness"] is not None:
+            scores.setdefault(r["grid_id"], []).append(r["attractiveness"])
+    flagged = {r["grid_id"] for r in signal.blank_spot_exposure(spark, smallest).collect()}
+    for territory_id, row in card.items():
+        own = [s for s in shares if s["territory_id"] == territory_id]
+        scored = [(s["overlap_area"], sum(scores[s["grid_id"]]) / len(scores[s["grid_id"]])) for s in own if s["grid_id"] in scores]
+        area = sum(s["overlap_area"] for s in own)
+        assert row["cells"] == len(own)
+        assert row["covered_share"] == pytest.approx(sum(s["territory_share"] for s in own))
+        assert row["device_hours"] == pytest.approx(sum(s["cell_share"] * presence.get(s["grid_id"], 0) for s in own))
+        assert row["mean_score"] == (pytest.approx(sum(a * v for a, v in scored) / sum(a for a, _ in scored)) if scored else None)
+        assert row["blank_share"] == (pytest.approx(sum(s["overlap_area"] for s in own if s["grid_id"] in flagged) / area) if own else None)
+    assert any(r["device_hours"] > 0 for r in card.values())
