@@ -5,15 +5,19 @@ is cut into fragments. Fragments serve twice:
 
 * **Candidates.** Two linked sets differ in at most ``D`` shingles, a bound
   that follows from their sizes. Cut into more than ``D`` fragments, they must
-  agree on a whole fragment, so only documents with an equal fragment are
+  agree on whole fragments, so only documents with an equal fragment are
   compared. Shingles found in many documents come last in the order and are
   left out of these fragments, so a passage that many otherwise different
   documents share makes no candidates.
+* **Who takes part.** The more fragments, the more of them two linked sets
+  agree on. A set that shares fewer than that with all other sets together has
+  no link. Most long texts share a phrase with some other text, and would else
+  be chained to one group that has to be compared as a whole.
 * **Overlaps.** The candidates' overlaps are counted fragment by fragment, and
   the partial counts are summed for each pair.
 
-Documents that agree on a fragment are linked to the first of them, never to
-each other. Only one document of each set of equal documents is compared.
+Sets that agree on a fragment are linked to the first of them, never to each
+other. Only one document of each set of equal documents takes part.
 Large candidate groups are compared in blocks, each pair of blocks in its own
 task; a block reports its links as a forest, so the output is linear in its
 documents although every pair is judged.
@@ -22,7 +26,7 @@ documents although every pair is judged.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -72,29 +76,39 @@ def _groups(docs: DataFrame, words: int, percent: int, id_col: str, text_col: st
     )
     common = _common_shingles(texts, words)
     sets = (
-        texts.mapInArrow(partial(_describe, words=words), "key long, n_shingles long, digest binary")
+        texts.mapInArrow(partial(_describe, words=words), "key long, n_shingles long, digest binary, set_id long")
         .checkpoint()
         .dropDuplicates(["key"])
     )
-    links = _candidate_links(texts, partial(_meeting_keys, words=words, percent=percent, common=common))
-    candidates = connected_components(sets.select(F.col("key").alias("id")), links)
+    fragments = partial(_fragments, words=words, percent=percent, common=common)
     classes = (
-        sets.join(candidates, F.col("key") == F.col("id"))
-        .groupBy("component", "digest", "n_shingles")
-        .agg(F.min("key").alias("first"))
+        sets.where("n_shingles > 0")
+        .groupBy("digest", "n_shingles", "set_id")
+        .agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies"))
+        .join(_sets_sharing_enough(texts, fragments).withColumn("near", F.lit(True)), "set_id", "left")
+        .where("near or copies > 1")
         .checkpoint()
     )
-    links = _verified_links(texts, classes, words, percent)
-    groups = connected_components(classes.select(F.col("first").alias("id")), links)
-    merged = classes.join(groups, F.col("first") == F.col("id")).select(
-        "digest", F.col("n_shingles").alias("size"), F.col("id").alias("first"), groups["component"]
+    near = classes.where("near").select("first", "n_shingles")
+    chosen = texts.join(_small(near.select("first")), F.col("key") == F.col("first"), "left_semi")
+    candidates = connected_components(near.select(F.col("first").alias("id")), _candidate_links(chosen, fragments))
+    compared = near.join(candidates, F.col("first") == F.col("id")).select("first", "n_shingles", "component").checkpoint()
+    links = _verified_links(texts, compared, words, percent)
+    groups = connected_components(near.select(F.col("first").alias("id")), links)
+    merged = classes.join(groups, F.col("first") == F.col("id"), "left").select(
+        "digest", F.col("n_shingles").alias("size"), F.coalesce("component", "first").alias("component")
     )
-    by_set = (sets["digest"] == merged["digest"]) & (F.col("n_shingles") == F.col("size")) & (F.col("n_shingles") > 0)
+    by_set = (sets["digest"] == merged["digest"]) & (F.col("n_shingles") == F.col("size"))
     return sets.join(merged, by_set, "left").select(
         F.col("key").alias(id_col), "n_shingles", F.coalesce("component", "key").alias("component_id")
     )
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """Short stored rows, sent to all tasks if they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def near_duplicate_components(spark, tables_dir: str) -> DataFrame:
     """Per document: its number of 3-word shingles and its group at a similarity of 0.9."""
     return near_duplicate_groups(read(spark, tables_dir, "documents", "doc_id", "text"), words=3, percent=90)
@@ -181,42 +195,62 @@ def _digests(text: np.ndarray, value: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return digests
 
 
+def _set_ids(digests: np.ndarray) -> np.ndarray:
+    """A number of 47 bits for each set; ``_sets_sharing_enough`` uses the other bits."""
+    return (digests[:, 0] >> np.uint64(64 - 47)).astype(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Per text: size and digest of its shingle set."""
+    """Per text: size, digest and number of its shingle set."""
     for batch in batches:
         for piece in pieces(batch, size=PIECE_BYTES):
             text, value = _shingles(piece, words)
             sizes = np.bincount(text, minlength=piece.num_rows)
-            digests = pa.array([d.tobytes() for d in _digests(text, value, sizes)], pa.binary())
-            yield pa.record_batch([piece["key"], pa.array(sizes, pa.int64()), digests], ["key", "n_shingles", "digest"])
+            digests = _digests(text, value, sizes)
+            packed = pa.array([d.tobytes() for d in digests], pa.binary())
+            yield pa.record_batch(
+                [piece["key"], pa.array(sizes, pa.int64()), packed, pa.array(_set_ids(digests))],
+                ["key", "n_shingles", "digest", "set_id"],
+            )
 
 
-def _meeting_keys(
-    batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray
+def _fragments(
+    batches: Iterator[pa.RecordBatch], words: int, percent: int, common: np.ndarray, count: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes by which sets meet candidates, as (hashes, their documents)."""
+    """The hashes of the sets' fragments, as (hashes, their documents).
+
+    With ``count``, the document's place is taken by its set: its number,
+    and in the last 16 bits how many fragments it must share to have a link.
+    """
     for batch in batches:
         for piece in pieces(batch, size=PIECE_BYTES):
             text, value = _shingles(piece, words)
             sizes = np.bincount(text, minlength=piece.num_rows)
-            filled = np.flatnonzero(sizes)
-            owners, keys = _fragment_keys(text, value, sizes, _Levels(percent, int(sizes.max(initial=0))), common)
-            whole = mix(_digests(text, value, sizes)[filled, 0])
-            yield np.append(whole, keys), piece["key"].to_numpy()[np.append(filled, owners)]
+            levels = _Levels(percent, int(sizes.max(initial=0)))
+            owners, keys, needed = _fragment_keys(text, value, sizes, levels, common)
+            names = piece["key"].to_numpy()
+            if count:
+                names = _set_ids(_digests(text, value, sizes)) << 16 | np.minimum(needed, 0xFFFF)
+            yield keys, names[owners]
 
 
-def _fragment_keys(text, value, sizes, levels: _Levels, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fragment_keys(
+    text: np.ndarray, value: np.ndarray, sizes: np.ndarray, levels: _Levels, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text number, hash) for each fragment of each set at each of its levels, without common shingles.
 
     Linked sets agree on more fragments than both leave empty, except where a
     set leaves unusually many empty. Such sets also meet by their first
     shingles: of two sets with at most D differences, the first D + 1 of each
     have one in common.
+
+    Third, for each set, the least number of these hashes that it shares with any set it links with.
     """
     frequent = np.isin(value, common)
     order = np.lexsort((value, frequent, text))
     value, frequent = value[order], frequent[order]
     owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    needed = np.full(len(sizes), np.iinfo(np.int64).max)
     low, high = levels.span(sizes)
     rank = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     for step in range(int((high - low).max(initial=-1)) + 1):
@@ -239,19 +273,66 @@ def _fragment_keys(text, value, sizes, levels: _Levels, common: np.ndarray) -> t
             owners.append(rare_own[first])
             keys.append(mix(np.add.reduceat(mix(rare_values), first) + mix(place)))
         empty = levels.fragments[level] - np.bincount(rare_own[first], minlength=len(sizes))
-        sparse = used & (empty >= levels.fragments[level] - levels.differences[level])
-        leading &= sparse[own]
+        agreed = levels.fragments[level] - levels.differences[level] - empty
+        needed[used] = np.minimum(needed, np.maximum(agreed, 1))[used]
+        leading &= (used & (agreed <= 0))[own]
         owners.append(own[leading])
         keys.append(mix(values[leading] ^ mix(at[leading].astype(np.uint64))))
-    return np.concatenate(owners), np.concatenate(keys)
+    return np.concatenate(owners), np.concatenate(keys), needed
+
+
+def _sets_sharing_enough(texts: DataFrame, fragments: Callable) -> DataFrame:
+    """``set_id`` of each set that shares as many fragments with other sets as a link takes."""
+    buckets = 2 * shuffle_partitions(texts.sparkSession)
+    shared = (
+        texts.mapInArrow(
+            lambda batches: _deal(fragments(batches, count=True), partial(_pack_owners, buckets=buckets)),
+            "bucket int, keys binary, owners binary, places binary",
+        )
+        .groupBy("bucket")
+        .applyInArrow(_count_shared, "owner long, n long")
+    )
+    enough = shared.groupBy("owner").agg(F.sum("n").alias("n")).where(F.col("n") >= F.col("owner").bitwiseAND(0xFFFF))
+    return enough.select(F.shiftright("owner", 16).alias("set_id")).distinct()
+
+
+def _pack_owners(held: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
+    """One row per bucket: half of each key, the distinct owners, and each key's place among these.
+
+    Keys that are equal in the half and the bucket are taken for equal, which at most lets a set take part in vain.
+    """
+    keys, owners = (np.concatenate(x) for x in zip(*held))
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    halves, owners, rows = (keys[order] >> np.uint64(32)).astype(np.uint32), owners[order], []
+    for b, (i, j) in enumerate(zip(cuts, cuts[1:])):
+        names, places = np.unique(owners[i:j], return_inverse=True)
+        rows.append((b, halves[i:j].tobytes(), names.tobytes(), places.astype(_place_type(len(names))).tobytes()))
+    types = [pa.int32(), *[pa.binary()] * 3]
+    return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["bucket", "keys", "owners", "places"])
+
+
+def _count_shared(table: pa.Table) -> pa.Table:
+    """How many of its keys in a bucket each owner shares with another."""
+    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32)
+    owners = np.concatenate([_read_owners(*x) for x in zip(table["owners"].to_pylist(), table["places"].to_pylist())])
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    same = keys[1:] == keys[:-1]
+    new = np.append(True, ~same | (owners[1:] != owners[:-1]))[: len(keys)]
+    keys, owners = keys[new], owners[new]
+    same = keys[1:] == keys[:-1]
+    names, counts = np.unique(owners[np.append(same, False) | np.append(False, same)] if len(keys) else owners, return_counts=True)
+    return pa.table({"owner": names, "n": counts})
 
 
-def _candidate_links(texts: DataFrame, meeting_keys) -> DataFrame:
+def _candidate_links(texts: DataFrame, fragments: Callable) -> DataFrame:
     """Links from each document to the first one that has an equal fragment, as ``src, dst``."""
     buckets = 2 * shuffle_partitions(texts.sparkSession)
     return (
         texts.mapInArrow(
-            lambda batches: _deal_keys(meeting_keys(batches), buckets),
+            lambda batches: _deal(fragments(batches), partial(_pack_keys, buckets=buckets)),
             "bucket int, keys binary, owners binary, places binary, links binary",
         )
         .groupBy("bucket")
@@ -271,21 +352,21 @@ def _first_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     return keys[new], owners[new], np.unique(links, axis=0)
 
 
-def _deal_keys(met: Iterator[tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Settle equal keys within a chunk, and send each distinct key once to its bucket."""
+def _deal(met: Iterator[tuple[np.ndarray, np.ndarray]], pack: Callable) -> Iterator[pa.RecordBatch]:
+    """Pack the keys and their owners chunk by chunk."""
     held, count = [], 0
     for keys, owners in met:
         held.append((keys, owners))
         count += len(keys)
         if count >= CHUNK_KEYS:
-            yield _pack_keys(held, buckets)
+            yield pack(held)
             held, count = [], 0
     if count:
-        yield _pack_keys(held, buckets)
+        yield pack(held)
 
 
 def _pack_keys(held: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
-    """One row per bucket: its keys, its distinct owners, and each key's place among these."""
+    """Settle equal keys within a chunk. One row per bucket: its keys, its distinct owners, and each key's place among these."""
     keys, owners, links = _first_owners(*(np.concatenate(x) for x in zip(*held)))
     bucket = (keys % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
@@ -358,10 +439,8 @@ def _verified_links(texts: DataFrame, classes: DataFrame, words: int, percent: i
         .agg(F.collect_list(F.struct("band", "blocks")).alias("bands"))
         .checkpoint()
     )
-    if compared.count() <= BROADCAST_ROWS:
-        compared = F.broadcast(compared)
     return (
-        texts.join(compared, F.col("key") == F.col("first"))
+        texts.join(_small(compared), F.col("key") == F.col("first"))
         .select("key", "group", "text", F.inline("bands"))
         .withColumn("own", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -92,3 +93,21 @@ def test_groups_in_many_blocks_lose_no_link(spark, monkeypatch):
                     label[a] = label[b] = min(label[a], label[b])
     found = near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(label))
+
+
+def test_long_texts_that_share_a_passage_are_not_compared(spark, monkeypatch):
+    compared = []
+    verified = near_duplicates._verified_links
+    monkeypatch.setattr(
+        near_duplicates, "_verified_links", lambda texts, sets, *a: compared.extend(sets.collect()) or verified(texts, sets, *a)
+    )
+    rng = random.Random(3)
+    # Made-up texts of 800 words; each has a passage of 60 words in common with the next one. The last two are near duplicates.
+    passages = [[f"w{rng.randint(0, 10**9)}" for _ in range(60)] for _ in range(41)]
+    texts = [a + [f"w{rng.randint(0, 10**9)}" for _ in range(680)] + b for a, b in zip(passages, passages[1:])]
+    texts.append([*texts[-1][:-5], "other"])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(docs).collect()}
+    assert groups == {**{i: i for i in range(40)}, 40: 39}
+    sizes = Counter(r["component"] for r in compared)
+    assert max(sizes.values()) == 2
