@@ -258,6 +258,16 @@ def test_nearest_polygon_by_boundary_distance(spark):
     assert got == {1: (3, 5.0), 2: (5, 3.0), 3: (None, None)}
 
 
+def test_nearest_polygon_sends_no_layer_through_the_driver(spark):
+    corners = [(0.0, 0.0), (0.0, 9.0), (9.0, 9.0), (9.0, 0.0), (0.0, 0.0)]
+    ring = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in corners])
+    zones = spark.range(3).select(F.col("id").alias("grid_id"), F.array(ring).alias("geometry"))
+    points = spark.range(3).select("id", (F.col("id") + 12.0).alias("x"), (F.col("id") * 0.5).alias("y"))
+    near = nearest_polygon(points, zones, ["id"])
+    assert "BroadcastHashJoin [_bx" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {(r.id, r.grid_id, r.distance) for r in near.collect()} == {(i, 0, 3.0 + i) for i in range(3)}
+
+
 def test_region_area_centroid_with_hole_and_islands(spark):
     two_parts = square(0.0, 0.0, 2.0, 2.0) + square(10.0, 0.0, 12.0, 2.0)
     df = spark.createDataFrame([(1, L_SHAPE), (2, two_parts), (3, None), (4, [])], schemas.ZONES)
