@@ -101,3 +101,7 @@ def test_equal_demand_values_have_no_significant_cluster(spark):
     for values in ([(1, 0.5), (2, 0.5)], [(1, 0.2), (2, 0.9)], [(1, 0.5), (2, 0.5), (3, 0.5)]):
         result = local_morans_i(spark.createDataFrame(values, "grid_id long, value double"), pairs).collect()
         assert {r["cluster"] for r in result} == {"Insignificant"}
+
+
+def test_cell_profiles_do_not_repeat_the_ping_work(spark, smallest):
+    assert "date_time" not in _plan(JOBS["cell_profile_clusters"](spark, smallest))
