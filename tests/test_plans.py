@@ -105,3 +105,7 @@ def test_equal_demand_values_have_no_significant_cluster(spark):
 
 def test_cell_profiles_do_not_repeat_the_ping_work(spark, smallest):
     assert "date_time" not in _plan(JOBS["cell_profile_clusters"](spark, smallest))
+
+
+def test_daily_distinct_uses_sketches_that_grow(spark, smallest):
+    assert "hll_sketch_agg" in _plan(JOBS["zone_daily_distinct_approx"](spark, smallest))
