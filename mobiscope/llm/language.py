@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +76,9 @@ def _bucket(gram: np.ndarray) -> np.ndarray:
 
 
 def _scaled(rows: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1 in place; zeros stay."""
     length = np.linalg.norm(rows, axis=1, keepdims=True)
-    return np.divide(rows, length, out=np.zeros_like(rows), where=length > 0)
+    return np.divide(rows, length, out=rows, where=length > 0)
 
 
 @dataclass
@@ -89,7 +91,10 @@ class LanguageModel:
     least: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
-        return _scaled(np.log1p(counts.astype(np.float32)) * self.weights)
+        rows = counts.astype(np.float32)
+        np.log1p(rows, out=rows)
+        rows *= self.weights
+        return _scaled(rows)
 
     def nearest(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number and cosine of the nearest centroid of each text, and the text's size as a power of 2."""
@@ -123,12 +128,12 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     both = chosen.withColumn("excerpt", F.substr("text", start.cast("int"), size.cast("int"))).select(
         "lang", F.posexplode(F.array("text", "excerpt")).alias("part", "text")
     )
-    rows = both.select("lang", "part", F.arrow_udf(_packed_counts, "binary")("text").alias("counts")).collect()
-    whole, excerpts = (
-        np.array([np.frombuffer(r["counts"], np.uint16) for r in rows if r["part"] == part]).reshape(-1, BUCKETS)
-        for part in (0, 1)
-    )
-    model = _cluster([r["lang"] for r in rows if r["part"] == 0], whole)
+    rows = both.select("lang", "part", F.arrow_udf(_packed_counts, "binary")("text").alias("counts")).toArrow()
+    rows = [rows.filter(pc.equal(rows["part"], part)) for part in (0, 1)]
+    whole, excerpts = (_unpacked_counts(part["counts"]) for part in rows)
+    langs = rows[0]["lang"].to_pylist()
+    del rows
+    model = _cluster(langs, whole)
     if model is not None:
         model.least = _least_cosines(model, [whole, excerpts])
     return model
@@ -159,15 +164,22 @@ def _packed_counts(texts: pa.Array) -> pa.Array:
     return pa.array([row.tobytes() for row in counts], pa.binary())
 
 
+def _unpacked_counts(packed: pa.ChunkedArray) -> np.ndarray:
+    counts = np.zeros((len(packed), BUCKETS), np.uint16)
+    for row, value in zip(counts, packed):
+        row[:] = np.frombuffer(value.as_buffer(), np.uint16)
+    return counts
+
+
 def _cluster(langs: list[str], counts: np.ndarray) -> LanguageModel | None:
     """Weigh n-grams by their document frequency and cluster each language's texts by cosine."""
     if not langs:
         return None
     weights = np.log((1 + len(langs)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     model = LanguageModel([], np.zeros((0, BUCKETS), np.float32), weights, np.zeros((0, SIZES)))
-    vectors, names, centroids = model.vectors(counts), np.array(langs), []
+    names, centroids = np.array(langs), []
     for lang in sorted(set(langs)):
-        own = vectors[names == lang]
+        own = model.vectors(counts[names == lang])
         own = own[own.any(axis=1)]
         if not len(own):
             continue

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from mobiscope.llm.cover_tree_search import exact_top_k
-from mobiscope.llm.language import fit_languages, identify_language
+from mobiscope.llm.language import BUCKETS, _cluster, fit_languages, identify_language
 from mobiscope.llm.personal_data import find_personal_data, mask_personal_data
 from mobiscope.llm.projection_forest_search import nearest_vectors
 from mobiscope.llm.source_mixing import mix_sources
@@ -118,3 +120,13 @@ def test_long_texts_in_other_languages_are_rejected(spark, sf001):
     short = known.select(F.substring_index("text", " ", 4).alias("text")).where(F.col("text").rlike("[a-z]{3}"))
     assert identify_language(known, model).where("rejected").count() <= 0.005 * known.count()
     assert identify_language(short, model).where("rejected").count() <= 0.01 * short.count()
+
+
+def test_clustering_languages_holds_the_vectors_of_one_at_a_time():
+    counts = np.random.default_rng(1).integers(0, 3, (1600, BUCKETS)).astype(np.uint16)
+    tracemalloc.start()
+    model = _cluster([f"l{i % 8}" for i in range(len(counts))], counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(model.languages)) == 8
+    assert peak < 2 * counts.nbytes
