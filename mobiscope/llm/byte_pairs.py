@@ -5,15 +5,15 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import regex
 
-# How a text is cut into pieces before merging: contractions, words, numbers, other signs, white space.
+# How a text is cut into pieces before merging: words (tried first, as most are), numbers, contractions, other signs, white space.
 PIECES = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"""
+    r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\p{White_Space}\p{L}\p{N}]+"""
     r"""|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
 
@@ -106,6 +106,18 @@ class Remembered(dict):
         self[key] = value
         return value
 
+    def prepare(self, keys: set, compute_all: Callable[[list], Iterable]) -> None:
+        """Work out what is not remembered for ``keys``, all together. Then all of them are at hand, also if above the limit."""
+        absent = [k for k in keys if k not in self]
+        results = {k: self.older[k] for k in absent if k in self.older}
+        missing = [k for k in absent if k not in results]
+        results.update(zip(missing, compute_all(missing)))
+        if len(self) + len(results) > self.limit // 2:
+            results.update((k, self[k]) for k in keys if k in self)
+            self.older = dict(self)
+            self.clear()
+        self.update(results)
+
     def forget(self) -> None:
         """Free the memory, for whatever the Python worker runs next."""
         self.clear()

@@ -24,8 +24,8 @@ from mobiscope.llm.token_transducer import TokenTransducer
 from mobiscope.llm.wordhash import pieces
 
 DECODED_AT_ONCE = 4096
-# Text worked on at once; its words take many times its size.
-PIECE_BYTES = 1 << 18
+# Text worked on at once; its words take many times its size, but many new ones are encoded faster together.
+PIECE_BYTES = 1 << 20
 
 
 def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text") -> DataFrame:
@@ -40,8 +40,7 @@ def encode_texts(docs: DataFrame, ranks: str, text_col: str = "text") -> DataFra
         known = piece_ids(content)
         for batch in texts:
             for part in pieces(pa.record_batch([batch], ["text"]), size=PIECE_BYTES):
-                packed = [b"".join(map(known.__getitem__, PIECES.findall(t or ""))) for t in part["text"].to_pylist()]
-                yield pa.array(packed, pa.binary())
+                yield pa.array(known.pack(part["text"].to_pylist()), pa.binary())
         known.forget()
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "binary")(F.col(text_col)))
@@ -73,7 +72,7 @@ def encode_and_decode(docs: DataFrame, ranks: str, text_col: str = "text") -> Da
         known, tokens = piece_ids(content), {i: t for t, i in read_ranks(content).items()}
         for batch in texts:
             for part in pieces(pa.record_batch([batch], ["text"]), size=PIECE_BYTES):
-                packed = [b"".join(map(known.__getitem__, PIECES.findall(t or ""))) for t in part["text"].to_pylist()]
+                packed = known.pack(part["text"].to_pylist())
                 decoded = ["".join(decode_stream(x, tokens)) for x in packed]
                 yield pa.StructArray.from_arrays(
                     [pa.array(packed, pa.binary()), pa.array(decoded, pa.string())], ["token_ids", "decoded"]
@@ -84,18 +83,29 @@ def encode_and_decode(docs: DataFrame, ranks: str, text_col: str = "text") -> Da
     return added.withColumns({"decoded": F.col("token_ids.decoded"), "token_ids": F.col("token_ids.token_ids")})
 
 
-@lru_cache(maxsize=2)
-def piece_ids(content: bytes) -> Remembered:
+class PieceIds(Remembered):
     """Packed ids by piece. A piece that the vocabulary holds whole is that token; the transducer cuts the others."""
-    ranks = read_ranks(content)
-    transducer = TokenTransducer(ranks)
 
-    def pack(piece: str) -> bytes:
-        data = piece.encode()
-        ids = [ranks[data]] if data in ranks else transducer.encode(data)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def __init__(self, ranks: dict[bytes, int], limit: int = 300_000):
+        super().__init__(lambda piece: next(self._pack_pieces([piece])), limit)
+        self.ranks, self.transducer = ranks, TokenTransducer(ranks)
+
+    def pack(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text. Pieces that are new are encoded together."""
+        found = [PIECES.findall(t or "") for t in texts]
+        self.prepare(set().union(*found), self._pack_pieces)
+        return [b"".join(map(self.__getitem__, f)) for f in found]
+
+    def _pack_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        data = [p.encode() for p in pieces]
+        cut = self.transducer.encode_all([d for d in data if d not in self.ranks])
+        return (struct.pack("<I", self.ranks[d]) if d in self.ranks else next(cut) for d in data)
 
-    return Remembered(pack, limit=300_000)
+
+@lru_cache(maxsize=2)
+def piece_ids(content: bytes) -> PieceIds:
+    """The pieces remembered for a rank file, by its content."""
+    return PieceIds(read_ranks(content))
 
 
 def decode_stream(packed: bytes, tokens: dict[int, bytes]) -> Iterator[str]:

@@ -13,17 +13,26 @@ lookahead of bounded length, and the memory doesn't grow with the text.
 A cut into tokens is the one that merging gives exactly if every two
 neighbouring tokens come out unchanged when their joined bytes are merged, so
 a token needs a check against the one before it alone.
+
+Most pieces are short words. Many of them take each step together, as arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+
 from mobiscope.llm.byte_pairs import Remembered, merge
 
 LOOKAHEAD = 4096
 MAX_NEIGHBOURS = 100_000
 NONE = -1
+# Pieces of up to so many bytes are encoded together, at most so many at once.
+SHORT_BYTES = 64
+TOGETHER = 16_384
+# Remembered checks of neighbours for pieces encoded together: a power of two.
+CHECK_BITS = 20
 
 
 class TokenTransducer:
@@ -38,6 +47,66 @@ class TokenTransducer:
         self.states, self.numbers = [b""], {b"": 0}
         self.endings: list[list[tuple[int, int]]] = [[]]
         self.steps: dict[int, int] = {}
+        # By token: its length, and the longest token that is an end of it.
+        self.lengths = np.zeros(max(self.tokens) + 1, np.int64)
+        self.shorter = np.full(len(self.lengths), NONE)
+        for text, token in ranks.items():
+            self.lengths[token] = len(text)
+            self.shorter[token] = next((ranks[text[i:]] for i in range(1, len(text)) if text[i:] in ranks), NONE)
+        self.checks = np.full(1 << CHECK_BITS, -1)
+
+    def encode_all(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The token ids of each piece, packed as little-endian unsigned 32-bit integers."""
+        packed: dict[bytes, bytes] = {}
+        short = sorted({p for p in pieces if 0 < len(p) <= SHORT_BYTES}, key=len, reverse=True)
+        for start in range(0, len(short), TOGETHER):
+            some = short[start : start + TOGETHER]
+            packed.update(zip(some, self._encode_together(some)))
+        for piece in pieces:
+            yield packed[piece] if piece in packed else np.array(self.encode(piece), "<u4").tobytes()
+
+    def _encode_together(self, pieces: list[bytes]) -> Iterator[bytes]:
+        """The packed token ids of short pieces, which come longest first."""
+        sizes, width = np.array([len(p) for p in pieces]), len(pieces[0])
+        data = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
+        # The last token up to each place of each piece.
+        last = np.full((len(pieces), width + 1), NONE, np.int64)
+        state = np.zeros(len(pieces), np.int64)
+        for place in range(1, width + 1):
+            rows = np.arange(np.searchsorted(-sizes, -place, side="right"))
+            keys, which = np.unique(state[rows] << 8 | data[rows, place - 1], return_inverse=True)
+            states = [self.steps[k] if k in self.steps else self._step(k) for k in keys.tolist()]
+            state = np.array(states)[which]
+            token = np.array([self.endings[s][0][1] for s in states])[which]
+            while len(rows):
+                fits = self._fit(last[rows, place - self.lengths[token]], token)
+                last[rows[fits], place] = token[fits]
+                rows, token = rows[~fits], self.shorter[token[~fits]]
+        used, rows, place = np.zeros(last.shape, bool), np.arange(len(pieces)), sizes
+        while len(rows):
+            used[rows, place] = True
+            place = place - self.lengths[last[rows, place]]
+            rows, place = rows[place > 0], place[place > 0]
+        ids, stops = last[used].astype("<u4").tobytes(), np.cumsum(4 * used.sum(axis=1)).tolist()
+        return (ids[a:b] for a, b in zip([0, *stops], stops))
+
+    def _fit(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Whether each token stands together with the one before it; every token can be the first."""
+        pairs = before + 1 << 32 | token
+        places = self._check_places(pairs)
+        known = self.checks[places]
+        new = known >> 1 != pairs
+        if new.any():
+            missing, which = np.unique(pairs[new], return_inverse=True)
+            found = [p >> 32 == 0 or self._stand_together(((p >> 32) - 1, p & 0xFFFFFFFF)) for p in missing.tolist()]
+            checked = missing << 1 | np.array(found)
+            self.checks[self._check_places(missing)] = checked
+            known[new] = checked[which]
+        return (known & 1).astype(bool)
+
+    @staticmethod
+    def _check_places(pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - CHECK_BITS)
 
     def encode(self, piece: bytes) -> list[int]:
         """The token ids of one piece."""

@@ -10,9 +10,10 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-from mobiscope.llm.byte_pairs import read_ranks
+from mobiscope.llm.byte_pairs import Remembered, read_ranks
 from mobiscope.llm.token_counts import count_tokens
 from mobiscope.llm.token_ids import decode_ids, decode_stream, encode_and_decode, encode_texts
+from mobiscope.llm.token_transducer import TokenTransducer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -64,6 +65,25 @@ def test_both_ways_at_once_equals_encoding_and_decoding(spark):
     assert encode_and_decode(docs, ranks).select(*docs.columns, "token_ids", "decoded").orderBy("doc_id").collect() == apart
 
 
+def test_pieces_encoded_together_equal_those_encoded_alone():
+    """The pieces are made up: random words, runs of one sign, and an empty and a long piece."""
+    rng = random.Random(5)
+    pieces = ["".join(rng.choices(" aeinrstößñ日'-", k=rng.randint(1, 20))).encode() for _ in range(3000)]
+    pieces += [b"", b"-" * 64, b"-" * 65, b"ab" * 3000]
+    transducer = TokenTransducer(read_ranks(Path(tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes()))
+    together = [np.frombuffer(ids, "<u4").tolist() for ids in transducer.encode_all(pieces)]
+    assert together == [transducer.encode(p) for p in pieces]
+
+
+def test_prepared_results_are_at_hand_beyond_the_limit():
+    asked = []
+    squares = Remembered(lambda k: k * k, limit=10)
+    for keys in ({1, 2, 3}, {2, 3, 4, 5}, {1, 5, 6}, set(range(20))):
+        squares.prepare(keys, lambda missing: [asked.append(k) or k * k for k in missing])
+        assert all(dict.get(squares, k) == k * k for k in keys)
+    assert sorted(asked) == list(range(20))
+
+
 def test_broken_bytes_and_split_characters_decode():
     tokens = {0: "é".encode()[:1], 1: "é".encode()[1:], 2: b"x"}
     packed = np.array([0, 1, 2] * 5000 + [0], "<u4").tobytes()
