@@ -14,6 +14,7 @@ from mobiscope.config import UTC_OFFSET_HOURS
 from mobiscope.functions import timeparse
 from mobiscope.operators import validate
 from mobiscope.operators.ranking import top_k_per_group
+from mobiscope.operators.spread import spread
 from mobiscope.sources import tables
 
 TYPED_COLUMNS = [f.name for f in schemas.TYPED_PINGS.fields]
@@ -163,16 +164,18 @@ def hourly_ping_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per local hour: valid rows, distinct pings, distinct subscribers and rows arriving late.
 
     A row is late when it arrives more than an hour after its local hour ends.
-    Rows are first reduced per hour and subscriber (copies of a ping share
-    both), so the hourly step needs no distinct count over raw rows.
+    Rows are first reduced per ping, in many small tasks, then per hour and
+    subscriber (copies of a ping share both), so the hourly step needs no
+    distinct count over raw rows.
     """
     typed = validate.typed_pings(tables.read_table(spark, tables_dir, "pings"))
     hour_end_utc = timeparse.utc_epoch_seconds(F.col("hour_start"), UTC_OFFSET_HOURS) + 3600
     late = timeparse.instant_seconds(F.col("received_at")) > hour_end_utc + 3600
-    per_subscriber = typed.groupBy("hour_start", "subscriber_id").agg(
+    rows = typed.select("hour_start", "subscriber_id", "ping_id", late.alias("late"))
+    per_subscriber = spread(rows, "hour_start", "subscriber_id", "ping_id").groupBy("hour_start", "subscriber_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("ping_id").alias("pings"),
-        F.count(F.when(late, 1)).alias("late"),
+        F.count(F.when(F.col("late"), 1)).alias("late"),
     )
     return per_subscriber.groupBy("hour_start").agg(
         F.sum("rows").cast("long").alias("ping_rows"),

@@ -109,3 +109,7 @@ def test_cell_profiles_do_not_repeat_the_ping_work(spark, smallest):
 
 def test_daily_distinct_uses_sketches_that_grow(spark, smallest):
     assert "hll_sketch_agg" in _plan(JOBS["zone_daily_distinct_approx"](spark, smallest))
+
+
+def test_hourly_volume_groups_pings_in_tasks_that_are_not_merged(spark, smallest):
+    assert "REPARTITION_BY_NUM" in _plan(JOBS["hourly_ping_volume"](spark, smallest))
