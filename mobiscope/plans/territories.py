@@ -16,6 +16,7 @@ from mobiscope.functions import timeparse
 from mobiscope.operators import validate
 from mobiscope.operators.overlay import cover_shares
 from mobiscope.operators.spatial_join import points_in_polygons
+from mobiscope.operators.spread import spread
 from mobiscope.plans import coverage, mobility
 from mobiscope.plans.signal import home_blank_spots
 from mobiscope.sources import tables
@@ -28,7 +29,7 @@ WRITERS_PER_FOLDER = 8
 
 def territory_of_positions(positions: DataFrame, territories: DataFrame) -> DataFrame:
     """The smallest ``territory_id`` that holds each distinct ``x, y``; positions outside all territories have no row."""
-    inside = points_in_polygons(positions.select("x", "y").distinct(), territories, ["territory_id"], index="cells")
+    inside = points_in_polygons(spread(positions.select("x", "y"), "x", "y").distinct(), territories, ["territory_id"], index="cells")
     return inside.groupBy("x", "y").agg(F.min("territory_id").alias("territory_id"))
 
 
@@ -73,11 +74,12 @@ def territory_trips(feed: DataFrame, stay_seconds: int = STAY_SECONDS) -> DataFr
     the end of the one to the start of the other. Pings outside all territories
     are ignored and repeated ones change nothing.
 
-    A second spent in one territory is one row before the shuffle, whatever the
-    number of pings, so a subscriber's window is bounded by the feed's time span.
+    A second spent in one territory is one row before pings are brought together by
+    subscriber, so a subscriber's window is bounded by the feed's time span.
     """
     second = ["subscriber_id", "event_time"]
     inside = feed.where(F.col("territory_id").isNotNull()).select(*second, "ping_id", "territory_id")
+    inside = spread(inside, *second)
     seconds = inside.groupBy(*second).agg(F.min("territory_id").alias("territory_id"), F.max("territory_id").alias("other"))
     several = seconds.where(F.col("territory_id") != F.col("other")).select(*second)
     steps = (
@@ -87,7 +89,7 @@ def territory_trips(feed: DataFrame, stay_seconds: int = STAY_SECONDS) -> DataFr
     )
     order = Window.partitionBy("subscriber_id").orderBy("event_time", "ping_id")
     moved = F.coalesce(F.col("territory_id") != F.lag("territory_id").over(order), F.lit(True))
-    runs = steps.withColumn("moved", moved.cast("long")).withColumn("run", F.sum("moved").over(order))
+    runs = spread(steps, "subscriber_id").withColumn("moved", moved.cast("long")).withColumn("run", F.sum("moved").over(order))
     stays = (
         runs.groupBy("subscriber_id", "run", "territory_id")
         .agg(F.min("event_time").alias("arrived"), F.max("event_time").alias("left"))

@@ -4,11 +4,12 @@ depend on partitioning, session time zone or spatial bin size."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from mobiscope.catalog import JOBS
 from mobiscope.operators import validate
 from mobiscope.operators.spatial_join import points_in_polygons
-from mobiscope.plans import mobility
+from mobiscope.plans import mobility, territories
 from mobiscope.sources import tables
 from tests.compare import normalise
 
@@ -113,3 +114,11 @@ def test_daily_distinct_uses_sketches_that_grow(spark, smallest):
 
 def test_hourly_volume_groups_pings_in_tasks_that_are_not_merged(spark, smallest):
     assert "REPARTITION_BY_NUM" in _plan(JOBS["hourly_ping_volume"](spark, smallest))
+
+
+def test_trips_place_and_order_pings_in_tasks_that_are_not_merged(spark, smallest):
+    typed = validate.typed_pings(tables.read_table(spark, smallest, "pings"))
+    layer = tables.read_table(spark, smallest, "territories")
+    assert "REPARTITION_BY_NUM" in _plan(territories.territory_of_positions(typed, layer))
+    feed = typed.withColumn("territory_id", F.lit(1).cast("long"))
+    assert _plan(territories.territory_trips(feed)).count("REPARTITION_BY_NUM") >= 2
