@@ -11,6 +11,8 @@ from functools import lru_cache
 
 import regex
 
+from mobiscope.llm.wordhash import return_freed_memory
+
 # How a text is cut into pieces before merging: words (tried first, as most are), numbers, contractions, other signs, white space.
 PIECES = regex.compile(
     r""" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\p{White_Space}\p{L}\p{N}]+"""
@@ -122,3 +124,4 @@ class Remembered(dict):
         """Free the memory, for whatever the Python worker runs next."""
         self.clear()
         self.older = {}
+        return_freed_memory()

@@ -29,6 +29,8 @@ BUCKETS = 4096
 SAMPLE_TEXTS = 4000
 # Texts whose counts are held at once; each takes 8 * BUCKETS bytes.
 COUNTED_AT_ONCE = 256
+# Text whose n-grams are held at once; they take many times its size.
+PIECE_BYTES = 1 << 18
 CENTROIDS = 4
 ROUNDS = 12
 SEED = 7
@@ -53,6 +55,15 @@ _LETTERS = _letter_bytes()
 
 def ngram_counts(texts: pa.Array) -> np.ndarray:
     """How often each hashed n-gram occurs in each text, as a row of ``BUCKETS`` counts. Blank runs do not count."""
+    counts = np.zeros((len(texts), BUCKETS), np.int64)
+    done = 0
+    for part in pieces(pa.record_batch([texts], ["text"]), size=PIECE_BYTES):
+        counts[done : done + part.num_rows] = _count_together(part["text"])
+        done += part.num_rows
+    return counts
+
+
+def _count_together(texts: pa.Array) -> np.ndarray:
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = _LETTERS[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]].astype(np.uint32)
@@ -218,7 +229,8 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, text_col: st
 
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "rejected": F.lit(True)})
-    found = F.arrow_udf(predict, "lang string, score double, unlike boolean")(F.col(text_col))
+    # Spark copies a deterministic function into each filter on its result, and would predict twice.
+    found = F.arrow_udf(predict, "lang string, score double, unlike boolean").asNondeterministic()(F.col(text_col))
     readable = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     added = docs.withColumn("score", F.struct(readable.alias("readable"), found.alias("found")))
     return added.withColumns(

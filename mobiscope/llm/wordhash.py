@@ -115,8 +115,7 @@ def pieces(
 ) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of whole rows with about ``size`` bytes of text each, and ``rows`` rows at most.
 
-    After the last slice, Arrow and NumPy give back the memory they keep of earlier
-    batches, since Spark keeps Python workers alive between stages.
+    After the last slice, the memory of earlier batches is given back.
     """
     lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(lengths, dtype=np.int64) // size
@@ -124,5 +123,10 @@ def pieces(
     cuts = sorted(cuts | set(range(0, batch.num_rows, rows or batch.num_rows or 1)))
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
+    return_freed_memory()
+
+
+def return_freed_memory() -> None:
+    """Give back what Arrow and the C library keep of freed memory, since Spark keeps Python workers alive between stages."""
     pa.default_memory_pool().release_unused()
     _trim(0)

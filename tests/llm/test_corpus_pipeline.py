@@ -44,6 +44,11 @@ def test_stage_keeps_columns_of_any_name(spark, name, stage):
     assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_each_language_is_predicted_once(spark):
+    plan = corpus_pipeline.keep_known_languages(spark, documents(spark), "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
     documents(spark).write.parquet(f"{tmp_path}/documents.parquet")
     ran = []
