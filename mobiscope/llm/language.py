@@ -14,6 +14,7 @@ n-grams, since a text that repeats one word is no more typical than the word.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mobiscope.llm.tables import read
-from mobiscope.llm.wordhash import pieces
+from mobiscope.llm.wordhash import pieces, return_freed_memory
 
 BUCKETS = 4096
 SAMPLE_TEXTS = 4000
@@ -140,10 +141,10 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         "lang", F.posexplode(F.array("text", "excerpt")).alias("part", "text")
     )
     rows = both.select("lang", "part", F.arrow_udf(_packed_counts, "binary")("text").alias("counts")).toArrow()
-    rows = [rows.filter(pc.equal(rows["part"], part)) for part in (0, 1)]
-    whole, excerpts = (_unpacked_counts(part["counts"]) for part in rows)
-    langs = rows[0]["lang"].to_pylist()
+    whole, excerpts = (_unpacked_counts(rows["counts"].filter(pc.equal(rows["part"], part))) for part in (0, 1))
+    langs = rows["lang"].filter(pc.equal(rows["part"], 0)).to_pylist()
     del rows
+    return_freed_memory()
     model = _cluster(langs, whole)
     if model is not None:
         model.least = _least_cosines(model, [whole, excerpts])
@@ -170,15 +171,16 @@ def _least_cosines(model: LanguageModel, samples: list[np.ndarray]) -> np.ndarra
 
 
 def _packed_counts(texts: pa.Array) -> pa.Array:
+    """The n-gram counts of each text, compressed, since most are zero and Spark's driver gathers them."""
     parts = pieces(pa.record_batch([texts], ["text"]), rows=COUNTED_AT_ONCE)
     counts = [row for part in parts for row in np.minimum(ngram_counts(part["text"]), 65535).astype(np.uint16)]
-    return pa.array([row.tobytes() for row in counts], pa.binary())
+    return pa.array([zlib.compress(row.tobytes(), 1) for row in counts], pa.binary())
 
 
 def _unpacked_counts(packed: pa.ChunkedArray) -> np.ndarray:
     counts = np.zeros((len(packed), BUCKETS), np.uint16)
     for row, value in zip(counts, packed):
-        row[:] = np.frombuffer(value.as_buffer(), np.uint16)
+        row[:] = np.frombuffer(zlib.decompress(value.as_buffer()), np.uint16)
     return counts
 
 

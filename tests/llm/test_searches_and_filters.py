@@ -5,10 +5,11 @@ from __future__ import annotations
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from mobiscope.llm.cover_tree_search import exact_top_k
-from mobiscope.llm.language import BUCKETS, _cluster, fit_languages, identify_language
+from mobiscope.llm.language import BUCKETS, _cluster, _packed_counts, _unpacked_counts, fit_languages, identify_language, ngram_counts
 from mobiscope.llm.personal_data import find_personal_data, mask_personal_data
 from mobiscope.llm.projection_forest_search import nearest_vectors
 from mobiscope.llm.source_mixing import mix_sources
@@ -122,6 +123,13 @@ def test_long_texts_in_other_languages_are_rejected(spark, sf001):
     assert identify_language(short, model).where("rejected").count() <= 0.01 * short.count()
 
 
+def test_gathered_language_counts_are_small():
+    texts = pa.array(["A short made-up text", None, "abc " * 900])
+    packed = _packed_counts(texts)
+    assert packed.nbytes < BUCKETS
+    assert (_unpacked_counts(pa.chunked_array([packed])) == ngram_counts(texts)).all()
+
+
 def test_clustering_languages_holds_the_vectors_of_one_at_a_time():
     counts = np.random.default_rng(1).integers(0, 3, (1600, BUCKETS)).astype(np.uint16)
     tracemalloc.start()
