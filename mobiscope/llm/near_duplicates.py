@@ -282,18 +282,22 @@ def _fragment_keys(
 
 
 def _sets_sharing_enough(texts: DataFrame, fragments: Callable) -> DataFrame:
-    """``set_id`` of each set that shares as many fragments with other sets as a link takes."""
+    """``set_id`` of each set that shares as many fragments with other sets as a link takes.
+
+    The buckets name a set once for each fragment it shares. So what they hand on grows with the shared fragments,
+    not with the number of buckets, over which a set's fragments spread.
+    """
     buckets = 2 * shuffle_partitions(texts.sparkSession)
-    shared = (
+    return (
         texts.mapInArrow(
             lambda batches: _deal(fragments(batches, count=True), partial(_pack_owners, buckets=buckets)),
             "bucket int, keys binary, owners binary, places binary",
         )
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "owner long, n long")
+        .applyInArrow(lambda group: _name_sharing(group, buckets), "slot int, owners binary")
+        .groupBy("slot")
+        .applyInArrow(_sharing_enough, "set_id long")
     )
-    enough = shared.groupBy("owner").agg(F.sum("n").alias("n")).where(F.col("n") >= F.col("owner").bitwiseAND(0xFFFF))
-    return enough.select(F.shiftright("owner", 16).alias("set_id")).distinct()
 
 
 def _pack_owners(held: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
@@ -313,8 +317,8 @@ def _pack_owners(held: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.
     return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["bucket", "keys", "owners", "places"])
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
-    """How many of its keys in a bucket each owner shares with another."""
+def _name_sharing(table: pa.Table, slots: int) -> pa.Table:
+    """The owner of each key in a bucket that another owner has too, in one row per group of sets."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint32)
     owners = np.concatenate([_read_owners(*x) for x in zip(table["owners"].to_pylist(), table["places"].to_pylist())])
     order = np.lexsort((owners, keys))
@@ -323,8 +327,23 @@ def _count_shared(table: pa.Table) -> pa.Table:
     new = np.append(True, ~same | (owners[1:] != owners[:-1]))[: len(keys)]
     keys, owners = keys[new], owners[new]
     same = keys[1:] == keys[:-1]
-    names, counts = np.unique(owners[np.append(same, False) | np.append(False, same)] if len(keys) else owners, return_counts=True)
-    return pa.table({"owner": names, "n": counts})
+    # In order, since equal neighbours take little room in a shuffle.
+    shared = np.sort(owners[(np.append(same, False) | np.append(False, same))[: len(keys)]])
+    return _by_slot((shared >> 16) % slots, shared, slots, "owners")
+
+
+def _sharing_enough(table: pa.Table) -> pa.Table:
+    """The sets that are named as often as a link takes."""
+    owners, n = np.unique(np.frombuffer(b"".join(table["owners"].to_pylist()), np.int64), return_counts=True)
+    return pa.table({"set_id": np.unique(owners[n >= (owners & 0xFFFF)] >> 16)})
+
+
+def _by_slot(slot: np.ndarray, values: np.ndarray, slots: int, name: str) -> pa.Table:
+    """One row per slot that has values, with these as bytes."""
+    order = np.argsort(slot, kind="stable")
+    cuts = np.searchsorted(slot[order], np.arange(slots + 1))
+    rows = [(n, values[order[i:j]].tobytes()) for n, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+    return pa.table({"slot": pa.array([r[0] for r in rows], pa.int32()), name: pa.array([r[1] for r in rows], pa.binary())})
 
 
 def _candidate_links(texts: DataFrame, fragments: Callable) -> DataFrame:
@@ -400,13 +419,7 @@ def _link_to_first(table: pa.Table, slots: int) -> pa.Table:
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
     owners = np.concatenate([_read_owners(*x) for x in zip(table["owners"].to_pylist(), table["places"].to_pylist())])
     links = np.unique(np.concatenate([_read_links(table["links"]), _first_owners(keys, owners)[2]]), axis=0)
-    slot = links[:, 0] % slots
-    order = np.argsort(slot, kind="stable")
-    cuts = np.searchsorted(slot[order], np.arange(slots + 1))
-    rows = [(n, links[order[i:j]].tobytes()) for n, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-    return pa.table(
-        {"slot": pa.array([r[0] for r in rows], pa.int32()), "links": pa.array([r[1] for r in rows], pa.binary())}
-    )
+    return _by_slot(links[:, 0] % slots, links, slots, "links")
 
 
 def _distinct_links(table: pa.Table) -> pa.Table:

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from mobiscope.llm import near_duplicates
 from mobiscope.llm import near_duplicates
 from mobiscope.llm.near_duplicates import near_duplicate_groups
 
@@ -95,6 +97,21 @@ def test_groups_in_many_blocks_lose_no_link(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(label))
 
 
+@pytest.mark.parametrize("buckets", [1, 8, 200])
+def test_sets_are_named_once_per_shared_fragment_with_any_number_of_buckets(buckets):
+    # Sets 1 and 2 share 100 fragments, and 3 shares one with both; 1 comes twice. The last bits say how many a link takes.
+    one, two, three, alone = (n << 16 | needed for n, needed in [(1, 100), (2, 101), (3, 2), (4, 1)])
+    fragments = near_duplicates.mix(np.arange(1000, dtype=np.uint64))
+    held = [(fragments[a:b], np.full(b - a, owner)) for owner, a, b in
+            [(one, 0, 150), (two, 50, 200), (one, 0, 150), (three, 149, 150), (three, 300, 400), (alone, 500, 600)]]
+    packed = pa.Table.from_batches([near_duplicates._pack_owners(part, buckets) for part in (held[:2], held[2:])])
+    groups = [packed.filter(pc.equal(packed["bucket"], b)) for b in range(buckets)]
+    named = pa.concat_tables([near_duplicates._name_sharing(group, 5) for group in groups])
+    assert sum(len(owners) for owners in named["owners"].to_pylist()) == 8 * (100 + 100 + 1)
+    slots = [named.filter(pc.equal(named["slot"], slot)) for slot in range(5)]
+    assert [near_duplicates._sharing_enough(slot)["set_id"].to_pylist() for slot in slots] == [[], [1], [], [], []]
+
+
 def test_long_texts_that_share_a_passage_are_not_compared(spark, monkeypatch):
     compared = []
     verified = near_duplicates._verified_links
